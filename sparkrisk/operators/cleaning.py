@@ -125,17 +125,16 @@ def date_features(df: DataFrame, time_col: str = "TransactionStartTime") -> Data
     ).drop(time_col)
 
 
-def clean_transactions(raw: DataFrame) -> DataFrame:
-    """Validate and clean raw transactions, one row per distinct input row.
-
-    Returns the de-duplicated rows with the cleaned columns, a boolean ``valid``
-    and ``failed_columns`` (names of the columns whose non-null text was
-    invalid), plus the raw values under ``raw_<column>`` for quarantining.
-    Ids must be exactly '<Column>_<digits>' after trimming; the event time must
-    have one of the accepted shapes; NaN amounts become null and Value is
-    recomputed as the integer part of |Amount|.
+def check_transactions(rows: DataFrame) -> DataFrame:
+    """Validate and clean transaction rows as they are (no de-duplication).
+
+    Returns the rows with the cleaned columns, a boolean ``valid`` and
+    ``failed_columns`` (names of the columns whose non-null text was invalid),
+    plus the raw values under ``raw_<column>`` for quarantining. Ids must be
+    exactly '<Column>_<digits>' after trimming; the event time must have one of
+    the accepted shapes; NaN amounts become null and Value is recomputed as the
+    integer part of |Amount|.
     """
-    distinct = raw.select(*TRANSACTION_COLUMNS).dropDuplicates()
     cleaned = {c: prefixed_id_number(c, c) for c in ID_COLUMNS}
     cleaned["TransactionStartTime"] = event_time("TransactionStartTime")
     checks = [
@@ -143,7 +142,7 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
         for c in ID_COLUMNS + ["TransactionStartTime"]
     ]
     failed = F.array_compact(F.array(*checks))
-    out = distinct.select(
+    out = rows.select(
         *[F.col(c).alias(f"raw_{c}") for c in TRANSACTION_COLUMNS],
         *[
             (cleaned[c] if c in cleaned else F.col(c)).alias(c)
@@ -160,6 +159,11 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
     )
 
 
+def clean_transactions(raw: DataFrame) -> DataFrame:
+    """``check_transactions`` of the distinct raw rows (rows repeated in full kept once)."""
+    return check_transactions(raw.select(*TRANSACTION_COLUMNS).dropDuplicates())
+
+
 def valid_rows(checked: DataFrame) -> DataFrame:
     """The cleaned table of ``clean_transactions`` output."""
     return checked.filter("valid").select(*TRANSACTION_COLUMNS)

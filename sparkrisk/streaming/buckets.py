@@ -1,0 +1,63 @@
+"""Keyed tables stored in hash buckets, updated in place one micro-batch at a time.
+
+A table is a folder of ``bucket=<n>`` partitions. An update touches only the
+buckets holding changed keys: their current rows are read, merged with the
+changes, staged, and written back with dynamic partition overwrite. Untouched
+buckets are never rewritten, so a batch costs in proportion to the buckets it
+touches, not to the table. The number of buckets is fixed when the table is
+created and should grow with the expected table size.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+BUCKET = "bucket"
+
+
+def bucket_of(key: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def merge_into_buckets(
+    changes: DataFrame,
+    path: str,
+    key: str,
+    buckets: int,
+    combine: Callable[[DataFrame | None, DataFrame], DataFrame],
+    staging: str,
+) -> None:
+    """Merge ``changes`` (one or more rows per key) into the bucketed table at ``path``.
+
+    ``combine(current_rows_of_touched_buckets_or_None, changes)`` returns the
+    new full content of the touched buckets, one row per key, with the
+    ``bucket`` column. It runs on a staged copy, so the table is never read and
+    overwritten by the same plan.
+    """
+    spark = changes.sparkSession
+    changes = changes.withColumn(BUCKET, bucket_of(F.col(key), buckets))
+    touched = [r[BUCKET] for r in changes.select(BUCKET).distinct().collect()]
+    if not touched:
+        return
+    current = read_table(spark, path)
+    if current is not None:
+        current = current.filter(F.col(BUCKET).isin(touched))
+    combine(current, changes).write.mode("overwrite").parquet(staging)
+    (
+        spark.read.parquet(staging)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
