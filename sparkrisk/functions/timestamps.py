@@ -16,30 +16,20 @@ from pyspark.sql import functions as F
 TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
 
 
-def _part(s: Column, start: int, length: int) -> Column:
-    return F.substring(s, start, length).try_cast("int")
-
-
 def event_time(c: Column | str, strict: bool = False) -> Column:
     """Parse event-time text into ``timestamp_ntz``.
 
-    Null, empty, malformed or impossible values give null, or fail the job
-    when ``strict`` (null input always stays null).
+    The shape is checked first; the date and time, cut by position so any
+    zone suffix is dropped, are then cast natively to ``timestamp_ntz``, which
+    rejects impossible dates and times. Null, empty, malformed or impossible
+    values give null, or fail the job when ``strict`` (null input always stays
+    null).
     """
     text = F.col(c) if isinstance(c, str) else c
     s = F.regexp_replace(text, r"^\s+|\s+$", "")
-    shaped = s.rlike(TIME_PATTERN)
-    has_time = F.length(s) >= 19
-    has_clock = has_time & F.substring(s, 11, 1).isin(" ", "T")
-    parsed = F.try_make_timestamp_ntz(
-        _part(s, 1, 4),
-        _part(s, 6, 2),
-        _part(s, 9, 2),
-        F.when(has_clock, _part(s, 12, 2)).otherwise(F.lit(0)),
-        F.when(has_clock, _part(s, 15, 2)).otherwise(F.lit(0)),
-        F.when(has_clock, _part(s, 18, 2)).otherwise(F.lit(0)),
-    )
-    value = F.when(shaped, parsed)
+    has_clock = (F.length(s) >= 19) & F.substring(s, 11, 1).isin(" ", "T")
+    wall_clock = F.when(has_clock, F.substring(s, 1, 19)).otherwise(F.substring(s, 1, 10))
+    value = F.when(s.rlike(TIME_PATTERN), wall_clock.try_cast("timestamp_ntz"))
     if not strict:
         return value
     return F.when(text.isNull(), F.lit(None).cast("timestamp_ntz")).otherwise(

@@ -112,10 +112,12 @@ def as_event_time(df: DataFrame, time_col: str) -> Column:
 def date_features(df: DataFrame, time_col: str = "TransactionStartTime") -> DataFrame:
     """Replace the event time with hour, day of month, month and year (bigint).
 
-    All four are null where the time is missing or invalid.
+    All four are null where the time is missing or invalid. The time is parsed
+    once into a column and the four parts are read from it.
     """
-    t = as_event_time(df, time_col)
-    return df.withColumns(
+    parsed = df.withColumn(time_col, as_event_time(df, time_col))
+    t = F.col(time_col)
+    return parsed.withColumns(
         {
             "transaction_hour": F.hour(t).cast("long"),
             "transaction_day": F.dayofmonth(t).cast("long"),

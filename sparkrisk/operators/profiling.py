@@ -310,49 +310,50 @@ def _density_frame(
     stats: dict[str, dict],
     cols: list[str],
     points: int,
-    source: DataFrame,
-    value_of,
-    weight_of,
+    values: DataFrame,
     hist_bins: int,
     with_scaled: bool,
 ) -> DataFrame:
-    """One aggregate pass summing the Gaussian kernel at every grid point of every column.
+    """Gaussian kernel sums at every grid point of every column.
 
-    ``value_of(c)`` gives column c's value in ``source`` (null where the row is
-    not about c) and ``weight_of(c)`` its multiplicity, or None for 1.
+    ``values`` holds (column_name, value, weight). Each value is expanded to the
+    ``points`` grid of its column inside the scan and summed per
+    (column, point) with map-side partial aggregation, so the shuffle carries
+    at most columns x points partial sums per task.
     """
-    aggs, entries = [], []
-    for ci, c in enumerate(cols):
+    params = []
+    for c in cols:
         st = stats.get(c)
         if not st or st["n"] < 2 or st["lo"] == st["hi"] or not st["s"]:
             continue
-        n, lo, hi, s = st["n"], st["lo"], st["hi"], st["s"]
-        h = s * n ** (-0.2)
-        v = value_of(c)
-        weight = weight_of(c)
-        for i in range(points):
-            x = lo + i * (hi - lo) / (points - 1)
-            z = (F.lit(x) - v) / F.lit(h)
-            k = F.exp(-(z * z) / 2.0)
-            if weight is not None:
-                k = k * weight
-            aggs.append(F.sum(k).alias(f"__k{ci}_{i}"))
-            dens = F.coalesce(F.col(f"__k{ci}_{i}"), F.lit(0.0)) / F.lit(n * h * _SQRT_2PI)
-            fields = [
-                F.lit(c).alias("column_name"),
-                F.lit(i).alias("point"),
-                F.lit(x).alias("x"),
-                dens.alias("density"),
-            ]
-            if with_scaled:
-                fields.append((dens * F.lit(n * (hi - lo) / hist_bins)).alias("scaled"))
-            entries.append(F.struct(*fields))
+        n, lo, hi, s = st["n"], float(st["lo"]), float(st["hi"]), float(st["s"])
+        params.append((c, lo, hi, s * n ** (-0.2), n))
     schema = "column_name string, point int, x double, density double" + (
         ", scaled double" if with_scaled else ""
     )
-    if not aggs:
+    if not params:
         return spark.createDataFrame([], schema)
-    return source.agg(*aggs).select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    # One row per profiled column: a broadcast of bounded size.
+    grid = spark.createDataFrame(params, "column_name string, __lo double, __hi double, __h double, __n long")
+    x = F.col("__lo") + F.col("point") * (F.col("__hi") - F.col("__lo")) / F.lit(points - 1)
+    z = (x - F.col("value")) / F.col("__h")
+    kernel = F.exp(-(z * z) / 2.0) * F.col("weight")
+    sums = (
+        values.join(F.broadcast(grid), "column_name")
+        .select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+        .groupBy("column_name", "point", "__lo", "__hi", "__h", "__n")
+        .agg(F.sum(kernel).alias("__k"))
+    )
+    density = F.col("__k") / (F.col("__n") * F.col("__h") * F.lit(_SQRT_2PI))
+    out = [
+        "column_name",
+        F.col("point").cast("int").alias("point"),
+        x.alias("x"),
+        density.alias("density"),
+    ]
+    if with_scaled:
+        out.append((density * F.col("__n") * (F.col("__hi") - F.col("__lo")) / F.lit(hist_bins)).alias("scaled"))
+    return sums.select(*out)
 
 
 def density_estimate(df: DataFrame, cols: list[str], points: int = 200, hist_bins: int = 30) -> DataFrame:
@@ -360,14 +361,11 @@ def density_estimate(df: DataFrame, cols: list[str], points: int = 200, hist_bin
 
     Bandwidth h = sample std * n^(-1/5). ``scaled`` is the density times n times
     the histogram bin width, the curve drawn over the histogram. Columns with
-    fewer than two values or no spread give no rows. The grid is a literal, so
-    the work is one aggregate pass with map-side partial sums (no join).
+    fewer than two values or no spread give no rows.
     """
     stats = _range_stats(df, cols)
-    wide = df.select(*[_as_double(df, c).alias(c) for c in cols])
-    return _density_frame(
-        df.sparkSession, stats, cols, points, wide, _quoted, lambda c: None, hist_bins, True
-    )
+    values = long_values(df, cols).withColumn("weight", F.lit(1.0))
+    return _density_frame(df.sparkSession, stats, cols, points, values, hist_bins, True)
 
 
 def binned_density_estimate(
@@ -390,26 +388,20 @@ def binned_density_estimate(
     if not widths:
         return spark.createDataFrame([], "column_name string, point int, x double, density double")
     # One row per profiled column: a broadcast of bounded size.
-    grid = spark.createDataFrame(widths, "column_name string, __lo double, __w double")
+    bin_grid = spark.createDataFrame(widths, "column_name string, __blo double, __bw double")
     bins = (
         long_values(df, cols)
-        .join(F.broadcast(grid), "column_name")
-        .withColumn("__b", F.floor((F.col("value") - F.col("__lo")) / F.col("__w")))
-        .groupBy("column_name", "__b", "__lo", "__w")
-        .agg(F.count(F.lit(1)).cast("double").alias("__n"))
-        .withColumn("__centre", F.col("__lo") + (F.col("__b") + 0.5) * F.col("__w"))
-    )
-    return _density_frame(
-        spark,
-        stats,
-        cols,
-        points,
-        bins,
-        lambda c: F.when(F.col("column_name") == c, F.col("__centre")),
-        lambda c: F.col("__n"),
-        30,
-        False,
+        .join(F.broadcast(bin_grid), "column_name")
+        .withColumn("__b", F.floor((F.col("value") - F.col("__blo")) / F.col("__bw")))
+        .groupBy("column_name", "__b", "__blo", "__bw")
+        .agg(F.count(F.lit(1)).cast("double").alias("weight"))
+        .select(
+            "column_name",
+            (F.col("__blo") + (F.col("__b") + 0.5) * F.col("__bw")).alias("value"),
+            "weight",
+        )
     )
+    return _density_frame(spark, stats, cols, points, bins, 30, False)
 
 
 # ---------------------------------------------------------------- box plots

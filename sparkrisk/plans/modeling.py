@@ -35,6 +35,12 @@ def _training(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _assembled(df: DataFrame) -> DataFrame:
+    """Training rows with their feature vector, laid out for iterative fits."""
+    return clf.assembler().transform(clf.training_layout(df))
+
+
+def _features(df: DataFrame) -> DataFrame:
+    """Rows with their feature vector, for scoring (no reshuffle)."""
     return clf.assembler().transform(df)
 
 
@@ -70,21 +76,21 @@ def predict_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted class of every training row under the fitted logistic regression."""
     table = _training(spark, tables_dir)
     model = fit_logistic(table)
-    return clf.with_predictions(model, _assembled(table)).select("TransactionId", "prediction")
+    return clf.with_predictions(model, _features(table)).select("TransactionId", "prediction")
 
 
 def predict_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class-1 probability of every training row under the fitted logistic regression."""
     table = _training(spark, tables_dir)
     model = fit_logistic(table)
-    return clf.with_predictions(model, _assembled(table)).select("TransactionId", "probability")
+    return clf.with_predictions(model, _features(table)).select("TransactionId", "probability")
 
 
 def random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """100-tree forest fitted on the train rows, scoring the held-out rows."""
     train, test = split_rows(_training(spark, tables_dir))
     model = clf.random_forest(trees=100, seed=SEED).fit(_assembled(train).persist())
-    scored = clf.with_predictions(model, _assembled(test))
+    scored = clf.with_predictions(model, _features(test))
     return scored.select("TransactionId", LABEL_COLUMN, "prediction", "probability")
 
 
