@@ -139,7 +139,7 @@ def transform_with_saved_features(
     return frozen.transform(cleaned)
 
 
-def risk_labels(cleaned: DataFrame, out_dir: str, layout_partitions: int = 8) -> DataFrame:
+def risk_labels(cleaned: DataFrame, out_dir: str, layout_partitions: int | None = None) -> DataFrame:
     """Customer RFM, clusters and high-risk flags from cleaned rows, written once."""
     spark = cleaned.sparkSession
     labels = rfm_ops.high_risk_label(rfm_ops.rfm(cleaned), layout_partitions=layout_partitions)

@@ -67,9 +67,18 @@ def approx_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.approx_quantiles(read_transactions(spark, tables_dir), NUMERIC_TRANSACTION_COLUMNS)
 
 
-def preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
-    """The ``n`` training rows with the smallest row key (a top-k, not a scan-and-sort)."""
-    return read_table(spark, tables_dir, "training_rows").orderBy("TransactionId").limit(n)
+PREVIEW_COLUMNS = ["TransactionId", "CustomerId", "Amount", "is_high_risk"]
+
+
+def preview(
+    spark: SparkSession, tables_dir: str, n: int = 5, columns: list[str] = tuple(PREVIEW_COLUMNS)
+) -> DataFrame:
+    """The ``n`` training rows with the smallest row key (a top-k, not a scan-and-sort).
+
+    Shows the key, customer, amount and label; pass ``columns`` for others.
+    """
+    rows = read_table(spark, tables_dir, "training_rows").orderBy("TransactionId").limit(n)
+    return rows.select(*columns)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
@@ -194,4 +203,5 @@ BOX_PLOT_OUTLIERS_SQL = f"""WITH v AS (
 SELECT column_name, TransactionId, value FROM v JOIN f USING (column_name)
 WHERE value < lower_fence OR value > upper_fence"""
 
-SMALLEST_KEYS_SQL = "SELECT * FROM training_rows ORDER BY TransactionId LIMIT 5"
+SMALLEST_KEYS_SQL = """SELECT TransactionId, CustomerId, Amount, is_high_risk
+FROM training_rows ORDER BY TransactionId LIMIT 5"""

@@ -28,10 +28,14 @@ def _unquote(field: Column) -> Column:
     return F.when(quoted, inner).otherwise(field)
 
 
+def raw_fields(line: Column) -> Column:
+    """Array of the fields of a CSV line as written (quotes kept); null when quoting is malformed."""
+    return F.when(line.rlike(_LINE), F.regexp_extract_all(line, F.lit(_FIELDS), 1))
+
+
 def split_fields(line: Column) -> Column:
     """Array of unquoted fields of a CSV line; null when the quoting is malformed."""
-    raw = F.regexp_extract_all(line, F.lit(_FIELDS), 1)
-    return F.when(line.rlike(_LINE), F.transform(raw, _unquote))
+    return F.transform(raw_fields(line), _unquote)
 
 
 def parse_csv_exports(lines: DataFrame) -> DataFrame:
@@ -53,12 +57,13 @@ def parse_csv_exports(lines: DataFrame) -> DataFrame:
     data = cleaned.filter(F.col("line_number") != 1).join(
         headers, F.col("file_name") == F.col("__file"), "left"
     )
-    fields = split_fields(F.col("__text"))
-    data = data.withColumn("__fields", fields)
+    # Fields stay quoted in the array and are unquoted one cell at a time, which
+    # keeps the projection free of lambda functions and inside generated code.
+    data = data.withColumn("__fields", raw_fields(F.col("__text")))
     cells = {}
     for f in TRANSACTION_SCHEMA.fields:
         pos = F.array_position(F.col("__header"), f.name)
-        cell = F.when(pos > 0, F.try_element_at(F.col("__fields"), pos.cast("int")))
+        cell = _unquote(F.try_element_at(F.col("__fields"), F.when(pos > 0, pos.cast("int"))))
         cells[f.name] = F.when(~cell.isin(*MISSING_CELLS), cell)
     typed = {}
     bad_numbers = []
