@@ -159,7 +159,10 @@ def training_table(cleaned: DataFrame, out_dir: str) -> DataFrame:
     spark = cleaned.sparkSession
     feats = feature_table(cleaned, out_dir)
     labels = risk_labels(cleaned, out_dir)
-    labelled = features.attach_risk_label(feats, labels.select("CustomerId", "is_high_risk"))
+    # Frequency counts each customer's cleaned rows, the feature rows being joined.
+    labelled = features.attach_risk_label(
+        feats, labels.select("CustomerId", "is_high_risk", "Frequency"), weight="Frequency"
+    )
     labelled.select(*TRAINING_TABLE_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/training")
     return spark.read.parquet(f"{out_dir}/training")
 
