@@ -3,7 +3,7 @@
 Every metric is a grouped aggregate per model. ROC-AUC is exact: scores are
 grouped to distinct values with their positive and negative counts, and the
 running count of negatives below each score is computed per score range
-(probabilities bucketed into ``AUC_BUCKETS`` ranges, range totals turned into
+(probabilities bucketed into ``AUC_BUCKETS`` = 2^20 ranges, range totals turned into
 offsets on a small table), so no single task has to order all scores of a model.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-AUC_BUCKETS = 1024
+AUC_BUCKETS = 1 << 20
 
 
 def _ratio(num, den):
