@@ -7,10 +7,11 @@ by a grouped aggregate), so the table is scanned once per pass whatever the
 number of columns. Only bounded state reaches the driver: per-column
 statistics used to place histogram bins and density grids.
 
-Exact quantiles use Spark's ``percentile`` aggregate, whose buffer is a map of
-distinct values to counts: memory grows with the number of distinct values of
-a column, not with rows. ``approx_quantiles`` and ``binned_density_estimate``
-are the bounded-memory variants for very large inputs.
+Exact quantiles come from ``order_statistics``, a selection by repeated
+histograms over shrinking value intervals: a few aggregate passes, with no
+task ever holding a column's values. ``approx_quantiles`` (one pass of
+quantile sketches) and ``binned_density_estimate`` are the cheaper variants for
+very large inputs.
 """
 
 from __future__ import annotations
@@ -153,35 +154,207 @@ def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
     return counts.withColumn("rank", F.row_number().over(w))
 
 
+# ---------------------------------------------------------------- exact order statistics
+
+
+SELECTION_BUCKETS = 4096
+SELECTION_COLLECT_LIMIT = 100_000
+
+
+def order_statistics(
+    long: DataFrame,
+    wanted: dict[str, list[int]],
+    seeds: dict[tuple[str, int], tuple[float, float]] | None = None,
+    buckets: int = SELECTION_BUCKETS,
+    collect_limit: int = SELECTION_COLLECT_LIMIT,
+) -> dict[tuple[str, int], float]:
+    """Exact k-th smallest values (0-based ranks) of ``long`` (column_name, value).
+
+    Each target keeps an interval [lo, hi] thought to hold its value,
+    optionally seeded from a quantile sketch (``seeds``). A pass counts, per
+    target, the values below lo and histograms those inside into ``buckets``
+    equal-width buckets - one grouped aggregate with map-side combine whose
+    collected result has at most targets x (buckets + 2) rows - and narrows the
+    interval to the bucket holding the rank (falling back to the whole range if
+    a seed missed). A target is settled once its bucket holds one distinct
+    value, or few enough values (``collect_limit``) to fetch and sort in one
+    batched job. No task ever holds a column's values, so memory stays bounded.
+    """
+    spark = long.sparkSession
+    counts = {
+        r["column_name"]: r
+        for r in long.groupBy("column_name")
+        .agg(F.count("value").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"))
+        .collect()
+    } if seeds is None else None
+    state, result, full = {}, {}, {}
+    for c, ranks in wanted.items():
+        for k in ranks:
+            if counts is not None:
+                st = counts.get(c)
+                if st is None or not 0 <= k < st["n"]:
+                    continue
+                full[c] = (st["lo"], st["hi"])
+                state[(c, k)] = (st["lo"], st["hi"])
+            elif (c, k) in seeds:
+                state[(c, k)] = seeds[(c, k)]
+    while state:
+        ids = list(state)
+        targets = spark.createDataFrame(
+            [(i, c, float(state[(c, k)][0]), float(state[(c, k)][1])) for i, (c, k) in enumerate(ids)],
+            "__t int, column_name string, __lo double, __hi double",
+        )
+        width = (F.col("__hi") - F.col("__lo")) / F.lit(buckets)
+        inside = F.least(F.floor((F.col("value") - F.col("__lo")) / width), F.lit(buckets - 1))
+        bucket = (
+            F.when(F.col("value") < F.col("__lo"), F.lit(-1))
+            .when(F.col("value") > F.col("__hi"), F.lit(buckets))
+            .when(F.col("__hi") == F.col("__lo"), F.lit(0))
+            .otherwise(inside)
+        )
+        # The target list is bounded (columns x ranks), so it is broadcast.
+        hist = (
+            long.join(F.broadcast(targets), "column_name")
+            .groupBy("__t", bucket.alias("__b"))
+            .agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"))
+            .collect()
+        )
+        per_target: dict[int, list] = {}
+        for r in hist:
+            per_target.setdefault(r["__t"], []).append(r)
+        fetch = []
+        for i, (c, k) in enumerate(ids):
+            lo, hi = state.pop((c, k))
+            rows = sorted(per_target.get(i, []), key=lambda r: r["__b"])
+            below = sum(r["n"] for r in rows if r["__b"] == -1)
+            within = [r for r in rows if 0 <= r["__b"] < buckets]
+            seen = below
+            if k < below or k >= below + sum(r["n"] for r in within):
+                low = min((r["lo"] for r in rows), default=lo)
+                high = max((r["hi"] for r in rows), default=hi)
+                full[c] = (low, high)
+                state[(c, k)] = (low, high)
+                continue
+            for r in within:
+                if seen + r["n"] > k:
+                    if r["lo"] == r["hi"]:
+                        result[(c, k)] = r["lo"]
+                    elif r["n"] <= collect_limit or (r["lo"], r["hi"]) == (lo, hi):
+                        fetch.append((c, k, r["lo"], r["hi"], seen))
+                    else:
+                        state[(c, k)] = (r["lo"], r["hi"])
+                    break
+                seen += r["n"]
+        if fetch:
+            ranges = spark.createDataFrame(
+                [(j, c, float(lo), float(hi)) for j, (c, _, lo, hi, _) in enumerate(fetch)],
+                "__f int, column_name string, __lo double, __hi double",
+            )
+            # One job fetches every settled bucket; each holds at most collect_limit values.
+            found: dict[int, list] = {}
+            for r in (
+                long.join(F.broadcast(ranges), "column_name")
+                .filter((F.col("value") >= F.col("__lo")) & (F.col("value") <= F.col("__hi")))
+                .select("__f", "value")
+                .collect()
+            ):
+                found.setdefault(r["__f"], []).append(r["value"])
+            for j, (c, k, _, _, below) in enumerate(fetch):
+                result[(c, k)] = sorted(found[j])[k - below]
+    return result
+
+
+SKETCH_ACCURACY = 10000
+
+
+def _quantile_summary(long: DataFrame, probabilities: list[float]) -> dict[str, dict]:
+    """Per column: count, moments, extremes and sketch values bracketing each probability."""
+    margin = 3.0 / SKETCH_ACCURACY
+    probes = sorted({min(1.0, max(0.0, p + d)) for p in probabilities for d in (-margin, margin)})
+    rows = (
+        long.groupBy("column_name")
+        .agg(
+            F.count("value").alias("count"),
+            F.avg("value").alias("mean"),
+            F.stddev_samp("value").alias("std"),
+            F.min("value").alias("min"),
+            F.max("value").alias("max"),
+            F.percentile_approx("value", probes, SKETCH_ACCURACY).alias("__sketch"),
+        )
+        .collect()
+    )
+    out = {}
+    for r in rows:
+        d = r.asDict()
+        d["brackets"] = {
+            p: (
+                d["__sketch"][probes.index(min(1.0, max(0.0, p - margin)))],
+                d["__sketch"][probes.index(min(1.0, max(0.0, p + margin)))],
+            )
+            for p in probabilities
+        }
+        out[r["column_name"]] = d
+    return out
+
+
+def interpolated_quantiles(
+    long: DataFrame, summary: dict[str, dict], probabilities: list[float]
+) -> dict[tuple[str, float], float | None]:
+    """Quantiles by linear interpolation at position p * (n - 1) of the sorted values.
+
+    ``summary`` is ``_quantile_summary`` of the same values; its sketch brackets
+    seed the exact selection.
+    """
+    wanted: dict[str, list[int]] = {}
+    seeds = {}
+    for c, st in summary.items():
+        n = st["count"]
+        ranks = set()
+        for p in probabilities:
+            k = math.floor(p * (n - 1))
+            for r in (k, min(k + 1, n - 1)):
+                ranks.add(r)
+                seeds[(c, r)] = st["brackets"][p]
+        wanted[c] = sorted(ranks)
+    values = order_statistics(long, wanted, seeds=seeds)
+    out = {}
+    for c, st in summary.items():
+        n = st["count"]
+        for p in probabilities:
+            pos = p * (n - 1)
+            k = math.floor(pos)
+            lower, upper = values[(c, k)], values[(c, min(k + 1, n - 1))]
+            out[(c, p)] = lower + (upper - lower) * (pos - k)
+    return out
+
+
 # ---------------------------------------------------------------- summaries
 
 
 def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Count, mean, sample std, min, exact linear-interpolated quartiles and max per column."""
+    """Count, mean, sample std, min, exact linear-interpolated quartiles and max per column.
+
+    One pass gives the moments and a quantile sketch; ``order_statistics`` then
+    finds the exact quartile values starting from the sketch's brackets.
+    """
+    spark = df.sparkSession
     long = long_values(df, cols)
-    stats = long.groupBy("column_name").agg(
-        F.count("value").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("__q"),
-        F.max("value").alias("max"),
-    )
-    names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, __pos int")
-    return (
-        F.broadcast(names)
-        .join(stats, "column_name", "left")
-        .select(
-            "column_name",
-            F.coalesce("count", F.lit(0)).cast("long").alias("count"),
-            "mean",
-            "std",
-            "min",
-            F.col("__q")[0].alias("q25"),
-            F.col("__q")[1].alias("q50"),
-            F.col("__q")[2].alias("q75"),
-            "max",
+    probabilities = [0.25, 0.5, 0.75]
+    summary = _quantile_summary(long, probabilities)
+    q = interpolated_quantiles(long, summary, probabilities)
+    rows = []
+    for c in cols:
+        m = summary.get(c)
+        if m is None:
+            rows.append((c, 0, None, None, None, None, None, None, None))
+            continue
+        rows.append(
+            (c, m["count"], m["mean"], m["std"], m["min"], q[(c, 0.25)], q[(c, 0.5)], q[(c, 0.75)], m["max"])
         )
+    return spark.createDataFrame(
+        rows,
+        "column_name string, count bigint, mean double, std double, min double, "
+        "q25 double, q50 double, q75 double, max double",
     )
 
 
@@ -409,20 +582,23 @@ def binned_density_estimate(
 
 def box_statistics(df: DataFrame, cols: list[str], extra: list[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Long values and per-column quartiles / fences (exact, linear interpolation)."""
+    spark = df.sparkSession
     long = long_values(df, cols, list(extra))
-    quart = long.groupBy("column_name").agg(
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("__q")
-    )
-    fences = quart.select(
-        "column_name",
-        F.col("__q")[0].alias("q1"),
-        F.col("__q")[1].alias("median"),
-        F.col("__q")[2].alias("q3"),
-    ).withColumn("iqr", F.col("q3") - F.col("q1")).withColumns(
-        {
-            "lower_fence": F.col("q1") - 1.5 * F.col("iqr"),
-            "upper_fence": F.col("q3") + 1.5 * F.col("iqr"),
-        }
+    values = long.select("column_name", "value")
+    probabilities = [0.25, 0.5, 0.75]
+    summary = _quantile_summary(values, probabilities)
+    q = interpolated_quantiles(values, summary, probabilities)
+    rows = []
+    for c in cols:
+        if c not in summary:
+            continue
+        q1, med, q3 = q[(c, 0.25)], q[(c, 0.5)], q[(c, 0.75)]
+        iqr = q3 - q1
+        rows.append((c, q1, med, q3, iqr, q1 - 1.5 * iqr, q3 + 1.5 * iqr))
+    fences = spark.createDataFrame(
+        rows,
+        "column_name string, q1 double, median double, q3 double, iqr double, "
+        "lower_fence double, upper_fence double",
     )
     return long, fences
 

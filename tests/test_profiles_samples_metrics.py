@@ -179,3 +179,17 @@ def test_compare_models_uses_shared_rows_and_unique_ranks(spark):
     out = {r.model: r for r in metrics.compare_models(_outputs(spark, rows)).collect()}
     assert out["a"].rows == 5 and out["b"].rows == 5
     assert sorted(r["rank"] for r in out.values()) == [1, 2] and out["a"]["rank"] == 1
+
+
+def test_order_statistics_match_sorting_with_ties_skew_and_bad_seeds(spark):
+    rng = random.Random(5)
+    # A third of the values are one repeated amount; the rest are spread over a wide range.
+    xs = [1000.0] * 700 + [round(rng.lognormvariate(5, 3), 2) for _ in range(1400)] + [-3.5, 0.0]
+    long = spark.createDataFrame([("v", x) for x in xs], "column_name string, value double")
+    ordered = sorted(xs)
+    ranks = [0, 1, 699, 700, 1050, 2000, len(xs) - 1]
+    got = profiling.order_statistics(long, {"v": ranks}, buckets=8, collect_limit=20)
+    assert got == {("v", k): ordered[k] for k in ranks}
+    wrong = {("v", k): (5000.0, 6000.0) for k in ranks}
+    seeded = profiling.order_statistics(long, {"v": ranks}, seeds=wrong, buckets=8, collect_limit=20)
+    assert seeded == {("v", k): ordered[k] for k in ranks}
