@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkrisk.functions import missing_double, nan_to_null, not_missing
+from sparkrisk.functions import nan_to_null, not_missing
 
 
 def _quoted(c: str) -> Column:
@@ -650,7 +650,6 @@ __all__ = [
     "duplicate_count",
     "histogram",
     "missing_counts",
-    "missing_double",
     "outlier_rows",
     "table_overview",
     "value_counts",
