@@ -13,12 +13,13 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sparkrisk.config import run_dir
 from sparkrisk.operators import cleaning, encoders, features, rfm as rfm_ops
-from sparkrisk.schema import TRAINING_TABLE_COLUMNS
+from sparkrisk.schema import TRAINING_TABLE_COLUMNS, TRANSACTION_SCHEMA
 from sparkrisk.sources.csv_exports import parse_csv_exports
-from sparkrisk.sources.csv_files import read_csv, write_csv
+from sparkrisk.sources.csv_files import read_csv, write_csv, write_lines_as_files
 from sparkrisk.sources.tables import read_table, read_transactions
 
 FIT_CUTOFF = "2023-05-01 00:00:00"
@@ -70,6 +71,26 @@ def _saved_and_reloaded(model, path: str):
     return type(model).load(path)
 
 
+def read_csv_exports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the export files from their lines and read them with Spark's CSV reader.
+
+    The declared transaction schema types every column, 'NA' cells are missing,
+    and lines that do not fit it (short lines, repeated headers) are dropped.
+    """
+    out = _out(spark, "read_csv", out_dir)
+    write_lines_as_files(read_table(spark, tables_dir, "csv_exports"), f"{out}/files")
+    # Malformed lines are marked, and the parsed rows written once, so every later
+    # action (a count included) sees the same rows; a column-pruned count over the
+    # raw files would not parse lines and could not tell malformed ones apart.
+    schema = T.StructType(TRANSACTION_SCHEMA.fields + [T.StructField("_corrupt_record", T.StringType())])
+    rows = read_csv(spark, f"{out}/files", schema, null_value="NA", mode="PERMISSIVE")
+    rows.withColumn("source_file", F.col("_metadata.file_path")).write.mode("overwrite").parquet(
+        f"{out}/parsed"
+    )
+    parsed = spark.read.parquet(f"{out}/parsed")
+    return parsed.filter(F.col("_corrupt_record").isNull()).drop("_corrupt_record")
+
+
 def one_hot_encode(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Indicator columns for provider and channel numbers, vocabulary fitted, saved and reloaded."""
     out = _out(spark, "one_hot_encode", out_dir)

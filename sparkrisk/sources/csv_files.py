@@ -22,18 +22,38 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: T.StructType, null_value: str = ""
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    null_value: str = "",
+    mode: str = "FAILFAST",
 ) -> DataFrame:
-    """Read a CSV folder with a header using a declared schema (no type inference).
+    """Read a CSV folder (searched recursively) with a header, using a declared schema.
 
-    Doubled quotes inside a quoted field stand for one quote; ``null_value``
-    cells are missing.
+    No type inference: the schema decides every column's type. Doubled quotes
+    inside a quoted field stand for one quote; ``null_value`` cells are missing.
+    ``mode`` is Spark's: 'FAILFAST' stops at a malformed line, 'DROPMALFORMED'
+    skips it, 'PERMISSIVE' keeps it with nulls.
     """
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("escape", '"')
         .option("nullValue", null_value)
-        .option("mode", "FAILFAST")
+        .option("mode", mode)
+        .option("columnNameOfCorruptRecord", "_corrupt_record")
+        .option("recursiveFileLookup", True)
         .csv(path)
     )
+
+
+def write_lines_as_files(lines: DataFrame, path: str) -> None:
+    """Write (file_name, line_number, line) rows as one text folder per file, lines in order."""
+    (
+        lines.repartition("file_name")
+        .sortWithinPartitions("file_name", "line_number")
+        .select("file_name", "line")
+        .write.mode("overwrite")
+        .partitionBy("file_name")
+        .text(path)
+    )

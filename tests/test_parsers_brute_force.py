@@ -116,3 +116,14 @@ def test_validation_matches_a_json_reader(spark, folder):
         got.setdefault(r.request_id, set()).add(tuple(r.reasons))
         assert r.valid == (len(r.reasons) == 0)
     assert got == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_spark_csv_reader_agrees_with_line_parser(spark, folder):
+    from sparkrisk.plans.features import load_csv_exports, read_csv_exports
+
+    tables_dir = f"{os.environ['TEST_DATA_DIR']}/{folder}"
+    a = read_csv_exports(spark, tables_dir).select(*TRANSACTION_COLUMNS)
+    b = load_csv_exports(spark, tables_dir).select(*TRANSACTION_COLUMNS)
+    assert a.count() == b.count()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
