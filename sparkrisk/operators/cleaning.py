@@ -132,7 +132,8 @@ def check_transactions(rows: DataFrame) -> DataFrame:
 
     Returns the rows with the cleaned columns, a boolean ``valid`` and
     ``failed_columns`` (names of the columns whose non-null text was invalid),
-    plus the raw values under ``raw_<column>`` for quarantining. Ids must be
+    plus, on invalid rows only, the raw values under ``raw_<column>`` for
+    quarantining. Ids must be
     exactly '<Column>_<digits>' after trimming; the event time must have one of
     the accepted shapes; NaN amounts become null and Value is recomputed as the
     integer part of |Amount|.
@@ -152,13 +153,18 @@ def check_transactions(rows: DataFrame) -> DataFrame:
         ],
         failed.alias("failed_columns"),
     )
-    return out.withColumns(
+    checked = out.withColumns(
         {
             "Amount": nan_to_null(F.col("Amount")),
             "Value": repaired_value(F.col("Amount")),
             "valid": F.size("failed_columns") == 0,
         }
     )
+    # Raw values are kept only where the quarantine needs them, so a persisted
+    # copy of the checked rows is about the size of the cleaned table.
+    return checked.withColumns(
+        {f"raw_{c}": F.when(~F.col("valid"), F.col(f"raw_{c}")) for c in TRANSACTION_COLUMNS}
+    )
 
 
 def clean_transactions(raw: DataFrame) -> DataFrame:
