@@ -144,14 +144,28 @@ def approx_distinct_counts(
 def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
     """Frequency of each non-null value per column, ranked by count desc then value.
 
-    Ranking runs over the distinct values of each column (one small group per
-    column), not over rows.
+    The rank is the number of values of the column with a higher count, plus
+    the value's position among values sharing its count. The first part comes
+    from a small table of distinct counts per column (at most about sqrt(2n)
+    of them); the second is ranked within each (column, count) group, so no
+    single task orders a column's whole vocabulary.
     """
     wide = df.select(*[_quoted(c).cast("string").alias(c) for c in cols])
     long = wide.unpivot([], cols, "column_name", "value").filter(F.col("value").isNotNull())
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("row_count"))
-    w = Window.partitionBy("column_name").orderBy(F.desc("row_count"), F.asc("value"))
-    return counts.withColumn("rank", F.row_number().over(w))
+    tiers = counts.groupBy("column_name", "row_count").agg(F.count(F.lit(1)).alias("__values"))
+    higher = Window.partitionBy("column_name").orderBy(F.desc("row_count")).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = tiers.withColumn("__offset", F.coalesce(F.sum("__values").over(higher), F.lit(0)))
+    within = Window.partitionBy("column_name", "row_count").orderBy(F.asc("value"))
+    ranked = counts.withColumn("__pos", F.row_number().over(within))
+    return ranked.join(offsets, ["column_name", "row_count"]).select(
+        "column_name",
+        "value",
+        "row_count",
+        (F.col("__offset") + F.col("__pos")).cast("int").alias("rank"),
+    )
 
 
 # ---------------------------------------------------------------- exact order statistics
