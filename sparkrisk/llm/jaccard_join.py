@@ -27,8 +27,11 @@ from sparkrisk.llm.components import connected_components, local_stars
 from sparkrisk.llm.packed import (
     binary_rows,
     bucket_count,
+    bucket_of,
     by_bucket,
+    frequency_table,
     lengths_of,
+    reported_hashes,
     runs,
     summed_table,
     table_slices,
@@ -39,9 +42,9 @@ from sparkrisk.sources.tables import read_table
 
 #: Enumerating subsets may cost this many times the entries that inverted lists take.
 SCAN_COST = 2
-#: Slots of the fixed-size frequency table that orders the shingles. Any table gives exact
-#: results; a finer one gives fewer candidates.
-FREQUENCY_SLOTS = 1 << 20
+#: Slots of the fixed-size filter of candidate sets. If it fills up, more sets travel than
+#: need to; the result stays the same.
+FILTER_SLOTS = 1 << 20
 #: Sets and shingles compared with one another in one task.
 BLOCK_SETS, BLOCK_SHINGLES = 2048, 1 << 20
 
@@ -73,17 +76,18 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
     texts.mapInArrow(
-        partial(_measure, words=words),
-        "doc_id long, n_shingles long, set_id long, slice int, counts binary",
+        partial(_measure, words=words), "doc_id long, n_shingles long, set_id long"
     ).write.parquet(f"{folder}/measured")
-    measured = spark.read.parquet(f"{folder}/measured")
-    rows = measured.where("slice is null").select("doc_id", "n_shingles", "set_id")
-    counts = summed_table(measured.where("slice is not null").select("slice", "counts"), FREQUENCY_SLOTS)
-    ranks = spark.sparkContext.broadcast(np.floor(2 * np.log2(np.maximum(counts, 1))).astype(np.uint8))
+    rows = spark.read.parquet(f"{folder}/measured")
 
+    buckets = bucket_count(spark)
+    hashes = texts.select("text").mapInArrow(
+        partial(_report, words=words, buckets=buckets), "bucket int, hashes binary"
+    )
+    frequencies = spark.sparkContext.broadcast(frequency_table(hashes, buckets))
     entries = texts.select("text").mapInArrow(
-        partial(_signatures, words=words, percent=percent, ranks=ranks, buckets=bucket_count(spark)),
-        "bucket int, signature binary, set_id binary, size binary",
+        partial(_signatures, words=words, percent=percent, frequencies=frequencies, buckets=buckets),
+        "bucket int, signature binary, set_id binary, size binary, early binary",
     )
     chains = entries.repartition("bucket").mapInArrow(partial(_chains, percent=percent), "a long, b long")
     candidates = connected_components(chains)
@@ -118,31 +122,31 @@ def _set_ids(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _measure(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """Size and set of every row, then the task's share of the shingle frequency table."""
-    names = ["doc_id", "n_shingles", "set_id", "slice", "counts"]
-    table = np.zeros(FREQUENCY_SLOTS, np.uint32)
+    """Size and set of every row."""
     for batch in batches:
         for chunk in chunks(batch.column("text")):
             grams, bounds = shingle_sets(chunk, words)
-            table += np.bincount(_slots(grams), minlength=FREQUENCY_SLOTS).astype(np.uint32)
-            size = len(bounds) - 1
+            ids = batch.column("doc_id").slice(chunk.first_row, len(bounds) - 1)
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id").slice(chunk.first_row, size),
-                    pa.array(np.diff(bounds)),
-                    pa.array(_set_ids(grams, bounds)),
-                    pa.nulls(size, pa.int32()),
-                    pa.nulls(size, pa.binary()),
-                ],
-                names,
+                [ids, pa.array(np.diff(bounds)), pa.array(_set_ids(grams, bounds))], ["doc_id", "n_shingles", "set_id"]
             )
-    slices = table_slices(table)
-    empty = pa.nulls(slices.num_rows, pa.int64())
-    yield pa.RecordBatch.from_arrays([empty, empty, empty, *slices.columns], names)
+
+
+def _report(batches: Iterator[pa.RecordBatch], words: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """The shingles of each distinct set, for the frequency table."""
+    seen: set[int] = set()
+    for batch in batches:
+        found = []
+        for chunk in chunks(batch.column("text")):
+            grams, bounds = shingle_sets(chunk, words)
+            keep = _unseen(_set_ids(grams, bounds), np.diff(bounds), seen)
+            found.append(grams[np.repeat(keep, np.diff(bounds))])
+        if found:
+            yield reported_hashes(np.concatenate(found), buckets)
 
 
 def _slots(grams: np.ndarray) -> np.ndarray:
-    return (grams >> np.uint64(64 - (FREQUENCY_SLOTS.bit_length() - 1))).astype(np.int64)
+    return (grams >> np.uint64(64 - (FILTER_SLOTS.bit_length() - 1))).astype(np.int64)
 
 
 def _unseen(set_ids: np.ndarray, sizes: np.ndarray, seen: set[int]) -> np.ndarray:
@@ -156,7 +160,7 @@ def _unseen(set_ids: np.ndarray, sizes: np.ndarray, seen: set[int]) -> np.ndarra
 
 
 def _signatures(
-    batches: Iterator[pa.RecordBatch], words: int, percent: int, ranks, buckets: int
+    batches: Iterator[pa.RecordBatch], words: int, percent: int, frequencies, buckets: int
 ) -> Iterator[pa.RecordBatch]:
     """The entries of each distinct set: subsets of its rarest shingles, or the shingles."""
     seen: set[int] = set()
@@ -169,15 +173,16 @@ def _signatures(
             # Smaller sets are similar to equal ones only, which share their set_id.
             sizes = np.where(_unseen(set_ids, sizes, seen) & (100 * sizes >= percent * (sizes + 1)), sizes, 0)
             owners = np.repeat(np.arange(len(sizes)), np.diff(bounds))
-            order = np.argsort(owners * 256 + ranks.value[_slots(grams)], kind="stable")
+            order = np.argsort(owners * 4 + frequencies.value.classes(grams), kind="stable")
             found.append(_enter(grams[order], bounds[:-1], sizes, set_ids, percent))
         if found:
-            keys, set_ids, sizes = (np.concatenate(x) for x in zip(*found, strict=True))
+            keys, set_ids, sizes, early = (np.concatenate(x) for x in zip(*found, strict=True))
             yield from by_bucket(
-                ((keys >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64),
+                bucket_of(keys, buckets),
                 signature=keys.astype(np.uint32),
                 set_id=set_ids,
                 size=sizes.astype(np.uint32),
+                early=early.astype(np.uint8),
             )
 
 
@@ -199,12 +204,13 @@ def light_boundary(percent: int) -> int:
 
 def _enter(
     grams: np.ndarray, first: np.ndarray, sizes: np.ndarray, set_ids: np.ndarray, percent: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Signatures of sets whose shingles stand in global order from ``first`` on.
 
     Similar sets share at least ``percent`` of the larger one. So among the first
     ``size - needed + k`` shingles of each they share at least k: one for the inverted
-    lists, two for the subsets.
+    lists, two for the subsets. With a set of at least its own size, a set shares more: the
+    first shingle that both have comes early in the smaller one.
     """
     listed = np.where(sizes > 0, _listed(sizes, percent), 0)
     boundary = light_boundary(percent)
@@ -212,7 +218,8 @@ def _enter(
     heavy = 100 * sizes >= percent * (boundary + 1)  # and light sets that may be similar to heavy ones
     owners = np.repeat(np.flatnonzero(heavy), listed[heavy])
     offset = np.arange(len(owners)) - np.repeat(np.cumsum(listed[heavy]) - listed[heavy], listed[heavy])
-    keys, sets = [mixed(grams[first[owners] + offset])], [owners]
+    least_shared = -(-2 * percent * sizes // (100 + percent))
+    keys, sets, early = [mixed(grams[first[owners] + offset])], [owners], [offset <= (sizes - least_shared)[owners]]
     widest = int((listed[light] + 1).max(initial=0))
     for i in range(widest):
         for j in range(i + 1, widest):
@@ -220,31 +227,36 @@ def _enter(
             one, two = grams[first[own] + i], grams[first[own] + j]
             keys.append(mixed((np.minimum(one, two) * _PAIR) ^ np.maximum(one, two)))
             sets.append(own)
+            early.append(np.ones(len(own), bool))
     owners = np.concatenate(sets)
-    return np.concatenate(keys), set_ids[owners], sizes[owners]
+    return np.concatenate(keys), set_ids[owners], sizes[owners], np.concatenate(early)
 
 
 def _chains(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Connect the sets of each list, each to the next larger one if their sizes allow it.
+    """Connect the sets of each list, each to the next smaller early one if their sizes allow it.
 
-    If two sets of a list are similar, so are the sizes of all neighbours between them.
+    Of two similar sets, the smaller one is early in some list of both; and if their sizes
+    allow it, so do the sizes of all sets between them.
     """
-    keys, sets, sizes = [], [], []
+    fields = {"signature": np.uint32, "set_id": np.int64, "size": np.uint32, "early": np.uint8}
+    found = []
     for batch in batches:
-        buckets = np.repeat(batch.column("bucket").to_numpy(), lengths_of(batch.column("set_id"), np.int64))
-        keys.append(values_of(batch.column("signature"), np.uint32) | buckets.astype(np.uint64) << np.uint64(32))
-        sets.append(values_of(batch.column("set_id"), np.int64))
-        sizes.append(values_of(batch.column("size"), np.uint32))
-    if not keys:
+        columns = [values_of(batch.column(name), kind) for name, kind in fields.items()]
+        buckets = np.repeat(batch.column("bucket").to_numpy(), lengths_of(batch.column("early"), np.uint8))
+        columns[0] = columns[0] | buckets.astype(np.uint64) << np.uint64(32)
+        found.append(columns)
+    if not found:
         return
-    keys, sets, sizes = np.concatenate(keys), np.concatenate(sets), np.concatenate(sizes).astype(np.int64)
+    keys, sets, sizes, early = (np.concatenate(x) for x in zip(*found, strict=True))
+    sizes, early = sizes.astype(np.int64), early.astype(bool)
     order = np.argsort(keys, kind="stable")
     same = keys[order][1:] == keys[order][:-1]
     order = order[np.r_[same, False] | np.r_[False, same]]  # lists of one set are done
-    order = order[np.lexsort((sizes[order], keys[order]))]
-    keys, sets, sizes = keys[order], sets[order], sizes[order]
-    near = (keys[1:] == keys[:-1]) & (sets[1:] != sets[:-1]) & (100 * sizes[:-1] >= percent * sizes[1:])
-    a, b = local_stars(sets[:-1][near], sets[1:][near])
+    order = order[np.lexsort((~early[order], sizes[order], keys[order]))]
+    keys, sets, sizes, early = keys[order], sets[order], sizes[order], early[order]
+    before = np.maximum.accumulate(np.where(early, np.arange(len(keys)), 0))[:-1]
+    near = (keys[1:] == keys[before]) & (sets[1:] != sets[before]) & (100 * sizes[before] >= percent * sizes[1:])
+    a, b = local_stars(sets[before][near & early[before]], sets[1:][near & early[before]])
     yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
@@ -267,7 +279,7 @@ def _compare(
     members.select("set_id", "root", "copies", "block", "blocks").write.parquet(f"{folder}/candidates")
     members = spark.read.parquet(f"{folder}/candidates")
 
-    wanted = summed_table(members.select("set_id").mapInArrow(_mark, "slice int, counts binary"), FREQUENCY_SLOTS)
+    wanted = summed_table(members.select("set_id").mapInArrow(_mark, "slice int, counts binary"), FILTER_SLOTS)
     wanted = spark.sparkContext.broadcast(np.packbits(wanted > 0))
     tasks = (
         texts.select("text")
@@ -285,7 +297,7 @@ def _compare(
 
 
 def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    table = np.zeros(FREQUENCY_SLOTS, np.uint32)
+    table = np.zeros(FILTER_SLOTS, np.uint32)
     for batch in batches:
         table[_slots(batch.column("set_id").to_numpy().view(np.uint64))] = 1
     yield table_slices(table)

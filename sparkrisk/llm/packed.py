@@ -89,6 +89,93 @@ def runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+#: Slots of a frequency table. The table takes a quarter of a byte for each, whatever the input.
+FREQUENCY_SLOTS = 1 << 26
+#: Hashes are told apart by this many values within a bucket.
+_HASH_RANGE = 1 << 26
+#: A task reports a hash at most this often, enough to tell the classes apart.
+_REPEATS = 8
+_STEP = np.iinfo(np.uint16).max
+
+
+class FrequencyTable:
+    """How often 64-bit hashes occur in a corpus: in one, 2 to 7, 8 to 63, or more places.
+
+    The table has a fixed size, so it may be sent to every task. Only hashes that occur
+    more than once take a slot. If two share one, both get the higher class, so a hash is
+    never taken for rarer than it is.
+    """
+
+    def __init__(self, classes: np.ndarray) -> None:
+        self.packed = classes  # four slots a byte, a row per bucket
+
+    def classes(self, hashes: np.ndarray) -> np.ndarray:
+        buckets, width = self.packed.shape
+        slot = _within(hashes) % np.uint64(4 * width)
+        found = self.packed[bucket_of(hashes, buckets), slot >> np.uint64(2)]
+        return (found >> (2 * (slot & np.uint64(3))).astype(np.uint8)) & 3
+
+
+def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+
+
+def _within(hashes: np.ndarray) -> np.ndarray:
+    return hashes & np.uint64(_HASH_RANGE - 1)
+
+
+def reported_hashes(hashes: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """One task's hashes for ``frequency_table``: a row per bucket, in about two bytes a hash."""
+    values, counts = np.unique(
+        (bucket_of(hashes, buckets).astype(np.uint64) << np.uint64(32)) | _within(hashes), return_counts=True
+    )
+    values = np.repeat(values, np.minimum(counts, _REPEATS))
+    buckets_here = (values >> np.uint64(32)).astype(np.int64)
+    first = np.flatnonzero(np.r_[True, buckets_here[1:] != buckets_here[:-1]][: len(values)])
+    steps = np.diff(_within(values).astype(np.int64), prepend=0)
+    steps[first] = _within(values[first])
+    # A step beyond 16 bits becomes several full ones and a rest.
+    full = steps // _STEP
+    ends = np.cumsum(full + 1)
+    out = np.full(ends[-1] if len(ends) else 0, _STEP, np.uint16)
+    out[ends - 1] = steps % _STEP
+    bounds = np.r_[(ends - full - 1)[first], len(out)]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(buckets_here[first].astype(np.int32)), binary_rows(out, bounds)], ["bucket", "hashes"]
+    )
+
+
+def frequency_table(reported: DataFrame, buckets: int) -> FrequencyTable:
+    """Count reported hashes (columns ``bucket`` and ``hashes``) over all tasks.
+
+    Each bucket fills its own part of the table, so the driver receives the table once.
+    """
+    width = max(FREQUENCY_SLOTS // buckets // 4, 1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in runs(batches, "bucket"):
+            own = table["bucket"].to_numpy()
+            steps = [values_of(c.slice(i, 1), np.uint16) for c in table["hashes"].chunks for i in range(len(c))]
+            for bucket in np.unique(own):
+                parts = [steps[i] for i in np.flatnonzero(own == bucket)]
+                values = np.sort(np.concatenate([np.cumsum(x, dtype=np.int64)[x < _STEP] for x in parts]))
+                first = np.flatnonzero(np.r_[True, values[1:] != values[:-1]])
+                counts = np.diff(np.r_[first, len(values)])
+                classes = np.zeros(4 * width, np.uint8)
+                for level, least in enumerate((2, 8, 64), 1):  # higher classes overwrite lower ones
+                    classes[values[first[counts >= least]] % (4 * width)] = level
+                packed = (classes.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([bucket], pa.int32()), pa.array([packed.tobytes()], pa.binary())], ["bucket", "classes"]
+                )
+
+    table = np.zeros((buckets, width), np.uint8)
+    parts = reported.repartition("bucket").sortWithinPartitions("bucket")
+    for row in parts.mapInArrow(count, "bucket int, classes binary").collect():
+        table[row.bucket] = np.frombuffer(row.classes, np.uint8)
+    return FrequencyTable(table)
+
+
 #: A fixed-size table is sent in this many rows.
 _SLICES = 16
 
