@@ -69,7 +69,7 @@ def with_spans(docs: DataFrame, length: int) -> DataFrame:
     """``docs`` with ``spans``: packed 64-bit start and end of each covered run of bytes."""
     spark = docs.sparkSession
     folder = run_dir(spark, "span_dedup")
-    buckets = bucket_count(spark)
+    buckets, targets = bucket_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.coalesce(F.col("doc_id").cast("long"), F.lit(_LOWEST)).alias("doc"), F.hash("text").alias("copy")]
     texts = docs.select(*keys, F.col("text").cast("string").alias("text"))
 
@@ -82,7 +82,7 @@ def with_spans(docs: DataFrame, length: int) -> DataFrame:
         "bucket int, doc binary, copy binary, start binary, windows binary, covered binary, size binary, bytes binary",
     )
     covered = strings.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
-        partial(_sort_buckets, length=length, buckets=buckets), "bucket int, doc binary, copy binary, start binary, end binary"
+        partial(_sort_buckets, length=length, targets=targets), "bucket int, doc binary, copy binary, start binary, end binary"
     )
     covered.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
         _merge, "doc long, copy int, spans binary"
@@ -192,33 +192,37 @@ def _by_bucket_with_bytes(
     yield pa.RecordBatch.from_arrays(columns, ["bucket", *fields, "size", "bytes"])
 
 
-def _sort_buckets(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Sort one bucket's windows at a time and emit the spans of the covered ones."""
+def _sort_buckets(batches: Iterator[pa.RecordBatch], length: int, targets: int) -> Iterator[pa.RecordBatch]:
+    """Sort one bucket's windows at a time, then send on the spans of the covered ones."""
+    spans = []
     for table in runs(batches, "bucket"):
         own = table["bucket"].to_numpy()
         edges = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
         for start, stop in zip(edges, np.r_[edges[1:], len(own)], strict=True):
-            rows = table.slice(int(start), int(stop - start))
-            doc, copy = values_of(rows["doc"], np.int64), values_of(rows["copy"], np.int32)
-            begin, windows = values_of(rows["start"], np.int64), values_of(rows["windows"], np.uint32).astype(np.int64)
-            sizes = values_of(rows["size"], np.uint32).astype(np.int64)
-            known = np.flatnonzero(values_of(rows["covered"], np.uint8))
-            spans = [(known, begin[known], begin[known] + windows[known] + length - 1)]
-            sent = np.flatnonzero(sizes)
-            if len(sent):
-                covered = _covered_windows(values_of(rows["bytes"], np.uint8), sizes[sent], doc[sent], length)
-                owner = np.repeat(sent, windows[sent])
-                first = np.cumsum(windows[sent]) - windows[sent]
-                at = np.arange(len(covered)) - np.repeat(first, windows[sent]) + begin[owner]
-                new = np.ones(len(owner) + 1, bool)
-                new[1:-1] = owner[1:] != owner[:-1]
-                opens = np.flatnonzero(covered & (new[:-1] | ~np.r_[False, covered[:-1]]))
-                closes = np.flatnonzero(covered & (new[1:] | ~np.r_[covered[1:], False]))
-                spans.append((owner[opens], at[opens], at[closes] + length))
-            who, opens, closes = (np.concatenate(x) for x in zip(*spans, strict=True))
-            if len(who):
-                to = (mixed(doc[who].view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
-                yield from by_bucket(to, doc=doc[who], copy=copy[who], start=opens, end=closes)
+            spans += _covered_spans(table.slice(int(start), int(stop - start)), length)
+    if spans:
+        doc, copy, start, end = (np.concatenate(x) for x in zip(*spans, strict=True))
+        to = (mixed(doc.view(np.uint64)) % np.uint64(targets)).astype(np.int64)
+        yield from by_bucket(to, doc=doc, copy=copy, start=start, end=end)
+
+
+def _covered_spans(rows: pa.Table, length: int) -> Iterator[tuple[np.ndarray, ...]]:
+    doc, copy = values_of(rows["doc"], np.int64), values_of(rows["copy"], np.int32)
+    begin, windows = values_of(rows["start"], np.int64), values_of(rows["windows"], np.uint32).astype(np.int64)
+    sizes = values_of(rows["size"], np.uint32).astype(np.int64)
+    known = np.flatnonzero(values_of(rows["covered"], np.uint8))
+    yield doc[known], copy[known], begin[known], begin[known] + windows[known] + length - 1
+    sent = np.flatnonzero(sizes)
+    if len(sent):
+        covered = _covered_windows(values_of(rows["bytes"], np.uint8), sizes[sent], doc[sent], length)
+        owner = np.repeat(sent, windows[sent])
+        first = np.cumsum(windows[sent]) - windows[sent]
+        at = np.arange(len(covered)) - np.repeat(first, windows[sent]) + begin[owner]
+        new = np.ones(len(owner) + 1, bool)
+        new[1:-1] = owner[1:] != owner[:-1]
+        opens = np.flatnonzero(covered & (new[:-1] | ~np.r_[False, covered[:-1]]))
+        closes = np.flatnonzero(covered & (new[1:] | ~np.r_[covered[1:], False]))
+        yield doc[owner[opens]], copy[owner[opens]], at[opens], at[closes] + length
 
 
 def _covered_windows(data: np.ndarray, sizes: np.ndarray, docs: np.ndarray, length: int) -> np.ndarray:
