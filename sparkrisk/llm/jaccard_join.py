@@ -19,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkrisk.config import run_dir
@@ -48,6 +48,7 @@ FILTER_SLOTS = 1 << 20
 #: Sets and shingles compared with one another in one task.
 BLOCK_SETS, BLOCK_SHINGLES = 2048, 1 << 20
 
+_NO_ID = (1 << 63) - 1
 _PAIR = np.uint64(0xA24BAED4963EE407)
 
 
@@ -57,6 +58,19 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jaccard_components(read_table(spark, tables_dir, "documents"), words=4, percent=85)
 
 
+def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each component of ``jaccard_components``, the smallest doc_id's.
+
+    Rows without any words are in no component and all stay, but exact repeats of a row's
+    doc_id and text go. Rows stay as they are, whatever their other columns.
+    """
+    linked = _linked_rows(docs, words, percent)
+    first = (F.col("first_id").isNull() | F.col("first_id").eqNullSafe(F.struct("id", "text_id"))).alias("first")
+    wanted = linked.where(first).select("id", "text_id").distinct()
+    keyed = docs.select(F.struct("*").alias("row"), *_row_key())
+    return keyed.join(wanted, ["id", "text_id"], "left_semi").dropDuplicates(["id", "text_id"]).select("row.*")
+
+
 def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Link the rows of ``docs`` (``doc_id``, ``text``) whose shingle sets are similar.
 
@@ -69,14 +83,30 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     and ``n_links`` (other rows it links to directly). Repeated rows and repeated ids link
     by their texts like any others. Other columns are ignored.
     """
+    return _linked_rows(docs, words, percent).select(
+        F.nullif("id", F.lit(_NO_ID)).alias("doc_id"),
+        "n_shingles",
+        F.nullif(F.coalesce("first_id.id", "id"), F.lit(_NO_ID)).alias("component_id"),
+        F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
+    )
+
+
+def _row_key() -> list[Column]:
+    """A row's doc_id, nulls last, and a hash of its text."""
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))
+    return [doc_id.alias("id"), F.xxhash64("text").alias("text_id")]
+
+
+def _linked_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Key, set size, links and the first row of the component (null for empty sets) of every row."""
     if not 67 <= percent <= 100:
         raise ValueError("percent must be from 67 to 100")
     spark = docs.sparkSession
     folder = run_dir(spark, "jaccard_join")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = docs.select(*_row_key(), F.col("text").cast("string").alias("text"))
 
     texts.mapInArrow(
-        partial(_measure, words=words), "doc_id long, n_shingles long, set_id long"
+        partial(_measure, words=words), "id long, text_id long, n_shingles long, set_id long"
     ).write.parquet(f"{folder}/measured")
     rows = spark.read.parquet(f"{folder}/measured")
 
@@ -97,21 +127,16 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     classes = (
         rows.where("n_shingles > 0")
         .groupBy("set_id")
-        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+        .agg(F.min(F.struct("id", "text_id")).alias("first_id"), F.count("*").alias("copies"))
         .join(linked, F.col("set_id") == F.col("node"), "left")
         .withColumn("root", F.coalesce("root", "set_id"))
         .join(links.groupBy(F.col("b").alias("linked_set")).agg(F.sum("n_links").alias("n_links")),
               F.col("set_id") == F.col("linked_set"), "left")
         .select("set_id", "root", "first_id", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     )
-    lowest = classes.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = classes.join(lowest, "root").select("set_id", "component_id", "n_links")
-    return rows.join(named, "set_id", "left").select(
-        "doc_id",
-        "n_shingles",
-        F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
-        F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
-    )
+    lowest = classes.groupBy("root").agg(F.min("first_id").alias("first_id"))
+    named = classes.drop("first_id").join(lowest, "root").select("set_id", "first_id", "n_links")
+    return rows.join(named, "set_id", "left")
 
 
 def _set_ids(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -126,9 +151,10 @@ def _measure(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Recor
     for batch in batches:
         for chunk in chunks(batch.column("text")):
             grams, bounds = shingle_sets(chunk, words)
-            ids = batch.column("doc_id").slice(chunk.first_row, len(bounds) - 1)
+            part = batch.slice(chunk.first_row, len(bounds) - 1)
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(np.diff(bounds)), pa.array(_set_ids(grams, bounds))], ["doc_id", "n_shingles", "set_id"]
+                [part.column("id"), part.column("text_id"), pa.array(np.diff(bounds)), pa.array(_set_ids(grams, bounds))],
+                ["id", "text_id", "n_shingles", "set_id"],
             )
 
 
