@@ -47,6 +47,8 @@ SUPPORT, STEPS = 0.75, 5
 CUTOFF = 42.0
 #: Sources with fewer rows are pooled by language, and small languages with each other.
 LEAST_ROWS = 200
+#: Estimates go to every task up to this many, about 5 MB; beyond it Spark exchanges the rows.
+BROADCAST_GROUPS = 10_000
 
 _SIZE = len(STATISTICS)
 _PAIRS = list(combinations_with_replacement(range(_SIZE), 2))
@@ -57,7 +59,7 @@ _MARKS = b"!?.,;:"
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
-    judged = judge_quality(read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source"))
+    judged = judge_quality(read_table(spark, tables_dir, "documents"), "doc_id")
     return judged.select(
         "row.doc_id", *COUNTS[:5], "base_failed", "kept", F.round("distance", 6).alias("distance")
     )
@@ -68,10 +70,10 @@ def drop_low_quality(docs: DataFrame) -> DataFrame:
     return judge_quality(docs).where("kept").select("row.*")
 
 
-def judge_quality(docs: DataFrame) -> DataFrame:
+def judge_quality(docs: DataFrame, *carried: str) -> DataFrame:
     """Judge the rows of ``docs`` (``text``, ``lang``, ``source``) by the quality rules.
 
-    Returns ``row`` (the whole row as a struct), the counts in ``COUNTS``, ``base_failed`` (fewer
+    Returns ``row`` (a struct of the columns ``carried``, by default of all), the counts in ``COUNTS``, ``base_failed`` (fewer
     than 50 words, or more than half of them in repeated 3-word windows), ``distance`` (squared
     Mahalanobis distance from the bulk of the row's language and source) and ``kept``. A null
     text has no words, a null language or source is one of its own. If there are too few rows
@@ -81,9 +83,12 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     text, lang, source = (F.col(c).cast("string").alias(c) for c in ("text", "lang", "source"))
     counts = ", ".join(f"{c} long" for c in COUNTS)
     docs.select(text, lang, source).mapInArrow(_count, f"lang string, source string, {counts}").write.parquet(f"{folder}/counts")
-    fitted = fit_bulk(docs.sparkSession.read.parquet(f"{folder}/counts"), folder)
+    fit_bulk(docs.sparkSession.read.parquet(f"{folder}/counts"), folder).write.parquet(f"{folder}/fitted")
+    fitted = docs.sparkSession.read.parquet(f"{folder}/fitted")
+    if fitted.count() <= BROADCAST_GROUPS:
+        fitted = F.broadcast(fitted)
 
-    whole = docs.select(F.struct("*").alias("row"), text, lang, source)
+    whole = docs.select(F.struct(*carried or "*").alias("row"), text, lang, source)
     schema = StructType([*whole.drop("text").schema, *(StructField(c, LongType()) for c in COUNTS)])
     judged = whole.mapInArrow(_count, schema).join(
         fitted, F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source")), "left"
