@@ -54,9 +54,8 @@ def write_archive(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
 
     stored = firsts.withColumnRenamed("first_id", "page_id")
     same = pages["digest"].eqNullSafe(stored["digest"]) & pages["page_id"].eqNullSafe(stored["page_id"])
-    pages.join(stored, same, "left_semi").select("digest", F.encode("payload", "UTF-8").alias("payload")).dropDuplicates(
-        ["digest"]
-    ).write.parquet(f"{folder}/payloads")
+    first = pages.join(stored, same, "left_semi").dropDuplicates(["digest", "page_id"])
+    first.select("digest", F.encode("payload", "UTF-8").alias("payload")).write.parquet(f"{folder}/payloads")
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
