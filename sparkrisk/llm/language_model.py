@@ -39,7 +39,7 @@ COMMON = 1 << 21
 FILTER_BITS, PROBES = 1 << 27, 5
 
 _END = np.uint64(0x5851F42D4C957F2D)
-_LEVEL = 0x9FB21C651E98DF25
+_LEVEL, _HALF = 0x9FB21C651E98DF25, np.uint64(0xFFFFFFFF)
 #: What an entry of the filter stands for: an n-gram's count or a context's weight.
 _COUNT, _WEIGHT = np.uint64(0), np.uint64(0x2545F4914F6CDD1D)
 
@@ -280,19 +280,22 @@ class LogFrequencyFilter:
 
     def enter(self, keys: np.ndarray, levels: np.ndarray, kind: np.uint64 = _COUNT) -> None:
         """Enter each key with the levels 1 to its own. All keys must be of the one part held."""
+        flat = self.bits.reshape(-1)
         for level in range(1, int(levels.max(initial=0)) + 1):
-            for i in range(PROBES):
-                byte, bit = self._place(keys[levels >= level], level, i, kind)
-                np.bitwise_or.at(self.bits[0], byte, bit)
+            for at in self._places(keys[levels >= level], level, kind):
+                np.bitwise_or.at(flat, at >> 3, np.uint8(1) << (at & 7).astype(np.uint8))
 
     def levels(self, keys: np.ndarray, kind: np.uint64 = _COUNT) -> np.ndarray:
         """Highest level of each key up to which every level is present; 0 for unknown keys."""
-        found = np.zeros(len(keys), np.int64)
+        flat, found = self.bits.reshape(-1), np.zeros(len(keys), np.int64)
+        part = bucket_of(keys, len(self.bits)) * (8 * self.bits.shape[1])
         left, level = np.arange(len(keys)), 1
         while len(left):
-            for i in range(PROBES):
-                byte, bit = self._place(keys[left], level, i, kind)
-                left = left[(self.bits[bucket_of(keys[left], len(self.bits)), byte] & bit) > 0]
+            present = np.arange(len(left))
+            for at in self._places(keys[left], level, kind):
+                at = at[present] + part[left[present]]
+                present = present[(flat[at >> 3] >> (at & 7).astype(np.uint8)) & 1 > 0]
+            left = left[present]
             found[left] = level
             level += 1
         return found
@@ -304,12 +307,16 @@ class LogFrequencyFilter:
 
     def weights(self, contexts: np.ndarray) -> np.ndarray:
         """The probability that a context leaves to shorter n-grams."""
-        return 2.0 ** (-self.levels(contexts, _WEIGHT) / 2)
-
-    def _place(self, keys: np.ndarray, level: int, i: int, kind: np.uint64) -> tuple[np.ndarray, np.ndarray]:
-        one = mixed((keys ^ kind) + np.uint64(_LEVEL * level % (1 << 64)))
-        at = ((one >> np.uint64(32)) + np.uint64(i) * (one | np.uint64(1))) % np.uint64(8 * self.bits.shape[1])
-        return at >> np.uint64(3), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8)
+        distinct, inverse = np.unique(contexts, return_inverse=True)
+        return 2.0 ** (-self.levels(distinct, _WEIGHT)[inverse] / 2)
+
+    def _places(self, keys: np.ndarray, level: int, kind: np.uint64) -> Iterator[np.ndarray]:
+        """The bits of each key's entry within its part, one after another."""
+        hashes = mixed((keys ^ kind) + np.uint64(_LEVEL * level % (1 << 64)))
+        low, high, width = hashes & _HALF, hashes >> np.uint64(32), np.uint64(8 * self.bits.shape[1])
+        for _ in range(PROBES):
+            yield ((low * width) >> np.uint64(32)).astype(np.int64)
+            low = (low + high) & _HALF
 
 
 def token_probabilities(
