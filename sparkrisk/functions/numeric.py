@@ -6,6 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Decimal number text: optional sign, digits with an optional fraction, optional exponent.
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
 
 def nan_to_null(c: Column | str) -> Column:
     """The double value, with NaN turned into null."""

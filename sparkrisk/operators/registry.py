@@ -19,7 +19,8 @@ import datetime
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from sparkrisk.sources.tables import read_if_present
 
 
 class ModelStore:
@@ -28,10 +29,7 @@ class ModelStore:
         self.root = root.rstrip("/")
 
     def _read(self, table: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/{table}")
-        except AnalysisException:
-            return None
+        return read_if_present(self.spark, f"{self.root}/{table}")
 
     def versions(self, name: str) -> list[int]:
         index = self._read("_versions")

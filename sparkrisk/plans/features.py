@@ -75,7 +75,7 @@ def read_csv_exports(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Rebuild the export files from their lines and read them with Spark's CSV reader.
 
     The declared transaction schema types every column, 'NA' cells are missing,
-    and lines that do not fit it (short lines, repeated headers) are dropped.
+    and lines that do not fit it (short lines, repeated headers) go to a quarantine.
     """
     out = _out(spark, "read_csv", out_dir)
     write_lines_as_files(read_table(spark, tables_dir, "csv_exports"), f"{out}/files")
@@ -88,6 +88,9 @@ def read_csv_exports(spark: SparkSession, tables_dir: str, out_dir: str | None =
         f"{out}/parsed"
     )
     parsed = spark.read.parquet(f"{out}/parsed")
+    parsed.filter(F.col("_corrupt_record").isNotNull()).select(
+        "source_file", F.col("_corrupt_record").alias("line")
+    ).write.mode("overwrite").parquet(f"{out}/quarantine")
     return parsed.filter(F.col("_corrupt_record").isNull()).drop("_corrupt_record")
 
 

@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkrisk.functions.numeric import NUMBER_PATTERN
 from sparkrisk.schema import TRANSACTION_SCHEMA
 
 # One CSV field: quoted (doubled quotes inside) or unquoted up to the next comma.
-_FIELD = r'("(?:[^"]|"")*"|[^,]*)'
-_LINE = f"^{_FIELD}(,{_FIELD})*$"
-_FIELDS = f"(?:^|,){_FIELD}"
+# Possessive repeats keep the matcher's stack flat, however long a cell is.
+_FIELD = r'("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
+_FIELDS = f",{_FIELD}"
 
 MISSING_CELLS = ["", "NA"]
 
@@ -29,12 +30,12 @@ def _unquote(field: Column) -> Column:
 
 
 def raw_fields(line: Column) -> Column:
-    """Array of the fields of a CSV line as written (quotes kept); null when quoting is malformed."""
-    return F.when(line.rlike(_LINE), F.regexp_extract_all(line, F.lit(_FIELDS), 1))
+    """Array of the fields of a CSV line as written (quotes kept)."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELDS), 1)
 
 
 def split_fields(line: Column) -> Column:
-    """Array of unquoted fields of a CSV line; null when the quoting is malformed."""
+    """Array of unquoted fields of a CSV line."""
     return F.transform(raw_fields(line), _unquote)
 
 
@@ -71,14 +72,14 @@ def parse_csv_exports(lines: DataFrame) -> DataFrame:
         if f.dataType.simpleString() == "string":
             typed[f.name] = cells[f.name]
         else:
-            value = cells[f.name].try_cast(f.dataType)
+            # Casting alone would take 10d for 10 and 0x1p3 for 8.
+            value = F.when(cells[f.name].rlike(NUMBER_PATTERN), F.trim(cells[f.name]).try_cast(f.dataType))
             typed[f.name] = value
             bad_numbers.append(F.when(cells[f.name].isNotNull() & value.isNull(), F.lit(f.name)))
     bad = F.array_compact(F.array(*bad_numbers))
     reason = (
         F.when(F.col("__header").isNull(), F.lit("no header"))
         .when(F.col("__text") == F.col("__header_text"), F.lit("repeated header"))
-        .when(F.col("__fields").isNull(), F.lit("malformed quoting"))
         .when(
             F.size("__fields") != F.size("__header"),
             F.concat(F.lit("field count "), F.size("__fields").cast("string")),

@@ -17,6 +17,8 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("header", True)
         .option("escape", '"')
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -33,11 +35,13 @@ def read_csv(
     No type inference: the schema decides every column's type. Doubled quotes
     inside a quoted field stand for one quote; ``null_value`` cells are missing.
     ``mode`` is Spark's: 'FAILFAST' stops at a malformed line, 'DROPMALFORMED'
-    skips it, 'PERMISSIVE' keeps it with nulls.
+    skips it, 'PERMISSIVE' keeps it with nulls. A file whose header doesn't name the
+    schema's columns in their order is an error, in every mode.
     """
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("enforceSchema", False)
         .option("escape", '"')
         .option("nullValue", null_value)
         .option("mode", mode)

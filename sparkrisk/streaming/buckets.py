@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from sparkrisk.sources.tables import read_if_present
 
 BUCKET = "bucket"
 
@@ -23,13 +24,6 @@ def bucket_of(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def merge_into_buckets(
     changes: DataFrame,
     path: str,
@@ -50,7 +44,7 @@ def merge_into_buckets(
     touched = [r[BUCKET] for r in changes.select(BUCKET).distinct().collect()]
     if not touched:
         return
-    current = read_table(spark, path)
+    current = read_if_present(spark, path)
     if current is not None:
         current = current.filter(F.col(BUCKET).isin(touched))
     combine(current, changes).write.mode("overwrite").parquet(staging)

@@ -1,62 +1,54 @@
 """Cleaning transactions as they arrive.
 
 Each micro-batch is validated and cleaned exactly as the batch ingestion does.
-Redelivered exact copies are dropped across batches by streaming
-de-duplication on the full row; its state is watermarked on processing time,
-so it holds only the rows delivered within ``dedup_window`` (copies arrive
-shortly after their original), while rows whose event time is weeks old are
-still kept - lateness of the event time plays no part. Valid rows are appended
-to the cleaned table and invalid rows to the quarantine.
+Redelivered exact copies are dropped whenever they arrive, by comparing each batch
+with the rows accepted earlier for the same days. Valid rows are appended to the
+cleaned table and invalid rows to the quarantine.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sparkrisk.operators import cleaning
 from sparkrisk.schema import CLEAN_TRANSACTION_SCHEMA, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
-from sparkrisk.streaming.common import file_stream, read_batches, run_to_end, with_arrival, write_batch
+from sparkrisk.streaming.common import file_stream, first_deliveries, read_batches, run_to_end, write_batch
 
 
-def _dedup_key(df: DataFrame) -> DataFrame:
-    """Full-row key with NaN amounts given one canonical form."""
-    return df.withColumns(
-        {
-            "__amount_nan": F.isnan("Amount"),
-            "__amount": F.when(~F.isnan("Amount"), F.col("Amount")),
-        }
-    )
+def _whole_row() -> Column:
+    """Digest of all columns; equal rows, NaN amounts and nulls included, have equal ones."""
+    return F.md5(F.to_json(F.struct(*TRANSACTION_COLUMNS)))
+
+
+def _event_day() -> Column:
+    """The day named first in the event time's text, null if there is none."""
+    day = F.regexp_extract("TransactionStartTime", r"^\s*(\d{4}-\d{2}-\d{2})", 1)
+    return F.when(day != "", day)
 
 
 def start_ingest_stream(
     spark: SparkSession,
     source: str,
     out_dir: str,
-    dedup_window: str = "1 hour",
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the cleaning stream from Parquet files at ``source`` into ``out_dir``.
 
-    Writes ``out_dir``/cleaned and ``out_dir``/quarantine; progress and
-    de-duplication state live in ``out_dir``/_checkpoint.
+    Writes ``out_dir``/cleaned and ``out_dir``/quarantine, keeps the accepted rows in
+    ``out_dir``/accepted and its progress in ``out_dir``/_checkpoint.
     """
     raw = file_stream(spark, source, TRANSACTION_SCHEMA, max_files_per_trigger)
-    keyed = _dedup_key(with_arrival(raw, delay=dedup_window))
-    key = [c for c in TRANSACTION_COLUMNS if c != "Amount"] + ["__amount", "__amount_nan"]
-    distinct = keyed.dropDuplicatesWithinWatermark(key)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        checked = cleaning.check_transactions(batch).persist()
-        try:
-            write_batch(cleaning.valid_rows(checked), f"{out_dir}/cleaned", batch_id)
-            write_batch(cleaning.quarantined_rows(checked), f"{out_dir}/quarantine", batch_id)
-        finally:
-            checked.unpersist()
-
-    writer = distinct.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out_dir}/_checkpoint")
+        fresh = first_deliveries(batch, out_dir, batch_id, _whole_row(), _event_day())
+        checked = cleaning.check_transactions(fresh)
+        write_batch(cleaning.valid_rows(checked), f"{out_dir}/cleaned", batch_id)
+        write_batch(cleaning.quarantined_rows(checked), f"{out_dir}/quarantine", batch_id)
+
+    writer = raw.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out_dir}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
