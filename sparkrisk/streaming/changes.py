@@ -1,0 +1,51 @@
+"""Keyed tables kept as a log of what each micro-batch changed.
+
+A batch only adds its own changes, so its cost doesn't grow with the table, and a stop at
+any moment leaves the rows of earlier batches untouched; a replayed batch replaces its own
+changes. Readers merge the changes of each key. Every ``COMPACT_EVERY`` batches the merged
+table is written beside the log, and readers start from the latest one that is complete.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sparkrisk.sources.tables import read_if_present
+from sparkrisk.streaming.common import write_batch
+
+COMPACT_EVERY = 100
+
+
+def add_changes(changes: DataFrame, path: str, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Log the changes of one batch. ``merge`` turns logged rows into one row per key."""
+    spark = changes.sparkSession
+    write_batch(changes, f"{path}/log", batch_id)
+    if batch_id and batch_id % COMPACT_EVERY == 0:
+        # A replayed batch must not start from what its first attempt merged.
+        merged = merge(logged_changes(spark, path, before=batch_id).where(F.col("batch_id") <= batch_id))
+        merged.write.mode("overwrite").parquet(f"{path}/merged/through={batch_id}")
+        # Only this mark makes the merged table count.
+        done = spark.createDataFrame([(batch_id,)], "through bigint")
+        done.write.mode("overwrite").parquet(f"{path}/complete/{batch_id}")
+
+
+def logged_changes(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """Rows to be merged, each with the ``batch_id`` that it is from; None before the first batch.
+
+    Tables merged at batch ``before`` or later aren't used.
+    """
+    log = read_if_present(spark, f"{path}/log")
+    if log is None:
+        return None
+    log = log.withColumn("batch_id", F.col("batch_id").cast("bigint"))
+    complete = read_if_present(spark, f"{path}/complete/*")
+    if complete is not None and before is not None:
+        complete = complete.where(F.col("through") < before)
+    through = None if complete is None else complete.agg(F.max("through")).first()[0]
+    if through is None:
+        return log
+    merged = spark.read.parquet(f"{path}/merged/through={through}").withColumn("batch_id", F.lit(through).cast("bigint"))
+    return log.where(F.col("batch_id") > through).unionByName(merged)

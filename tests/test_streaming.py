@@ -6,7 +6,7 @@ from conftest import assert_same_rows
 from sparkrisk.operators import aggregates, rfm
 from sparkrisk.plans.features import ingest
 from sparkrisk.sources.tables import read_transactions
-from sparkrisk.streaming import customers, ingest as ingest_stream
+from sparkrisk.streaming import changes, customers, ingest as ingest_stream
 
 
 def _deliver(spark, tables_dir, landing, parts):
@@ -33,8 +33,8 @@ def test_customer_aggregates_stream_equals_batch(spark, small_tables_dir, scratc
     landing = f"{scratch}/landing"
     tx = _deliver(spark, small_tables_dir, landing, 4)
     out = f"{scratch}/out"
-    customers.customer_aggregates_stream(spark, f"{landing}/part[01]", out, buckets=8)
-    got = customers.customer_aggregates_stream(spark, f"{landing}/*", out, buckets=8)
+    customers.customer_aggregates_stream(spark, f"{landing}/part[01]", out)
+    got = customers.customer_aggregates_stream(spark, f"{landing}/*", out)
     want = aggregates.customer_aggregates(tx)
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
 
@@ -45,9 +45,24 @@ def test_rfm_merge_is_batch_independent_and_idempotent(spark, small_tables_dir,
     parts = tx.withColumn("__p", F.pmod(F.xxhash64("TransactionId"), F.lit(3)))
     for b in range(3):
         batch = parts.filter(F.col("__p") == b).drop("__p")
-        customers.merge_rfm_batch(batch, state, b, buckets=8)
+        customers.merge_rfm_batch(batch, state, b)
         if b == 1:
-            customers.merge_rfm_batch(batch, state, b, buckets=8)
+            customers.merge_rfm_batch(batch, state, b)
     got = customers.rfm_from_state(spark, state)
     want = rfm.rfm(tx)
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+
+
+def test_interrupted_and_compacted_state_equals_batch(spark, small_tables_dir, scratch, monkeypatch):
+    monkeypatch.setattr(changes, "COMPACT_EVERY", 2)
+    tx = read_transactions(spark, small_tables_dir)
+    parts = tx.withColumn("__p", F.pmod(F.xxhash64("TransactionId"), F.lit(5)))
+    state = f"{scratch}/state"
+    for b in range(5):
+        batch = parts.filter(F.col("__p") == b).drop("__p")
+        if b in (2, 3):  # stopped after writing a part of the batch, then replayed
+            customers.merge_rfm_batch(batch.limit(3), state, b)
+        customers.merge_rfm_batch(batch, state, b)
+    want = rfm.rfm(tx)
+    got = customers.rfm_from_state(spark, state)
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
