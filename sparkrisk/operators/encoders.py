@@ -49,6 +49,15 @@ class _Stage(Params):
 
 
 class _ScalerParams(HasInputCols, HasOutputCols):
+    """Columns to scale; an estimator without any scales every numeric column in place."""
+
+    def _chosen(self, df: DataFrame) -> tuple[list[str], list[str]]:
+        """The input and output columns for fitting on ``df``."""
+        if self.isDefined(self.inputCols):
+            return self.getInputCols(), self._outputs()
+        numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
+        return numeric, numeric
+
     def _outputs(self) -> list[str]:
         if self.isDefined(self.outputCols) and self.getOutputCols():
             return self.getOutputCols()
@@ -68,14 +77,14 @@ class MeanStdScaler(Estimator, _ScalerParams, DefaultParamsReadable, DefaultPara
         self._set(**self._input_kwargs)
 
     def _fit(self, df: DataFrame) -> "MeanStdScalerModel":
-        cols = self.getInputCols()
+        cols, outputs = self._chosen(df)
         row = df.agg(
             *[F.avg(_numeric(df, c)).alias(f"m{i}") for i, c in enumerate(cols)],
             *[F.stddev_pop(_numeric(df, c)).alias(f"s{i}") for i, c in enumerate(cols)],
         ).first()
         stats = {c: [row[f"m{i}"], row[f"s{i}"]] for i, c in enumerate(cols)}
         return MeanStdScalerModel(
-            inputCols=cols, outputCols=self._outputs(), statsJson=json.dumps(stats)
+            inputCols=cols, outputCols=outputs, statsJson=json.dumps(stats)
         )
 
 
@@ -112,14 +121,14 @@ class MinMaxScaler(Estimator, _ScalerParams, DefaultParamsReadable, DefaultParam
         self._set(**self._input_kwargs)
 
     def _fit(self, df: DataFrame) -> "MinMaxScalerModel":
-        cols = self.getInputCols()
+        cols, outputs = self._chosen(df)
         row = df.agg(
             *[F.min(_numeric(df, c)).alias(f"lo{i}") for i, c in enumerate(cols)],
             *[F.max(_numeric(df, c)).alias(f"hi{i}") for i, c in enumerate(cols)],
         ).first()
         stats = {c: [row[f"lo{i}"], row[f"hi{i}"]] for i, c in enumerate(cols)}
         return MinMaxScalerModel(
-            inputCols=cols, outputCols=self._outputs(), statsJson=json.dumps(stats)
+            inputCols=cols, outputCols=outputs, statsJson=json.dumps(stats)
         )
 
 

@@ -605,6 +605,7 @@ def box_statistics(df: DataFrame, cols: list[str], extra: list[str] = ()) -> tup
     rows = []
     for c in cols:
         if c not in summary:
+            rows.append((c, *[None] * 6))
             continue
         q1, med, q3 = q[(c, 0.25)], q[(c, 0.5)], q[(c, 0.75)]
         iqr = q3 - q1
@@ -629,7 +630,7 @@ def box_summary(df: DataFrame, cols: list[str]) -> DataFrame:
         F.max(F.when(inside_hi, F.col("value"))).alias("upper_whisker"),
         F.count_if(~(inside_lo & inside_hi)).alias("outliers"),
     )
-    return fences.join(whiskers, "column_name").select(
+    return fences.join(whiskers, "column_name", "left").select(
         "column_name",
         "q1",
         "median",
@@ -639,7 +640,7 @@ def box_summary(df: DataFrame, cols: list[str]) -> DataFrame:
         "upper_fence",
         "lower_whisker",
         "upper_whisker",
-        F.col("outliers").cast("long"),
+        F.coalesce("outliers", F.lit(0)).cast("long").alias("outliers"),
     )
 
 

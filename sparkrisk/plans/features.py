@@ -135,6 +135,13 @@ def minmax_scale(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     )
 
 
+def scale_all_numeric(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All numeric transaction columns standardised, text columns as they are."""
+    tx = read_transactions(spark, tables_dir)
+    out = _out(spark, "scale_all_numeric", out_dir)
+    return _saved_and_reloaded(encoders.MeanStdScaler().fit(tx), f"{out}/scaler").transform(tx)
+
+
 def feature_table(cleaned: DataFrame, out_dir: str) -> DataFrame:
     """Fit the feature pipeline on ``cleaned``, save it and write the feature table."""
     spark = cleaned.sparkSession
@@ -166,7 +173,9 @@ def transform_with_saved_features(
 def risk_labels(cleaned: DataFrame, out_dir: str, layout_partitions: int | None = None) -> DataFrame:
     """Customer RFM, clusters and high-risk flags from cleaned rows, written once."""
     spark = cleaned.sparkSession
-    labels = rfm_ops.high_risk_label(rfm_ops.rfm(cleaned), layout_partitions=layout_partitions)
+    labels = rfm_ops.high_risk_label(
+        rfm_ops.rfm(cleaned), layout_partitions=layout_partitions, dated_only=True
+    )
     labels.write.mode("overwrite").parquet(f"{out_dir}/customer_labels")
     return spark.read.parquet(f"{out_dir}/customer_labels")
 
@@ -274,6 +283,13 @@ SELECT TransactionId,
        ELSE (v - avg(v) OVER ()) / stddev_pop(v) OVER () END AS Value
 FROM t"""
 
+_STANDARDISED = """CASE WHEN {0} IS NULL OR isnan({0}::DOUBLE) THEN NULL WHEN stddev_pop({0}) FILTER (NOT isnan({0}::DOUBLE)) OVER () = 0 THEN 0.0
+       ELSE ({0} - avg({0}) FILTER (NOT isnan({0}::DOUBLE)) OVER ())
+         / stddev_pop({0}) FILTER (NOT isnan({0}::DOUBLE)) OVER () END AS {0}"""
+STANDARDISED_NUMERIC_COLUMNS_SQL = f"""SELECT * REPLACE (
+  {", ".join(_STANDARDISED.format(c) for c in ["CountryCode", "Amount", "Value", "PricingStrategy", "FraudResult"])}
+) FROM transactions"""
+
 RANGE_SCALED_AMOUNTS_SQL = f"""WITH t AS ({_AMOUNTS})
 SELECT TransactionId,
   CASE WHEN a IS NULL THEN NULL WHEN max(a) OVER () = min(a) OVER () THEN 0.0

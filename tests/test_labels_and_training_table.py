@@ -1,9 +1,13 @@
 """Invariants of the customer risk labels and the labelled training table on real tables."""
 
+import random
+
 from pyspark.sql import functions as F
 
+from sparkrisk.operators import classifiers as clf, rfm
 from sparkrisk.plans.features import build_training_table, rfm_risk_labels
 from sparkrisk.schema import TRAINING_TABLE_COLUMNS
+from sparkrisk.sources.tables import read_table
 
 
 def test_risk_labels_flag_exactly_the_least_engaged_cluster(spark, small_tables_dir, scratch):
@@ -36,3 +40,24 @@ def test_training_table_rows_share_their_customer_label(spark, small_tables_dir,
     )
     assert mismatched.count() == 0
     assert table.filter(F.col("CustomerId").isNull() & F.col("is_high_risk").isNotNull()).count() == 0
+
+
+def test_same_forest_however_the_rows_are_partitioned(spark, small_tables_dir):
+    table = read_table(spark, small_tables_dir, "training_rows")
+    forests = []
+    for n in (1, 3, 7):
+        rows = clf.assembler().transform(clf.training_layout(table.repartition(n)))
+        forests.append(clf.random_forest(trees=5, max_depth=6).fit(rows).toDebugString.split("\n", 1)[1])
+    assert forests[0] == forests[1] == forests[2]
+
+
+def test_undated_customers_do_not_shift_the_labels(spark):
+    rng = random.Random(4)
+    dated = [(f"c{i}", rng.randint(1, 90), rng.randint(1, 60), rng.uniform(-9e3, 9e4)) for i in range(120)]
+    undated = [(f"u{i}", None, 5000, 1e7) for i in range(60)]
+    schema = "CustomerId string, Recency bigint, Frequency bigint, Monetary double"
+    alone = rfm.high_risk_label(spark.createDataFrame(dated, schema), dated_only=True)
+    mixed = rfm.high_risk_label(spark.createDataFrame(dated + undated, schema), dated_only=True)
+    flags = lambda df: {r.CustomerId: r.is_high_risk for r in df.where("Recency is not null").collect()}
+    assert flags(alone) == flags(mixed)
+    assert mixed.where("Recency is null and is_high_risk = 0 and Cluster is null").count() == 60
