@@ -18,6 +18,7 @@ from sparkrisk.sources.tables import read_table
 #: Date of records whose capture time isn't known.
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
+_LAST = (1 << 63) - 1
 _BASE32_OF_SPARK = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
@@ -40,21 +41,26 @@ def write_archive(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
     spark = pages.sparkSession
     payload = F.coalesce(F.col("html").cast("string"), F.lit(""))
     pages = pages.select(
-        F.col("page_id").cast("long"), F.col("url").cast("string"), F.sha2(payload, 256).alias("digest"), payload.alias("payload")
+        F.col("page_id").cast("long"),
+        F.coalesce(F.col("page_id").cast("long"), F.lit(_LAST)).alias("key"),
+        F.col("url").cast("string"),
+        F.sha2(payload, 256).alias("digest"),
+        payload.alias("payload"),
     )
     pages.select(
-        "page_id", "url", "digest", F.octet_length("payload").cast("long").alias("length"), _base32_sha1("payload").alias("sha1")
+        "page_id", "key", "url", "digest", F.octet_length("payload").cast("long").alias("length"), _base32_sha1("payload").alias("sha1")
     ).write.parquet(f"{folder}/measured")
     measured = spark.read.parquet(f"{folder}/measured")
 
-    firsts = measured.groupBy("digest").agg(F.min("page_id").alias("first_id"))
-    revisit = (F.col("length") >= least_bytes) & ~F.col("page_id").eqNullSafe(F.col("first_id"))
+    firsts = measured.groupBy("digest").agg(F.min("key").alias("first_id"))
+    revisit = (F.col("length") >= least_bytes) & (F.col("key") != F.col("first_id"))
     records = measured.join(firsts, "digest").withColumn("revisit", revisit)
     records.select("digest", _header().alias("header")).write.parquet(f"{folder}/headers")
 
-    stored = firsts.withColumnRenamed("first_id", "page_id")
-    same = pages["digest"].eqNullSafe(stored["digest"]) & pages["page_id"].eqNullSafe(stored["page_id"])
-    first = pages.join(stored, same, "left_semi").dropDuplicates(["digest", "page_id"])
+    # Joined and freed of repeats by the same two keys, payloads are exchanged once; and copies
+    # of a common payload have different keys, so they don't meet in one task.
+    keys = ["digest", "key"]
+    first = pages.join(firsts.withColumnRenamed("first_id", "key"), keys, "left_semi").dropDuplicates(keys)
     first.select("digest", F.encode("payload", "UTF-8").alias("payload")).write.parquet(f"{folder}/payloads")
 
 
