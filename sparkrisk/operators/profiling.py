@@ -551,7 +551,8 @@ def density_estimate(df: DataFrame, cols: list[str], points: int = 200, hist_bin
     fewer than two values or no spread give no rows.
     """
     stats = _range_stats(df, cols)
-    values = long_values(df, cols).withColumn("weight", F.lit(1.0))
+    # Equal values have equal kernels: only distinct ones are expanded to the grid.
+    values = long_values(df, cols).groupBy("column_name", "value").agg(F.count("*").cast("double").alias("weight"))
     return _density_frame(df.sparkSession, stats, cols, points, values, hist_bins, True)
 
 
