@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkrisk.operators import metrics
+from sparkrisk.operators import metrics, scorecards
 from sparkrisk.sources.tables import read_table
 
 
@@ -36,6 +36,11 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.compare_models(_outputs(spark, tables_dir))
 
 
+def approval_cutoffs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approved applicants, and how many of them are high risk, at every score cutoff of each model."""
+    return scorecards.approval_cutoffs(_outputs(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 SHARE_CORRECT_SQL = """SELECT model, count(*) AS rows,
@@ -113,3 +118,14 @@ SHARED_ROWS_RANKING_SQL = f"""WITH shared AS (
     HAVING count(DISTINCT model) = (SELECT count(DISTINCT model) FROM model_outputs)))
 SELECT *, CAST(row_number() OVER (ORDER BY f1 DESC, model) AS INT) AS rank
 FROM ({_summary_sql("shared")})"""
+
+
+APPROVALS_PER_CUTOFF_SQL = """WITH s AS (
+  SELECT model, probability AS cutoff, count(*) AS n, count(*) FILTER (WHERE label = 1) AS bad,
+    count(*) FILTER (WHERE label = 0) AS good
+  FROM model_outputs WHERE probability IS NOT NULL AND NOT isnan(probability) GROUP BY 1, 2),
+r AS (SELECT model, cutoff, sum(n) OVER w AS approved, sum(bad) OVER w AS bad, sum(good) OVER w AS good,
+    sum(n) OVER m AS all_rows, sum(bad) OVER m AS all_bad, sum(good) OVER m AS all_good
+  FROM s WINDOW w AS (PARTITION BY model ORDER BY cutoff), m AS (PARTITION BY model))
+SELECT model, cutoff, CAST(approved AS BIGINT), CAST(bad AS BIGINT), approved / all_rows, bad / approved,
+  good / nullif(all_good, 0) - bad / nullif(all_bad, 0) FROM r"""

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkrisk.config import run_dir
-from sparkrisk.operators import cleaning, encoders, features, rfm as rfm_ops
+from sparkrisk.operators import aggregates, cleaning, encoders, features, rfm as rfm_ops
 from sparkrisk.schema import TRAINING_TABLE_COLUMNS, TRANSACTION_SCHEMA
-from sparkrisk.sources.csv_exports import parse_csv_exports
+from sparkrisk.sources.csv_exports import infer_column_types, parse_csv_exports, typed_lines
 from sparkrisk.sources.csv_files import read_csv, write_csv, write_lines_as_files
 from sparkrisk.sources.tables import read_table, read_transactions
 
@@ -30,19 +30,20 @@ def _out(spark: SparkSession, job: str, out_dir: str | None) -> str:
 
 
 def ingest(raw: DataFrame, out_dir: str) -> DataFrame:
-    """Clean ``raw`` transactions into ``out_dir``/cleaned and ``out_dir``/quarantine.
+    """Clean ``raw`` transactions, and write rejected ones to ``out_dir``/quarantine.
 
-    Both outputs come from one pass: the checked rows are persisted while the
-    two tables are written. Returns the cleaned table as read back.
+    All checked rows are written once, to ``out_dir``/checked, divided by validity. Returns the
+    cleaned table, which reads the valid part.
     """
-    spark = raw.sparkSession
-    checked = cleaning.clean_transactions(raw).persist()
-    try:
-        cleaning.valid_rows(checked).write.mode("overwrite").parquet(f"{out_dir}/cleaned")
-        cleaning.quarantined_rows(checked).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    finally:
-        checked.unpersist()
-    return spark.read.parquet(f"{out_dir}/cleaned")
+    checked = _divided(cleaning.clean_transactions(raw), "valid", f"{out_dir}/checked")
+    cleaning.quarantined_rows(checked).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return cleaning.valid_rows(checked)
+
+
+def _divided(rows: DataFrame, column: str, path: str) -> DataFrame:
+    """Write ``rows`` in one folder per value of ``column`` and read them back."""
+    rows.write.mode("overwrite").partitionBy(column).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def ingest_transactions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -53,17 +54,12 @@ def ingest_transactions(spark: SparkSession, tables_dir: str, out_dir: str | Non
 def load_csv_exports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse CSV export lines into typed rows; unparseable lines go to a quarantine."""
     out = _out(spark, "load_csv_exports", out_dir)
-    parsed = parse_csv_exports(read_table(spark, tables_dir, "csv_exports")).persist()
-    try:
-        parsed.filter(F.col("reason").isNull()).drop("line", "reason").write.mode("overwrite").parquet(
-            f"{out}/rows"
-        )
-        parsed.filter(F.col("reason").isNotNull()).select(
-            "file_name", "line_number", "line", "reason"
-        ).write.mode("overwrite").parquet(f"{out}/quarantine")
-    finally:
-        parsed.unpersist()
-    return spark.read.parquet(f"{out}/rows")
+    parsed = parse_csv_exports(read_table(spark, tables_dir, "csv_exports"))
+    parsed = _divided(parsed.withColumn("valid", F.col("reason").isNull()), "valid", f"{out}/checked")
+    parsed.where(~F.col("valid")).select("file_name", "line_number", "line", "reason").write.mode("overwrite").parquet(
+        f"{out}/quarantine"
+    )
+    return parsed.where("valid").drop("line", "reason", "valid")
 
 
 def _saved_and_reloaded(model, path: str):
@@ -94,6 +90,17 @@ def read_csv_exports(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return parsed.filter(F.col("_corrupt_record").isNull()).drop("_corrupt_record")
 
 
+def infer_csv_schema(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Infer each column's type from all cells of the export files, and write the typed rows."""
+    out = _out(spark, "infer_csv_schema", out_dir)
+    lines = read_table(spark, tables_dir, "csv_exports")
+    infer_column_types(lines).write.mode("overwrite").parquet(f"{out}/columns")
+    columns = spark.read.parquet(f"{out}/columns")
+    types = [(r.column_name, r.data_type) for r in columns.orderBy("position").collect()]  # one per column
+    typed_lines(lines, types).write.mode("overwrite").parquet(f"{out}/rows")
+    return columns
+
+
 def one_hot_encode(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Indicator columns for provider and channel numbers, vocabulary fitted, saved and reloaded."""
     out = _out(spark, "one_hot_encode", out_dir)
@@ -207,6 +214,14 @@ def build_training_table(spark: SparkSession, tables_dir: str, out_dir: str | No
     return training_table(cleaned, out)
 
 
+def point_in_time_aggregates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each cleaned transaction with its customer's amount aggregates as known just before it."""
+    cleaned = ingest(read_transactions(spark, tables_dir), _out(spark, "point_in_time_aggregates", out_dir))
+    return aggregates.point_in_time_aggregates(
+        cleaned.select("TransactionId", "CustomerId", "TransactionStartTime", "Amount")
+    )
+
+
 def write_training_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the labelled training table as CSV with a header and read it back."""
     out = _out(spark, "write_csv", out_dir)
@@ -349,3 +364,14 @@ FROM x, st LEFT JOIN vocab ON CAST(x.ProductId AS VARCHAR) = vocab.p"""
 SCALED_FEATURE_TABLE_SQL = _feature_table_sql("true")
 
 FROZEN_STATE_FEATURE_TABLE_SQL = _feature_table_sql(f"TransactionStartTime < TIMESTAMP '{FIT_CUTOFF}'")
+
+
+POINT_IN_TIME_AGGREGATES_SQL = f"""WITH c AS ({CLEANED_TRANSACTIONS_SQL})
+SELECT TransactionId, CustomerId, TransactionStartTime, Amount,
+  CASE WHEN known THEN coalesce(sum(Amount) OVER past, 0) END AS total_transaction_amount,
+  CASE WHEN known THEN avg(Amount) OVER past END AS average_transaction_amount,
+  CASE WHEN known THEN count(Amount) OVER past END AS transaction_count,
+  CASE WHEN known THEN coalesce(stddev_samp(Amount) OVER past, 0) END AS std_transaction_amount
+FROM (SELECT *, CustomerId IS NOT NULL AND TransactionStartTime IS NOT NULL AS known FROM c)
+WINDOW past AS (PARTITION BY CustomerId, known ORDER BY TransactionStartTime
+  RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)"""

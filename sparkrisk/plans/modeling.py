@@ -39,12 +39,12 @@ def _assembled(df: DataFrame) -> DataFrame:
 
     Each optimiser iteration is one pass with a tree aggregation, so the scan's
     own partitioning serves; the forest's level-by-level growth gains from
-    spreading rows over every task slot instead (``_forest_rows``).
+    spreading rows over every task slot instead (``forest_rows``).
     """
     return clf.assembler().transform(df)
 
 
-def _forest_rows(df: DataFrame) -> DataFrame:
+def forest_rows(df: DataFrame) -> DataFrame:
     """Training rows with their feature vector, spread over the task slots for tree growth."""
     return clf.assembler().transform(clf.training_layout(df))
 
@@ -99,7 +99,7 @@ def predict_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
 def random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """100-tree forest fitted on the train rows, scoring the held-out rows."""
     train, test = split_rows(_training(spark, tables_dir))
-    model = clf.random_forest(trees=100, seed=SEED).fit(_forest_rows(train).persist())
+    model = clf.random_forest(trees=100, seed=SEED).fit(forest_rows(train).persist())
     scored = clf.with_predictions(model, _features(test))
     return scored.select("TransactionId", LABEL_COLUMN, "prediction", "probability")
 
@@ -120,7 +120,7 @@ def tune_logistic(train: DataFrame, cs=LOGISTIC_C, iters=LOGISTIC_MAX_ITER, fold
 def tune_forest(train: DataFrame, trees=FOREST_TREES, depths=FOREST_DEPTHS, folds: int = 3):
     """Mean class-1 F1 per (trees, depth) over stratified folds, and the refitted best model."""
     spark = train.sparkSession
-    data = _forest_rows(sampling.stratified_folds(train, k=folds, seed=SEED)).persist()
+    data = forest_rows(sampling.stratified_folds(train, k=folds, seed=SEED)).persist()
     est = clf.random_forest(seed=SEED)
     grid = clf.forest_grid(est, trees, depths)
     means, best, model = clf.tune(est, grid, data, "fold", folds)
@@ -164,7 +164,7 @@ def evaluate(model: PipelineModel, test: DataFrame, name: str) -> DataFrame:
 def model_roundtrip(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Store a fitted forest under a new version, reload it, and score the test rows with both."""
     train, test = split_rows(_training(spark, tables_dir))
-    forest = clf.random_forest(trees=100, seed=SEED).fit(_forest_rows(train))
+    forest = clf.random_forest(trees=100, seed=SEED).fit(forest_rows(train))
     model = clf.scoring_model(forest)
     summary = evaluate(model, test, "random_forest").first().asDict()
     store = ModelStore(spark, store_root or f"{run_dir(spark, 'model_roundtrip')}/models")

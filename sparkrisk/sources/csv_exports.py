@@ -39,14 +39,8 @@ def split_fields(line: Column) -> Column:
     return F.transform(raw_fields(line), _unquote)
 
 
-def parse_csv_exports(lines: DataFrame) -> DataFrame:
-    """Typed transaction rows per data line, plus ``reason`` (null when the line parsed).
-
-    Trailing carriage returns are dropped and blank lines skipped. A later line
-    equal to the header, a line with a field count other than the header's, or
-    a non-empty, non-NA numeric cell that does not parse gets a reason instead.
-    Empty and NA cells are null in every column; text stays as in the cell.
-    """
+def _with_headers(lines: DataFrame) -> DataFrame:
+    """Data lines with their fields and their file's header."""
     cleaned = lines.withColumn("__text", F.regexp_replace("line", "\r$", "")).filter(
         F.trim(F.col("__text")) != ""
     )
@@ -60,12 +54,28 @@ def parse_csv_exports(lines: DataFrame) -> DataFrame:
     )
     # Fields stay quoted in the array and are unquoted one cell at a time, which
     # keeps the projection free of lambda functions and inside generated code.
-    data = data.withColumn("__fields", raw_fields(F.col("__text")))
+    return data.withColumn("__fields", raw_fields(F.col("__text")))
+
+
+def _cell(name: str) -> Column:
+    """The cell of a named column, null when missing."""
+    pos = F.array_position(F.col("__header"), name)
+    cell = _unquote(F.try_element_at(F.col("__fields"), F.when(pos > 0, pos.cast("int"))))
+    return F.when(~cell.isin(*MISSING_CELLS), cell)
+
+
+def parse_csv_exports(lines: DataFrame) -> DataFrame:
+    """Typed transaction rows per data line, plus ``reason`` (null when the line parsed).
+
+    Trailing carriage returns are dropped and blank lines skipped. A later line
+    equal to the header, a line with a field count other than the header's, or
+    a non-empty, non-NA numeric cell that does not parse gets a reason instead.
+    Empty and NA cells are null in every column; text stays as in the cell.
+    """
+    data = _with_headers(lines)
     cells = {}
     for f in TRANSACTION_SCHEMA.fields:
-        pos = F.array_position(F.col("__header"), f.name)
-        cell = _unquote(F.try_element_at(F.col("__fields"), F.when(pos > 0, pos.cast("int"))))
-        cells[f.name] = F.when(~cell.isin(*MISSING_CELLS), cell)
+        cells[f.name] = _cell(f.name)
     typed = {}
     bad_numbers = []
     for f in TRANSACTION_SCHEMA.fields:
@@ -93,3 +103,47 @@ def parse_csv_exports(lines: DataFrame) -> DataFrame:
         *[typed[f.name].alias(f.name) for f in TRANSACTION_SCHEMA.fields],
         reason.alias("reason"),
     )
+
+
+def _well_formed(lines: DataFrame) -> DataFrame:
+    """Data lines that have as many fields as their header and don't repeat it."""
+    return _with_headers(lines).where(
+        (F.size("__fields") == F.size("__header")) & (F.col("__text") != F.col("__header_text"))
+    )
+
+
+def infer_column_types(lines: DataFrame) -> DataFrame:
+    """The narrowest type that fits every cell of a column in all files, and its missing cells.
+
+    'bigint' for whole numbers within 64 bits, 'double' for decimal numbers, else 'string',
+    also for columns without any value. No cell is sampled or skipped.
+    """
+    headers = lines.where("line_number = 1").select(
+        F.posexplode(split_fields(F.regexp_replace("line", "\r$", ""))).alias("at", "column_name")
+    )
+    columns = headers.groupBy("column_name").agg((F.min("at") + 1).cast("int").alias("position"))
+    fields = F.arrays_zip(F.col("__header").alias("name"), F.col("__fields").alias("field"))
+    cells = _well_formed(lines).select(F.explode(fields).alias("c")).select("c.name", _unquote(F.col("c.field")).alias("cell"))
+    present = ~F.col("cell").isin(*MISSING_CELLS)
+    whole = F.col("cell").rlike(r"^[+-]?[0-9]+$") & F.col("cell").try_cast("long").isNotNull()
+    number = F.col("cell").rlike(NUMBER_PATTERN) & ~F.col("cell").rlike(r"\s")
+    counts = cells.groupBy("name").agg(
+        F.count_if(present).alias("present"),
+        F.count_if(~present).alias("missing"),
+        F.count_if(present & whole).alias("whole"),
+        F.count_if(present & number).alias("number"),
+    )
+    data_type = (
+        F.when(F.coalesce("present", F.lit(0)) == 0, "string")
+        .when(F.col("whole") == F.col("present"), "bigint")
+        .when(F.col("number") == F.col("present"), "double")
+        .otherwise("string")
+    )
+    return columns.join(counts, columns["column_name"] == counts["name"], "left").select(
+        "column_name", "position", data_type.alias("data_type"), F.coalesce("missing", F.lit(0)).cast("long").alias("missing")
+    )
+
+
+def typed_lines(lines: DataFrame, types: list[tuple[str, str]]) -> DataFrame:
+    """The well-formed data lines as a table of the given (column, type) pairs."""
+    return _well_formed(lines).select("file_name", "line_number", *[_cell(c).try_cast(t).alias(c) for c, t in types])
