@@ -3,9 +3,8 @@
 Each stage keeps its fitted state (vocabularies, statistics) in JSON-valued
 Params, so a ``PipelineModel`` made of them saves and loads with MLlib's own
 persistence and applies the frozen state to later data without refitting.
-Fitting collects only bounded state: one row of statistics, or a vocabulary
-whose size is checked against ``maxCategories``. Transforming is a projection
-of built-in expressions, so it stays inside whole-stage code generation.
+Fitting collects one row of statistics, or the categories that become columns; text ranks
+are kept as a table and joined. Everything else is a projection of built-in expressions.
 
 MLlib's own ``StandardScaler`` (sample std, no centring by default),
 ``MinMaxScaler`` (constant maps to 0.5) and ``OneHotEncoder`` (a vector, drops
@@ -20,12 +19,20 @@ from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasInputCols, HasOutputCol, HasOutputCols
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable, DefaultParamsWriter
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkrisk.config import materialize, run_dir
 from sparkrisk.functions import nan_to_null
+from sparkrisk.operators.aggregates import customer_aggregates
+from sparkrisk.operators.running import totals_before
+from sparkrisk.operators.skew import join_per_key
+from sparkrisk.schema import AGGREGATE_COLUMNS
+
+#: Column that counts the rows of a customer.
+ROW_COUNT = "__rows"
 
 
 def _numeric(df: DataFrame, c: str) -> Column:
@@ -169,31 +176,16 @@ class _IndicatorParams(HasInputCols):
         "how values are compared: 'none' or 'trim_lower' (text trimmed and lower-cased)",
         typeConverter=TypeConverters.toString,
     )
-    maxCategories = Param(
-        Params._dummy(),
-        "maxCategories",
-        "largest vocabulary a column may have when fitted",
-        typeConverter=TypeConverters.toInt,
-    )
 
     def __init__(self):
         super().__init__()
-        self._setDefault(normalize="none", maxCategories=1000)
+        self._setDefault(normalize="none")
 
 
-def _distinct_sorted(df: DataFrame, expr: Column, limit: int, what: str) -> list:
-    values = [
-        r[0]
-        for r in df.select(expr.alias("v"))
-        .where(F.col("v").isNotNull())
-        .distinct()
-        .orderBy("v")
-        .limit(limit + 1)
-        .collect()
-    ]
-    if len(values) > limit:
-        raise ValueError(f"{what} has more than {limit} distinct values")
-    return values
+def _distinct_sorted(df: DataFrame, expr: Column) -> list:
+    """Distinct values in order; each becomes a column, so they fit the driver if the result can exist."""
+    values = df.select(expr.alias("v")).where(F.col("v").isNotNull()).distinct()
+    return sorted(r[0] for r in values.collect())
 
 
 class IndicatorEncoder(Estimator, _IndicatorParams, DefaultParamsReadable, DefaultParamsWritable):
@@ -212,7 +204,7 @@ class IndicatorEncoder(Estimator, _IndicatorParams, DefaultParamsReadable, Defau
     )
 
     @keyword_only
-    def __init__(self, *, inputCols=None, normalize="none", maxCategories=1000, categoriesJson=None):
+    def __init__(self, *, inputCols=None, normalize="none", categoriesJson=None):
         super().__init__()
         self._set(**self._input_kwargs)
 
@@ -221,10 +213,7 @@ class IndicatorEncoder(Estimator, _IndicatorParams, DefaultParamsReadable, Defau
         if self.isDefined(self.categoriesJson) and self.getOrDefault(self.categoriesJson):
             cats = json.loads(self.getOrDefault(self.categoriesJson))
         else:
-            limit = self.getOrDefault(self.maxCategories)
-            cats = {
-                c: _distinct_sorted(df, norm(F.col(f"`{c}`")), limit, c) for c in self.getInputCols()
-            }
+            cats = {c: _distinct_sorted(df, norm(F.col(f"`{c}`"))) for c in self.getInputCols()}
         for c, values in cats.items():
             names = [f"{c}_{v}".lower() for v in values]
             if len(set(names)) != len(names):
@@ -264,67 +253,78 @@ class TextRankEncoder(Estimator, HasInputCol, HasOutputCol, DefaultParamsReadabl
 
     Values are compared as text, so numbers order as 1 < 10 < 2. Null stays
     null. ``handleInvalid`` decides what an unseen value does: 'error' fails the
-    job, 'keep' gives null. The input column is dropped.
+    job, 'keep' gives null. The input column is dropped. The vocabulary is a table, so it may
+    have any size.
     """
 
     handleInvalid = Param(
         Params._dummy(), "handleInvalid", "'error' or 'keep'", typeConverter=TypeConverters.toString
     )
-    maxCategories = Param(
-        Params._dummy(), "maxCategories", "largest vocabulary", typeConverter=TypeConverters.toInt
-    )
 
     @keyword_only
-    def __init__(self, *, inputCol=None, outputCol=None, handleInvalid="error", maxCategories=10000):
+    def __init__(self, *, inputCol=None, outputCol=None, handleInvalid="error"):
         super().__init__()
-        self._setDefault(handleInvalid="error", maxCategories=10000)
+        self._setDefault(handleInvalid="error")
         self._set(**self._input_kwargs)
 
     def _fit(self, df: DataFrame) -> "TextRankEncoderModel":
-        c = self.getInputCol()
-        vocab = _distinct_sorted(
-            df, F.col(f"`{c}`").cast("string"), self.getOrDefault(self.maxCategories), c
-        )
+        text = F.col(f"`{self.getInputCol()}`").cast("string").alias("text")
+        values = df.select(text).where(F.col("text").isNotNull()).distinct()
+        ranked = totals_before(values.select(F.lit(0).alias("all"), "text", F.lit(1).alias("one")), "all", [F.asc("text")], ["one"])
+        folder = run_dir(df.sparkSession, "text_ranks")
+        ranked.select("text", F.col("one_before").cast("long").alias("code")).write.parquet(folder)
         return TextRankEncoderModel(
-            inputCol=c,
+            inputCol=self.getInputCol(),
             outputCol=self.getOutputCol(),
             handleInvalid=self.getOrDefault(self.handleInvalid),
-            statsJson=json.dumps(vocab),
-        )
+        ).with_vocabulary(folder)
+
+
+class _WithVocabulary(DefaultParamsWriter):
+    """Saves a stage's vocabulary table beside its parameters."""
+
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.vocabulary().write.parquet(f"{path}/vocabulary")
 
 
-class TextRankEncoderModel(
-    Model, HasInputCol, HasOutputCol, _Stage, DefaultParamsReadable, DefaultParamsWritable
-):
+class TextRankEncoderModel(Model, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
     handleInvalid = Param(
         Params._dummy(), "handleInvalid", "'error' or 'keep'", typeConverter=TypeConverters.toString
     )
 
     @keyword_only
-    def __init__(self, *, inputCol=None, outputCol=None, handleInvalid="error", statsJson=None):
+    def __init__(self, *, inputCol=None, outputCol=None, handleInvalid="error"):
         super().__init__()
         self._setDefault(handleInvalid="error")
         self._set(**self._input_kwargs)
 
-    def vocabulary(self) -> list[str]:
-        return self._stats()
+    def with_vocabulary(self, path: str) -> "TextRankEncoderModel":
+        self._path = path
+        return self
+
+    def vocabulary(self) -> DataFrame:
+        """The fitted values (``text``) and their codes."""
+        return SparkSession.active().read.schema("text string, code long").parquet(self._path)
+
+    def write(self) -> DefaultParamsWriter:
+        return _WithVocabulary(self)
+
+    @classmethod
+    def load(cls, path: str) -> "TextRankEncoderModel":
+        return super().load(path).with_vocabulary(f"{path}/vocabulary")
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        c = self.getInputCol()
-        vocab = self._stats()
+        c, out = self.getInputCol(), self.getOutputCol()
         text = F.col(f"`{c}`").cast("string")
-        if vocab:
-            pairs = []
-            for i, v in enumerate(vocab):
-                pairs += [F.lit(v), F.lit(i).cast("long")]
-            code = F.try_element_at(F.create_map(*pairs), text)
-        else:
-            code = F.lit(None).cast("long")
+        known = self.vocabulary().select(F.col("text").alias("__text"), F.col("code").alias("__code"))
+        # Spark sends the table to all tasks while it is small, and exchanges both sides beyond.
+        joined = df.join(known, text == F.col("__text"), "left")
+        code = F.col("__code")
         if self.getOrDefault(self.handleInvalid) == "error":
-            code = F.when(text.isNotNull() & code.isNull(), F.raise_error(
-                F.concat(F.lit(f"unseen value in {c}: "), text)
-            ).cast("long")).otherwise(code)
-        return df.withColumn(self.getOutputCol(), code).drop(c)
+            unseen = F.raise_error(F.concat(F.lit(f"unseen value in {c}: "), text)).cast("long")
+            code = F.when(text.isNotNull() & code.isNull(), unseen).otherwise(code)
+        return joined.withColumn(out, code).drop("__text", "__code", *([c] if c != out else []))
 
 
 # ---------------------------------------------------------------- transformers
@@ -345,41 +345,106 @@ class DateParts(Transformer, HasInputCol, DefaultParamsReadable, DefaultParamsWr
         return date_features(df, self.getInputCol())
 
 
-class CustomerAggregates(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Append per-customer amount aggregates computed over the data being transformed.
+class _AggregateParams(HasInputCols):
+    keyCol = Param(Params._dummy(), "keyCol", "customer key", typeConverter=TypeConverters.toString)
+    amountCol = Param(Params._dummy(), "amountCol", "amount", typeConverter=TypeConverters.toString)
+
+    def _customers(self, df: DataFrame) -> DataFrame:
+        """One row per customer: the four aggregates and the number of rows."""
+        return customer_aggregates(df, self.getOrDefault(self.keyCol), self.getOrDefault(self.amountCol), rows=ROW_COUNT)
+
 
-    Nothing is learnt in fitting: each table gets the aggregates of its own rows.
+class ScaledCustomerAggregates(Estimator, _AggregateParams, DefaultParamsReadable, DefaultParamsWritable):
+    """Append per-customer amount aggregates, and standardise them and ``inputCols`` over all rows.
+
+    The aggregates are those of the table being transformed; only the scaling is learnt. Fitting
+    weighs each customer by its rows instead of joining the aggregates to them.
     """
 
-    keyCol = Param(Params._dummy(), "keyCol", "customer key", typeConverter=TypeConverters.toString)
-    amountCol = Param(Params._dummy(), "amountCol", "amount", typeConverter=TypeConverters.toString)
+    @keyword_only
+    def __init__(self, *, inputCols=None, keyCol="CustomerId", amountCol="Amount"):
+        super().__init__()
+        self._setDefault(keyCol="CustomerId", amountCol="Amount")
+        self._set(**self._input_kwargs)
 
+    def _fit(self, df: DataFrame) -> "ScaledCustomerAggregatesModel":
+        stats = MeanStdScaler(inputCols=self.getInputCols()).fit(df)._stats()
+        weight = F.col(ROW_COUNT)
+        customers = materialize(self._customers(df))
+        means = customers.agg(
+            *[F.try_divide(F.sum(F.col(c) * weight), F.sum(F.when(F.col(c).isNotNull(), weight))).alias(c) for c in AGGREGATE_COLUMNS]
+        ).first()
+        # Squares of deviations from the known mean: no cancellation, and exactly 0 without spread.
+        spreads = customers.agg(
+            *[
+                F.sqrt(
+                    F.try_divide(
+                        F.sum(F.pow(F.col(c) - F.lit(means[c]).cast("double"), 2) * weight),
+                        F.sum(F.when(F.col(c).isNotNull(), weight)),
+                    )
+                ).alias(c)
+                for c in AGGREGATE_COLUMNS
+            ],
+            *[(F.min(c) == F.max(c)).alias(f"one_{c}") for c in AGGREGATE_COLUMNS],
+        ).first()
+        stats |= {c: [means[c], 0.0 if spreads[f"one_{c}"] else spreads[c]] for c in AGGREGATE_COLUMNS}
+        return ScaledCustomerAggregatesModel(
+            inputCols=self.getInputCols(),
+            keyCol=self.getOrDefault(self.keyCol),
+            amountCol=self.getOrDefault(self.amountCol),
+            statsJson=json.dumps(stats),
+        )
+
+
+class ScaledCustomerAggregatesModel(Model, _AggregateParams, _Stage, DefaultParamsReadable, DefaultParamsWritable):
     @keyword_only
-    def __init__(self, *, keyCol="CustomerId", amountCol="Amount"):
+    def __init__(self, *, inputCols=None, keyCol="CustomerId", amountCol="Amount", statsJson=None):
         super().__init__()
         self._setDefault(keyCol="CustomerId", amountCol="Amount")
         self._set(**self._input_kwargs)
+        self._labels = None
+
+    def with_labels(self, labels: DataFrame) -> "ScaledCustomerAggregatesModel":
+        """The same stage, also appending the columns of a table with one row per customer."""
+        other = self.copy()
+        other._labels = labels
+        return other
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        from sparkrisk.operators.aggregates import attach_customer_aggregates
+        key, stats = self.getOrDefault(self.keyCol), self._stats()
 
-        return attach_customer_aggregates(
-            df, key=self.getOrDefault(self.keyCol), amount=self.getOrDefault(self.amountCol)
-        )
+        def scaled(columns: list[str], table: DataFrame) -> DataFrame:
+            own = json.dumps({c: stats[c] for c in columns})
+            return MeanStdScalerModel(inputCols=columns, outputCols=columns, statsJson=own).transform(table)
+
+        customers = self._customers(df)
+        if self._labels is not None:
+            customers = customers.join(self._labels, key, "left")
+        # The customers are few next to the rows, so they are scaled before the join.
+        customers = materialize(scaled(AGGREGATE_COLUMNS, customers))
+        return scaled(self.getInputCols(), join_per_key(df, customers, key, weight=ROW_COUNT))
 
 
 class SelectColumns(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Project to a fixed list of ``name:type`` columns, casting each."""
+    """Project to a fixed list of ``name:type`` columns, casting each.
+
+    Columns named in ``optional`` are kept too where the table has them.
+    """
 
     columnsJson = Param(
         Params._dummy(), "columnsJson", "[[name, type], ...] as JSON", typeConverter=TypeConverters.toString
     )
+    optional = Param(
+        Params._dummy(), "optional", "columns to keep if present", typeConverter=TypeConverters.toListString
+    )
 
     @keyword_only
-    def __init__(self, *, columnsJson=None):
+    def __init__(self, *, columnsJson=None, optional=None):
         super().__init__()
+        self._setDefault(optional=[])
         self._set(**self._input_kwargs)
 
     def _transform(self, df: DataFrame) -> DataFrame:
         cols = json.loads(self.getOrDefault(self.columnsJson))
-        return df.select(*[F.col(f"`{n}`").cast(t).alias(n) for n, t in cols])
+        more = [c for c in self.getOrDefault(self.optional) if c in df.columns]
+        return df.select(*[F.col(f"`{n}`").cast(t).alias(n) for n, t in cols], *more)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkrisk.functions import nan_to_null, not_missing
+from sparkrisk.operators.running import totals_before
 
 
 def _quoted(c: str) -> Column:
@@ -144,28 +145,14 @@ def approx_distinct_counts(
 def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
     """Frequency of each non-null value per column, ranked by count desc then value.
 
-    The rank is the number of values of the column with a higher count, plus
-    the value's position among values sharing its count. The first part comes
-    from a small table of distinct counts per column (at most about sqrt(2n)
-    of them); the second is ranked within each (column, count) group, so no
-    single task orders a column's whole vocabulary.
+    Ranks come from running totals over sorted ranges, so no single task orders a column's
+    values, however many share one count.
     """
     wide = df.select(*[_quoted(c).cast("string").alias(c) for c in cols])
     long = wide.unpivot([], cols, "column_name", "value").filter(F.col("value").isNotNull())
-    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("row_count"))
-    tiers = counts.groupBy("column_name", "row_count").agg(F.count(F.lit(1)).alias("__values"))
-    higher = Window.partitionBy("column_name").orderBy(F.desc("row_count")).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = tiers.withColumn("__offset", F.coalesce(F.sum("__values").over(higher), F.lit(0)))
-    within = Window.partitionBy("column_name", "row_count").orderBy(F.asc("value"))
-    ranked = counts.withColumn("__pos", F.row_number().over(within))
-    return ranked.join(offsets, ["column_name", "row_count"]).select(
-        "column_name",
-        "value",
-        "row_count",
-        (F.col("__offset") + F.col("__pos")).cast("int").alias("rank"),
-    )
+    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("row_count")).withColumn("__one", F.lit(1))
+    ranked = totals_before(counts, "column_name", [F.desc("row_count"), F.asc("value")], ["__one"])
+    return ranked.select("column_name", "value", "row_count", (F.col("__one_before") + 1).cast("int").alias("rank"))
 
 
 # ---------------------------------------------------------------- exact order statistics
@@ -218,17 +205,28 @@ def order_statistics(
             [(i, c, float(state[(c, k)][0]), float(state[(c, k)][1])) for i, (c, k) in enumerate(ids)],
             "__t int, column_name string, __lo double, __hi double",
         )
+        # Values below each interval are counted in place; only those inside meet their target.
+        sides = {
+            r["column_name"]: r
+            for r in long.groupBy("column_name")
+            .agg(
+                F.min("value").alias("lo"),
+                F.max("value").alias("hi"),
+                *[
+                    F.count_if((F.col("column_name") == c) & (F.col("value") < F.lit(float(state[(c, k)][0])))).alias(f"below{i}")
+                    for i, (c, k) in enumerate(ids)
+                ],
+            )
+            .collect()
+        }
         width = (F.col("__hi") - F.col("__lo")) / F.lit(buckets)
-        inside = F.least(F.floor((F.col("value") - F.col("__lo")) / width), F.lit(buckets - 1))
-        bucket = (
-            F.when(F.col("value") < F.col("__lo"), F.lit(-1))
-            .when(F.col("value") > F.col("__hi"), F.lit(buckets))
-            .when(F.col("__hi") == F.col("__lo"), F.lit(0))
-            .otherwise(inside)
+        bucket = F.when(F.col("__hi") == F.col("__lo"), F.lit(0)).otherwise(
+            F.least(F.floor((F.col("value") - F.col("__lo")) / width), F.lit(buckets - 1))
         )
         # The target list is bounded (columns x ranks), so it is broadcast.
+        inside = (long["column_name"] == targets["column_name"]) & F.col("value").between(F.col("__lo"), F.col("__hi"))
         hist = (
-            long.join(F.broadcast(targets), "column_name")
+            long.join(F.broadcast(targets), inside)
             .groupBy("__t", bucket.alias("__b"))
             .agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"))
             .collect()
@@ -239,13 +237,12 @@ def order_statistics(
         fetch = []
         for i, (c, k) in enumerate(ids):
             lo, hi = state.pop((c, k))
-            rows = sorted(per_target.get(i, []), key=lambda r: r["__b"])
-            below = sum(r["n"] for r in rows if r["__b"] == -1)
-            within = [r for r in rows if 0 <= r["__b"] < buckets]
+            within = sorted(per_target.get(i, []), key=lambda r: r["__b"])
+            side = sides.get(c)
+            below = side[f"below{i}"] if side else 0
             seen = below
             if k < below or k >= below + sum(r["n"] for r in within):
-                low = min((r["lo"] for r in rows), default=lo)
-                high = max((r["hi"] for r in rows), default=hi)
+                low, high = (side["lo"], side["hi"]) if side else (lo, hi)
                 full[c] = (low, high)
                 state[(c, k)] = (low, high)
                 continue

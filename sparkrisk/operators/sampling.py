@@ -11,10 +11,8 @@ ranking every row in one place:
 3. only the rows of those boundary buckets (about n / 65,536 per cut) are
    ranked, giving the exact (hash, key) of every cut row.
 
-Each row is finally assigned by comparing its own (hash, key) with the cut
-values of its class - a projection, with no shuffle and no join back. Only the
-cut values (classes x cuts of them) reach the driver. The class column must
-have a modest number of distinct values (checked), and the key must be unique.
+Each row is finally assigned by comparing its own (hash, key) with the cuts of its class,
+which are a small table joined to the rows. Classes may be many; the key must be unique.
 """
 
 from __future__ import annotations
@@ -24,104 +22,46 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_CLASSES = 10000
-_BUCKET_SHIFT = 48
-
-
-def order_hash(key: str, seed: int) -> Column:
-    """Seeded 64-bit ordering hash of a key column."""
-    return F.xxhash64(F.lit(seed), F.col(key))
+from sparkrisk.config import run_dir
 
+_BUCKET_SHIFT = 48
 
-def _before_or_at(h: Column, key: Column, cut) -> Column:
-    """(h, key) <= cut in lexicographic order."""
-    ch, ck = cut
-    return (h < F.lit(ch)) | ((h == F.lit(ch)) & (key <= F.lit(ck)))
 
+def _place(key: str, seed: int) -> Column:
+    """A row's place in the seeded order: a 64-bit hash of its key, then the key."""
+    return F.struct(F.xxhash64(F.lit(seed), F.col(key)).alias("hash"), F.col(key).alias("key"))
 
-def class_counts(df: DataFrame, label: str) -> dict:
-    rows = df.groupBy(label).count().limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} classes")
-    return {r[label]: r["count"] for r in rows}
 
+def _written(df: DataFrame) -> DataFrame:
+    """A small table written and read back, so that Spark knows its size when joining it."""
+    folder = run_dir(df.sparkSession, "cuts")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
-def rank_cuts(df: DataFrame, label: str | None, key: str, seed: int, cuts: dict) -> dict:
-    """(hash, key) of the row at each 1-based rank in ``cuts[class]`` (ranks > 0).
 
-    ``label`` None treats the whole table as one class (class value None).
-    Returns {class: {rank: (hash, key)}}.
-    """
-    spark = df.sparkSession
-    wanted = [(c, int(r)) for c, ranks in cuts.items() for r in ranks if r > 0]
-    if not wanted:
-        return {c: {} for c in cuts}
-    cls = F.col(label) if label else F.lit(None).cast("long")
-    ranked = df.select(
-        cls.alias("__c"),
-        F.col(key).alias("__k"),
-        order_hash(key, seed).alias("__h"),
-    ).withColumn("__b", F.shiftright("__h", _BUCKET_SHIFT))
-    counts = ranked.groupBy("__c", "__b").agg(F.count(F.lit(1)).alias("__n"))
-    running = Window.partitionBy("__c").orderBy("__b").rowsBetween(Window.unboundedPreceding, 0)
-    cum = counts.withColumn("__cum", F.sum("__n").over(running))
-    wanted_df = spark.createDataFrame(wanted, f"__wc {_class_type(df, label)}, __wr long")
-    # Cut list is classes x cuts: bounded, so broadcast.
-    bounds = cum.join(
-        F.broadcast(wanted_df),
-        F.col("__c").eqNullSafe(F.col("__wc"))
-        & (F.col("__wr") > F.col("__cum") - F.col("__n"))
-        & (F.col("__wr") <= F.col("__cum")),
-    ).select(
-        "__c",
-        "__b",
-        F.col("__wr").alias("__r"),
-        (F.col("__wr") - (F.col("__cum") - F.col("__n"))).alias("__local"),
-    )
-    bounds = bounds.collect()
-    bounds_df = spark.createDataFrame(
-        [(r["__c"], r["__b"], r["__r"], r["__local"]) for r in bounds],
-        f"__c {_class_type(df, label)}, __b long, __r long, __local long",
-    )
-    boundary_rows = ranked.join(
-        F.broadcast(bounds_df.select(F.col("__c").alias("__bc"), F.col("__b").alias("__bb")).distinct()),
-        ranked["__c"].eqNullSafe(F.col("__bc")) & (ranked["__b"] == F.col("__bb")),
-        "left_semi",
+def _cuts(df: DataFrame, label: Column, key: str, seed: int, ranks: DataFrame) -> DataFrame:
+    """The place (``cut``) of the row at each 1-based ``rank`` of a ``class``."""
+    rows = df.select(label.alias("c"), _place(key, seed).alias("place")).withColumn(
+        "bucket", F.shiftright("place.hash", _BUCKET_SHIFT)
     )
-    local = boundary_rows.withColumn(
-        "__rn", F.row_number().over(Window.partitionBy("__c", "__b").orderBy("__h", "__k"))
-    )
-    targets = bounds_df.select(
-        F.col("__c").alias("__tc"), F.col("__b").alias("__tb"), "__r", "__local"
+    until = Window.partitionBy("c").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
+    counts = rows.groupBy("c", "bucket").agg(F.count(F.lit(1)).alias("n")).withColumn("last", F.sum("n").over(until))
+    inside = (F.col("rank") > F.col("last") - F.col("n")) & (F.col("rank") <= F.col("last"))
+    bounds = _written(
+        counts.join(ranks, F.col("c").eqNullSafe(F.col("class")) & inside).select(
+            "class", "rank", F.col("bucket").alias("own"), (F.col("rank") - F.col("last") + F.col("n")).alias("nth")
+        )
     )
-    hits = local.join(
-        F.broadcast(targets),
-        F.col("__c").eqNullSafe(F.col("__tc"))
-        & (F.col("__b") == F.col("__tb"))
-        & (F.col("__rn") == F.col("__local")),
-    ).select(F.col("__tc").alias("__c"), "__r", "__h", "__k")
-    out: dict = {c: {} for c in cuts}
-    for r in hits.collect():
-        out.setdefault(r["__c"], {})[r["__r"]] = (r["__h"], r["__k"])
-    return out
-
-
-def _class_type(df: DataFrame, label: str | None) -> str:
-    return df.schema[label].dataType.simpleString() if label else "bigint"
-
-
-def test_quotas(counts: dict, test_share: float) -> dict:
-    """Test rows per class: t = ceil(share * n), floor(t * n_c / n) each, rest by largest remainder."""
-    n = sum(counts.values())
-    t = math.ceil(test_share * n - 1e-9)
-    quotas, remainders = {}, []
-    for c, nc in counts.items():
-        exact = t * nc / n
-        quotas[c] = math.floor(exact)
-        remainders.append((-(exact - quotas[c]), str(c), c))
-    for _, _, c in sorted(remainders)[: t - sum(quotas.values())]:
-        quotas[c] += 1
-    return quotas
+    same = F.col("c").eqNullSafe(F.col("class")) & (F.col("bucket") == F.col("own"))
+    order = Window.partitionBy("c", "bucket").orderBy("place")
+    near = rows.join(bounds, same, "left_semi").withColumn("at", F.row_number().over(order))
+    return near.join(bounds, same & (F.col("at") == F.col("nth"))).select("class", "rank", F.col("place").alias("cut"))
+
+
+def _with_cuts(df: DataFrame, label: str, cuts: DataFrame) -> DataFrame:
+    """Every row with the sorted ``__cuts`` of its class, null if it has none."""
+    per_class = cuts.groupBy("class").agg(F.sort_array(F.collect_list("cut")).alias("__cuts"))
+    return df.join(_written(per_class), F.col(label).eqNullSafe(F.col("class")), "left").drop("class")
 
 
 def stratified_split(
@@ -132,21 +72,26 @@ def stratified_split(
     seed: int = 42,
     split_col: str = "split",
 ) -> DataFrame:
-    """Add ``split`` ('train'/'test'): exactly ceil(share * n) test rows, shared by largest remainder.
+    """Add ``split`` ('train'/'test'): exactly t = ceil(share * n) test rows.
 
-    Fails when a class has a single row, which cannot be on both sides.
+    A class of n_c rows gets floor(t * n_c / n) of them, and the classes with the largest
+    remainders get the rest. Fails when a class has a single row, which cannot be on both sides.
     """
-    counts = class_counts(df, label)
-    if any(v < 2 for v in counts.values()):
+    counts = _written(df.groupBy(F.col(label).alias("class")).agg(F.count(F.lit(1)).alias("n")))
+    rows, least = counts.agg(F.sum("n"), F.min("n")).first()
+    if least == 1:
         raise ValueError(f"a class of {label} has a single row; it cannot be stratified")
-    quotas = test_quotas(counts, test_share)
-    cuts = rank_cuts(df, label, key, seed, {c: [q] for c, q in quotas.items()})
-    h, k = order_hash(key, seed), F.col(key)
-    is_test = F.lit(False)
-    for c, q in quotas.items():
-        if q > 0:
-            is_test = F.when(F.col(label) == F.lit(c), _before_or_at(h, k, cuts[c][q])).otherwise(is_test)
-    return df.withColumn(split_col, F.when(is_test, F.lit("test")).otherwise(F.lit("train")))
+    wanted = math.ceil(test_share * (rows or 0) - 1e-9)
+    share = F.col("n").cast("decimal(38,0)") * F.lit(wanted)
+    quotas = counts.select("class", F.floor(share / F.lit(rows or 1)).cast("long").alias("base"), (share % F.lit(rows or 1)).alias("rest"))
+    spare = wanted - (quotas.agg(F.sum("base")).first()[0] or 0)
+    more = quotas.orderBy(F.desc("rest"), F.col("class").cast("string")).limit(spare).select(F.col("class").alias("chosen"))
+    ranks = quotas.join(more, F.col("class").eqNullSafe(F.col("chosen")) , "left").select(
+        "class", (F.col("base") + F.col("chosen").isNotNull().cast("long")).alias("rank")
+    )
+    is_test = _place(key, seed) <= F.col("__cuts")[0]
+    marked = _with_cuts(df, label, _cuts(df, F.col(label), key, seed, ranks))
+    return marked.withColumn(split_col, F.when(is_test, F.lit("test")).otherwise(F.lit("train"))).drop("__cuts")
 
 
 def stratified_folds(
@@ -158,18 +103,15 @@ def stratified_folds(
     fold_col: str = "fold",
 ) -> DataFrame:
     """Add ``fold`` in 0..k-1; within each class fold sizes differ by at most one."""
-    counts = class_counts(df, label)
-    bounds = {c: [(j * n) // k for j in range(1, k)] for c, n in counts.items()}
-    cuts = rank_cuts(df, label, key, seed, bounds)
-    h, kc = order_hash(key, seed), F.col(key)
-    fold = F.lit(0)
-    for c, ranks in bounds.items():
-        past = sum(
-            (F.when(~_before_or_at(h, kc, cuts[c][r]), 1).otherwise(0) if r > 0 else F.lit(1))
-            for r in ranks
-        )
-        fold = F.when(F.col(label) == F.lit(c), past).otherwise(fold)
-    return df.withColumn(fold_col, fold.cast("int"))
+    counts = df.groupBy(F.col(label).alias("class")).agg(F.count(F.lit(1)).alias("n"))
+    # Fold j starts after floor(j * n / k) rows; classes smaller than k skip the first folds.
+    ranks = counts.select("class", F.explode(F.expr(f"transform(sequence(1, {k - 1}), j -> j * n div {k})")).alias("rank"))
+    marked = _with_cuts(df, label, _cuts(df, F.col(label), key, seed, ranks.where("rank > 0")))
+    skipped = F.lit(k - 1) - F.coalesce(F.size("__cuts"), F.lit(0))
+    place = _place(key, seed)
+    past = F.size(F.filter("__cuts", lambda cut: place > cut))
+    fold = F.when(F.col("__cuts").isNull(), F.lit(k - 1)).otherwise(skipped + past)
+    return marked.withColumn(fold_col, fold.cast("int")).drop("__cuts")
 
 
 def grouped_split(
@@ -189,8 +131,10 @@ def grouped_split(
     t = math.ceil(test_share * g - 1e-9)
     if t == 0:
         return df.withColumn(split_col, F.lit("train"))
-    cuts = rank_cuts(groups, None, group, seed, {None: [t]})
-    is_test = F.coalesce(_before_or_at(order_hash(group, seed), F.col(group), cuts[None][t]), F.lit(False))
+    ranks = df.sparkSession.createDataFrame([(0, t)], "class int, rank long")
+    cut = _cuts(groups, F.lit(0), group, seed, ranks).first().cut
+    place, last = _place(group, seed), F.struct(F.lit(cut["hash"]).alias("hash"), F.lit(cut["key"]).alias("key"))
+    is_test = F.col(group).isNotNull() & (place <= last)
     return df.withColumn(split_col, F.when(is_test, F.lit("test")).otherwise(F.lit("train")))
 
 

@@ -149,13 +149,16 @@ def scale_all_numeric(spark: SparkSession, tables_dir: str, out_dir: str | None
     return _saved_and_reloaded(encoders.MeanStdScaler().fit(tx), f"{out}/scaler").transform(tx)
 
 
+def fitted_features(cleaned: DataFrame, out_dir: str) -> PipelineModel:
+    """The feature pipeline fitted on ``cleaned``, as saved to ``out_dir``/feature_state."""
+    features.feature_pipeline().fit(cleaned).write().overwrite().save(f"{out_dir}/feature_state")
+    return PipelineModel.load(f"{out_dir}/feature_state")
+
+
 def feature_table(cleaned: DataFrame, out_dir: str) -> DataFrame:
     """Fit the feature pipeline on ``cleaned``, save it and write the feature table."""
-    spark = cleaned.sparkSession
-    model = features.feature_pipeline().fit(cleaned)
-    model.write().overwrite().save(f"{out_dir}/feature_state")
-    model.transform(cleaned).write.mode("overwrite").parquet(f"{out_dir}/features")
-    return spark.read.parquet(f"{out_dir}/features")
+    fitted_features(cleaned, out_dir).transform(cleaned).write.mode("overwrite").parquet(f"{out_dir}/features")
+    return cleaned.sparkSession.read.parquet(f"{out_dir}/features")
 
 
 def build_feature_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -172,9 +175,7 @@ def transform_with_saved_features(
     out = _out(spark, "transform_with_saved_features", out_dir)
     cleaned = ingest(read_transactions(spark, tables_dir), f"{out}/ingest")
     fit_rows = cleaned.filter(F.col("TransactionStartTime") < F.lit(cutoff).cast("timestamp_ntz"))
-    features.feature_pipeline().fit(fit_rows).write().overwrite().save(f"{out}/feature_state")
-    frozen = PipelineModel.load(f"{out}/feature_state")
-    return frozen.transform(cleaned)
+    return fitted_features(fit_rows, out).transform(cleaned)
 
 
 def risk_labels(cleaned: DataFrame, out_dir: str, layout_partitions: int | None = None) -> DataFrame:
@@ -196,15 +197,9 @@ def rfm_risk_labels(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 def training_table(cleaned: DataFrame, out_dir: str) -> DataFrame:
     """Feature rows with their customer's label, written to ``out_dir``/training."""
-    spark = cleaned.sparkSession
-    feats = feature_table(cleaned, out_dir)
-    labels = risk_labels(cleaned, out_dir)
-    # Frequency counts each customer's cleaned rows, the feature rows being joined.
-    labelled = features.attach_risk_label(
-        feats, labels.select("CustomerId", "is_high_risk", "Frequency"), weight="Frequency"
-    )
+    labelled = features.labelled_features(fitted_features(cleaned, out_dir), cleaned, risk_labels(cleaned, out_dir))
     labelled.select(*TRAINING_TABLE_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/training")
-    return spark.read.parquet(f"{out_dir}/training")
+    return cleaned.sparkSession.read.parquet(f"{out_dir}/training")
 
 
 def build_training_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -99,7 +99,9 @@ def predict_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
 def random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """100-tree forest fitted on the train rows, scoring the held-out rows."""
     train, test = split_rows(_training(spark, tables_dir))
-    model = clf.random_forest(trees=100, seed=SEED).fit(forest_rows(train).persist())
+    rows = forest_rows(train).persist()
+    model = clf.random_forest(trees=100, seed=SEED).fit(rows)
+    rows.unpersist()
     scored = clf.with_predictions(model, _features(test))
     return scored.select("TransactionId", LABEL_COLUMN, "prediction", "probability")
 
@@ -195,11 +197,7 @@ def train_models(
     model with its chosen parameters, test size and test metrics.
     """
     spark = table.sparkSession
-    split = sampling.stratified_split(table, seed=SEED)
-    split.select("TransactionId", "split").write.mode("overwrite").parquet(f"{out_dir}/split")
-    split = spark.read.parquet(f"{out_dir}/split").join(table, "TransactionId")
-    train = split.filter(F.col("split") == "train").drop("split")
-    test = split.filter(F.col("split") == "test").drop("split")
+    train, test = split_rows(table)
     test.select("TransactionId").write.mode("overwrite").parquet(f"{out_dir}/test_rows")
     test_rows = spark.read.parquet(f"{out_dir}/test_rows").count()
 

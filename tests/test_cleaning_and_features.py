@@ -282,3 +282,12 @@ def test_csv_round_trip_is_exact(spark, scratch):
     assert [g[:2] for g in got] == sorted((r[0], r[1]) for r in df.collect())
     assert got[0][2] == 'a"b, c'
     assert not any(math.isnan(g[1]) for g in got)
+
+
+def test_text_ranks_of_many_values_survive_save_and_load(spark, scratch):
+    df = spark.range(12000).selectExpr("id as p")
+    fitted = encoders.TextRankEncoder(inputCol="p", outputCol="code").fit(df)
+    fitted.write().overwrite().save(f"{scratch}/ranks")
+    model = encoders.TextRankEncoderModel.load(f"{scratch}/ranks")
+    codes = {r.id: r.code for r in model.transform(df.withColumn("id", F.col("p"))).collect()}
+    assert [codes[i] for i in sorted(range(12000), key=str)] == list(range(12000))

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from sparkrisk.operators import classifiers as clf, rfm
-from sparkrisk.plans.features import build_training_table, rfm_risk_labels
+from sparkrisk.plans.features import build_feature_table, build_training_table, rfm_risk_labels
 from sparkrisk.schema import TRAINING_TABLE_COLUMNS
 from sparkrisk.sources.tables import read_table
 
@@ -29,8 +29,9 @@ def test_training_table_rows_share_their_customer_label(spark, small_tables_dir,
     table = build_training_table(spark, small_tables_dir, f"{scratch}/training")
     assert table.columns == TRAINING_TABLE_COLUMNS
     labels = spark.read.parquet(f"{scratch}/training/customer_labels")
-    features = spark.read.parquet(f"{scratch}/training/features")
+    features = build_feature_table(spark, small_tables_dir, f"{scratch}/features")
     assert table.count() == features.count()
+    assert table.drop("is_high_risk").exceptAll(features).count() == 0
     per_customer = table.filter(F.col("CustomerId").isNotNull()).groupBy("CustomerId").agg(
         F.countDistinct("is_high_risk").alias("labels")
     )

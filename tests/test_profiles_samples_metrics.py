@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sparkrisk.operators import metrics, profiling, sampling
 
@@ -114,7 +115,10 @@ def test_stratified_split_quota_is_exact_and_repeatable(spark):
     assert counts[("test", 0)] == 16 and counts[("test", 1)] == 4
     again = sampling.stratified_split(df.repartition(5))
     assert sorted(tuple(r) for r in split.collect()) == sorted(tuple(r) for r in again.collect())
-    assert sampling.test_quotas({0: 7, 1: 3, 2: 3}, 0.2) == {0: 1, 1: 1, 2: 1}
+    uneven = spark.createDataFrame([(i, min(max(i - 4, 0) // 3, 2)) for i in range(13)], "TransactionId long, c long")
+    assert {r.c: r["count"] for r in uneven.groupBy("c").count().collect()} == {0: 7, 1: 3, 2: 3}
+    test = sampling.stratified_split(uneven, "c").where("split = 'test'").groupBy("c").count()
+    assert {r.c: r["count"] for r in test.collect()} == {0: 1, 1: 1, 2: 1}
     with pytest.raises(ValueError):
         sampling.stratified_split(_labelled(spark, 10, 1))
 
@@ -193,3 +197,23 @@ def test_order_statistics_match_sorting_with_ties_skew_and_bad_seeds(spark):
     wrong = {("v", k): (5000.0, 6000.0) for k in ranks}
     seeded = profiling.order_statistics(long, {"v": ranks}, seeds=wrong, buckets=8, collect_limit=20)
     assert seeded == {("v", k): ordered[k] for k in ranks}
+
+
+def test_more_classes_than_fit_a_plan(spark):
+    # 11,000 classes of 3 rows and one of 9,000.
+    df = spark.range(42000).selectExpr("id as TransactionId", "if(id < 33000, id % 11000, -1) as c")
+    split = sampling.stratified_split(df, "c").groupBy("c").agg(
+        F.count_if(F.col("split") == "test").alias("test"), F.count("split").alias("n")
+    )
+    rows = split.collect()
+    assert len(rows) == 11001 and sum(r.test for r in rows) == 8400
+    assert all(r.n * 8400 // 42000 <= r.test <= r.n * 8400 // 42000 + 1 for r in rows)
+    folds = sampling.stratified_folds(df, "c", k=5).groupBy("c", "fold").count()
+    spread = folds.groupBy("c").agg(F.max("count").alias("most"), F.min("fold").alias("lo"), F.max("fold").alias("hi"))
+    assert spread.where("lo < 0 or hi > 4 or most > if(c = -1, 1800, 1)").count() == 0
+
+
+def test_value_counts_of_unique_values(spark):
+    df = spark.range(3000).selectExpr("lpad(id, 5, '0') as v")
+    ranks = profiling.value_counts(df, ["v"]).collect()
+    assert all(r["rank"] == int(r.value) + 1 for r in ranks) and len(ranks) == 3000
