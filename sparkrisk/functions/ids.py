@@ -43,7 +43,7 @@ def prefixed_id_number(c: Column | str, name: str, strict: bool = False) -> Colu
     """
     text = F.col(c) if isinstance(c, str) else c
     trimmed = _trim_space(text)
-    digits = F.substring(trimmed, len(name) + 2, 1 << 20)
+    digits = F.substr(trimmed, F.lit(len(name) + 2))
     value = digits.try_cast("long")
     ok = trimmed.startswith(F.lit(f"{name}_")) & digits.rlike(_DIGITS) & value.isNotNull()
     return _checked(text, value, ok, name, strict)
