@@ -1,20 +1,23 @@
-"""Score texts with an n-gram language model held in a log-frequency Bloom filter.
+"""Score texts with an n-gram language model held in log-frequency Bloom filters.
 
-The filter stores no n-grams. An n-gram of quantised count q is entered q times, with the
+A filter stores no n-grams. An n-gram of quantised count q is entered q times, with the
 numbers 1 to q; its count is read back by probing 1, 2, 3 and so on until a probe fails.
 The weight that each context leaves to shorter n-grams is stored in the same way. All
 probabilities are interpolated from such probes, down to exact counts of single tokens.
 
-What is sent to tasks has a proven bound. A token or n-gram is *common* if it makes up at
-least one in ``COMMON`` of all training tokens, so there are at most ``COMMON`` common ones
-of each length, and common n-grams have common tokens only. The filter holds common
-n-grams. The exact counts of the other tokens are looked up by exchanging the tokens.
+The model holds every n-gram that occurs at least twice, so it grows with the training
+texts. It is split by a hash of the n-grams, one filter for each bucket, and no task needs
+more than one of them at a time: texts are read in units of a few megabytes, each unit asks
+the buckets for its distinct n-grams, and the answers return to the unit. Only *common*
+tokens and n-grams, those that make up at least one in ``COMMON`` of all training tokens, are
+sent to every task. There are at most ``COMMON`` of each length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +27,12 @@ from pyspark.sql import functions as F
 
 from sparkrisk.config import run_dir
 from sparkrisk.llm.packed import (
+    binary_rows,
     bucket_count,
     bucket_of,
     by_bucket,
     frequency_table,
+    lengths_of,
     reported_hashes,
     runs,
     values_of,
@@ -36,10 +41,17 @@ from sparkrisk.llm.words import Chunk, chunks, mixed, ngram_hashes, word_hashes,
 from sparkrisk.sources.tables import read_table
 
 COMMON = 1 << 21
-FILTER_BITS, PROBES = 1 << 27, 5
+#: An n-gram is held from this count on.
+LEAST_COUNT = 2
+#: Bits of a filter for each entry, and bits set by each.
+ENTRY_BITS, PROBES = 12, 5
+#: Text whose n-grams are looked up together.
+UNIT_BYTES = 1 << 21
 
 _END = np.uint64(0x5851F42D4C957F2D)
 _LEVEL, _HALF = 0x9FB21C651E98DF25, np.uint64(0xFFFFFFFF)
+#: The highest bit of a key tells n-grams from single tokens.
+_GRAM = np.uint64(1 << 63)
 #: What an entry of the filter stands for: an n-gram's count or a context's weight.
 _COUNT, _WEIGHT = np.uint64(0), np.uint64(0x2545F4914F6CDD1D)
 
@@ -62,54 +74,49 @@ def score_texts(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     folder, buckets = run_dir(spark, "language_model"), bucket_count(spark)
     texts = docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "held_out", F.col("text").cast("string").alias("text")
+        F.monotonically_increasing_id().alias("unit"), F.col("doc_id").cast("long"), "held_out", F.col("text").cast("string").alias("text")
     )
     training = texts.where(~F.col("held_out")).select("text")
 
     counted = training.mapInArrow(partial(_count_tokens, buckets=buckets), "bucket int, token binary, count binary")
     counted.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
-        _add_counts, "bucket int, token binary, count binary, total long"
+        _add_counts, "bucket int, token binary, total binary, tokens long"
     ).write.parquet(f"{folder}/tokens")
     tokens = spark.read.parquet(f"{folder}/tokens")
-    total, distinct = tokens.agg(F.sum("total"), F.sum(F.length("token") / 8).cast("long")).first()
+    total, distinct = tokens.agg(F.sum("tokens"), F.sum(F.length("token") / 8).cast("long")).first()
     total, distinct = total or 0, distinct or 0
-    least = max(1, -(-total // COMMON))
-    vocabulary = spark.sparkContext.broadcast(_common_tokens(tokens, least))
 
-    model = None
-    if total:
-        least_gram = max(2, least)
-        grams = training.mapInArrow(partial(_report_grams, buckets=buckets, vocabulary=vocabulary), "bucket int, hashes binary")
-        frequencies = spark.sparkContext.broadcast(frequency_table(grams, buckets))
-        model = _build_filter(training, vocabulary, frequencies, least_gram, buckets)
-    model = spark.sparkContext.broadcast(model)
+    grams = training.mapInArrow(partial(_report_grams, buckets=buckets), "bucket int, hashes binary")
+    frequencies = spark.sparkContext.broadcast(frequency_table(grams, buckets))
+    least_common = max(LEAST_COUNT, -(-total // COMMON))
+    _learn(training, tokens.drop("tokens"), frequencies, least_common, buckets).write.parquet(f"{folder}/model")
+    model = spark.read.parquet(f"{folder}/model")
+    common = spark.sparkContext.broadcast(_common_entries(model))
 
     texts.mapInArrow(
-        partial(_score, vocabulary=vocabulary, model=model, outcomes=total + distinct + 1, buckets=buckets),
-        "row long, doc_id long, held_out boolean, n_tokens long, n_known long, n_other long, base double, model double,"
-        " bucket int, rows binary, token binary",
-    ).write.parquet(f"{folder}/scored")
-    scored = spark.read.parquet(f"{folder}/scored")
-    rare = scored.where("bucket is not null").select("bucket", "rows", "token", F.lit(None).cast("binary").alias("count"))
-    known = tokens.select("bucket", F.lit(None).cast("binary").alias("rows"), "token", "count")
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    looked_up = (
-        rare.unionByName(known)
+        partial(_ask, frequencies=frequencies, common=common, buckets=buckets),
+        "unit long, doc_id long, held_out boolean, text string, part int, bucket int, keys binary",
+    ).write.parquet(f"{folder}/asked")
+    asked = spark.read.parquet(f"{folder}/asked")
+    answers = (
+        asked.where("bucket is not null")
+        .select("bucket", "unit", "part", "keys")
+        .unionByName(model.select("bucket", "token", "total", "bits"), allowMissingColumns=True)
         .repartition("bucket")
         .sortWithinPartitions("bucket")
-        .mapInArrow(partial(_look_up, targets=partitions), "bucket int, row binary, known binary, log binary")
-        .repartition("bucket")
-        .mapInArrow(_sum_rows, "row long, known long, log double")
+        .mapInArrow(_answer, "unit long, part int, count binary, weight binary")
     )
-    rest = F.coalesce("log", F.lit(0.0)) - F.col("n_other") * float(np.log10(total + distinct + 1))
-    return scored.where("bucket is null").join(looked_up, "row", "left").select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        (F.col("n_known") + F.coalesce("known", F.lit(0).cast("long"))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + rest).alias("base_score"),
-        (F.col("model") + rest).alias("score"),
+    return (
+        asked.where("bucket is null")
+        .select("unit", "part", "doc_id", "held_out", "text")
+        .unionByName(answers, allowMissingColumns=True)
+        .repartition("unit")
+        .sortWithinPartitions("unit", "part")
+        .mapInArrow(
+            partial(_score, frequencies=frequencies, common=common, outcomes=total + distinct + 1, buckets=buckets),
+            "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double",
+        )
+        .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
     )
 
 
@@ -120,7 +127,7 @@ def _tokens(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     counts = np.diff(found.bounds)
     tokens = np.full(len(hashes) + len(counts), _END, np.uint64)
     tokens[np.arange(len(hashes)) + np.repeat(np.arange(len(counts)), counts)] = hashes
-    return tokens, found.bounds + np.arange(len(found.bounds))
+    return tokens & ~_GRAM, found.bounds + np.arange(len(found.bounds))
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
@@ -139,8 +146,8 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[order][first], sums, order[first]
 
 
-def _each_bucket(table: pa.Table) -> Iterator[tuple[int, pa.Table]]:
-    own = table["bucket"].to_numpy()
+def _each(table: pa.Table, key: str) -> Iterator[tuple[int, pa.Table]]:
+    own = table[key].to_numpy()
     edges = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
     for start, stop in zip(edges, np.r_[edges[1:], len(own)], strict=True):
         yield int(own[start]), table.slice(int(start), int(stop - start))
@@ -148,82 +155,59 @@ def _each_bucket(table: pa.Table) -> Iterator[tuple[int, pa.Table]]:
 
 def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in runs(batches, "bucket"):
-        for bucket, rows in _each_bucket(table):
+        for bucket, rows in _each(table, "bucket"):
             token, count, _ = _summed(values_of(rows["token"], np.uint64), values_of(rows["count"], np.uint32))
             packed = [pa.array([x.tobytes()], pa.binary()) for x in (token, count)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([bucket], pa.int32()), *packed, pa.array([int(count.sum())])], ["bucket", "token", "count", "total"]
+                [pa.array([bucket], pa.int32()), *packed, pa.array([int(count.sum())])], ["bucket", "token", "total", "tokens"]
             )
 
 
-def _common_tokens(tokens: DataFrame, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Common tokens in order and their counts: at most ``COMMON``."""
+def _position(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Where each key stands in the ordered array ``known``, -1 for absent ones."""
+    if not len(known):
+        return np.full(len(keys), -1)
+    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    return np.where(known[at] == keys, at, -1)
 
-    def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            token, count = values_of(batch.column("token"), np.uint64), values_of(batch.column("count"), np.int64)
-            keep = count >= least
-            packed = [pa.array([x[keep].tobytes()], pa.binary()) for x in (token, count)]
-            yield pa.RecordBatch.from_arrays(packed, ["token", "count"])
 
-    rows = tokens.select("token", "count").mapInArrow(common, "token binary, count binary").collect()
-    token = np.frombuffer(b"".join(r.token for r in rows), np.uint64)
-    count = np.frombuffer(b"".join(r["count"] for r in rows), np.int64)
-    order = np.argsort(token)
-    return token[order], count[order]
+def _counts_of(keys: np.ndarray, known: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Counts of known keys, 0 for all others."""
+    return np.r_[counts, 0][_position(keys, known)]
 
 
-def _counts_of(tokens: np.ndarray, vocabulary: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """Exact counts of common tokens, 0 for all others."""
-    known, counts = vocabulary
-    if not len(known):
-        return np.zeros(len(tokens), np.int64)
-    distinct, inverse = np.unique(tokens, return_inverse=True)
-    at = np.minimum(np.searchsorted(known, distinct), len(known) - 1)
-    return np.where(known[at] == distinct, counts[at], 0)[inverse]
-
-
-def _common_grams(tokens: np.ndarray, starts: np.ndarray, counts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of n-grams within a text whose tokens are all common."""
-    size = max(len(tokens) - n + 1, 0)
-    usable = np.ones(size, bool)
-    for i in range(n):
-        usable &= counts[i : i + size] > 0
+def _grams(tokens: np.ndarray, starts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and keys of the n-grams within a text."""
+    if n == 1:
+        return np.arange(len(tokens)), tokens
+    inside = np.ones(max(len(tokens) - n + 1, 0), bool)
     for i in range(1, n):  # no text may start inside an n-gram
         inner = starts[1:-1] - i
-        usable[inner[(inner >= 0) & (inner < size)]] = False
-    at = np.flatnonzero(usable)
-    return at, (ngram_hashes(tokens, n) if n > 1 else tokens)[at]
+        inside[inner[(inner >= 0) & (inner < len(inside))]] = False
+    at = np.flatnonzero(inside)
+    return at, ngram_hashes(tokens, n)[at] | _GRAM
 
 
-def _report_grams(batches: Iterator[pa.RecordBatch], buckets: int, vocabulary) -> Iterator[pa.RecordBatch]:
+def _report_grams(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = []
-        for chunk in chunks(batch.column("text")):
-            tokens, starts = _tokens(chunk)
-            counts = _counts_of(tokens, vocabulary.value)
-            found += [_common_grams(tokens, starts, counts, n)[1] for n in (2, 3)]
+        found = [_grams(*_tokens(chunk), n)[1] for chunk in chunks(batch.column("text")) for n in (2, 3)]
         if found:
             yield reported_hashes(np.concatenate(found), buckets)
 
 
-def _build_filter(training: DataFrame, vocabulary, frequencies, least: int, buckets: int) -> LogFrequencyFilter:
-    """Count the n-grams that may be common, and enter those that are."""
-    # The table counts a hash up to eight times per batch, so it can't tell more than this.
-    level = 2 if least >= 8 else 1
+def _learn(training: DataFrame, tokens: DataFrame, frequencies, least_common: int, buckets: int) -> DataFrame:
+    """The model's part for each bucket: exact token counts, a filter, and the common entries."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for chunk in chunks(batch.column("text")):
                 tokens, starts = _tokens(chunk)
-                counts = _counts_of(tokens, vocabulary.value)
                 for n in (2, 3):
-                    at, grams = _common_grams(tokens, starts, counts, n)
-                    maybe = frequencies.value.classes(grams) >= level
-                    at, grams = at[maybe], grams[maybe]
-                    context = tokens[at] if n == 2 else ngram_hashes(tokens, 2)[at]
-                    found.append((grams, context))
+                    at, grams = _grams(tokens, starts, n)
+                    repeated = frequencies.value.classes(grams) > 0
+                    at, grams = at[repeated], grams[repeated]
+                    found.append((grams, tokens[at] if n == 2 else ngram_hashes(tokens, 2)[at] | _GRAM))
             if found:
                 grams, contexts = (np.concatenate(x) for x in zip(*found, strict=True))
                 distinct, first, counts = np.unique(grams, return_index=True, return_counts=True)
@@ -232,69 +216,103 @@ def _build_filter(training: DataFrame, vocabulary, frequencies, least: int, buck
                 )
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Send each common n-gram's count to its own bucket and to that of its context."""
+        """Send each repeated n-gram's count to its own bucket and to that of its context."""
         found = []
-        for batch in batches:
-            found.append([values_of(batch.column(c), t) for c, t in (("gram", np.uint64), ("context", np.uint64), ("count", np.uint32))])
+        for table in runs(batches, "bucket"):
+            grams, counts, first = _summed(values_of(table["gram"], np.uint64), values_of(table["count"], np.uint32))
+            held = counts >= LEAST_COUNT
+            found.append((grams[held], values_of(table["context"], np.uint64)[first[held]], counts[held].astype(np.uint32)))
         if found:
             grams, contexts, counts = (np.concatenate(x) for x in zip(*found, strict=True))
-            grams, counts, first = _summed(grams, counts)
-            common = counts >= least
-            grams, contexts, counts = grams[common], contexts[first][common], counts[common]
             key, follows = np.concatenate([grams, contexts]), np.repeat([False, True], len(grams))
             yield from by_bucket(bucket_of(key, buckets), key=key, follows=follows, count=np.concatenate([counts, counts]))
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["token", "total", "bits", "common", "common_count", "common_weight"]
         for table in runs(batches, "bucket"):
-            for bucket, rows in _each_bucket(table):
+            for bucket, rows in _each(table, "bucket"):
+                token, total = values_of(rows["token"], np.uint64), values_of(rows["total"], np.int64)
                 key, follows = values_of(rows["key"], np.uint64), values_of(rows["follows"], np.bool_)
-                count = values_of(rows["count"], np.int64)
-                part = LogFrequencyFilter(1, max(FILTER_BITS // buckets // 8, 1), least)
-                part.enter(key[~follows], part.count_level(count[~follows]))
+                count = values_of(rows["count"], np.uint32).astype(np.int64)
+                grams, gram_counts, _ = _summed(key[~follows], count[~follows])
                 contexts, followed, _ = _summed(key[follows], count[follows] - 1)
-                own, own_counts, _ = _summed(key[~follows], count[~follows])
-                all_counts = _counts_of(contexts, vocabulary.value) + _counts_of(contexts, (own, own_counts))
-                left = (np.maximum(all_counts - followed, 0) + 1) / (all_counts + 1)
-                part.enter(contexts, np.rint(-2 * np.log2(left)).astype(np.int64), _WEIGHT)
-                packed = pa.array([part.bits[0].tobytes()], pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), packed], ["bucket", "bits"])
+                # Tokens come before n-grams in the order of keys.
+                keys, counts = np.concatenate([token, grams]), np.concatenate([total, gram_counts])
+                own = _counts_of(contexts, keys, counts)
+                left = np.rint(-2 * np.log2((np.maximum(own - followed, 0) + 1) / (own + 1))).astype(np.int64)
+                levels = count_levels(gram_counts)
+                part = LogFrequencyFilter.sized(int(levels.sum() + left.sum()))
+                part.enter(grams, levels)
+                part.enter(contexts, left, _WEIGHT)
+                common = counts >= least_common
+                weights = _counts_of(keys[common], contexts, left).astype(np.uint8)
+                packed = [token, total, part.bits, keys[common], counts[common], weights]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([bucket], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in packed)], ["bucket", *names]
+                )
 
     counted = training.mapInArrow(count, "bucket int, gram binary, context binary, count binary")
-    kept = counted.repartition("bucket").mapInArrow(keep, "bucket int, key binary, follows binary, count binary")
-    model = LogFrequencyFilter(buckets, max(FILTER_BITS // buckets // 8, 1), least)
-    for row in kept.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(enter, "bucket int, bits binary").collect():
-        model.bits[row.bucket] = np.frombuffer(row.bits, np.uint8)
-    return model
+    kept = (
+        counted.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(keep, "bucket int, key binary, follows binary, count binary")
+    )
+    return (
+        kept.unionByName(tokens, allowMissingColumns=True)
+        .repartition("bucket")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(
+            enter,
+            "bucket int, token binary, total binary, bits binary, common binary, common_count binary, common_weight binary",
+        )
+    )
+
+
+class Entries(NamedTuple):
+    """Keys in order, with their counts and the levels of their weights as contexts."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+    weights: np.ndarray
+
+
+def _common_entries(model: DataFrame) -> Entries:
+    rows = model.select("common", "common_count", "common_weight").collect()
+    keys, counts, weights = (
+        np.frombuffer(b"".join(r[i] for r in rows), dtype) for i, dtype in enumerate((np.uint64, np.int64, np.uint8))
+    )
+    order = np.argsort(keys)
+    return Entries(keys[order], counts[order], weights[order])
+
+
+def count_levels(counts: np.ndarray) -> np.ndarray:
+    """Quantised counts, two levels for each doubling; the least count has level 1."""
+    return 1 + np.floor(2 * np.log2(counts / LEAST_COUNT) + 1e-9).astype(np.int64)
 
 
 class LogFrequencyFilter:
-    """A Bloom filter of (key, level) pairs, split into a part for each bucket of keys."""
+    """A Bloom filter of (key, level) pairs."""
 
-    def __init__(self, buckets: int, width: int, least: int) -> None:
-        self.bits = np.zeros((buckets, width), np.uint8)
-        self.least = least
+    def __init__(self, bits: np.ndarray) -> None:
+        self.bits = bits
 
-    def count_level(self, counts: np.ndarray) -> np.ndarray:
-        """Quantised counts, two levels for each doubling; the least count has level 1."""
-        return 1 + np.floor(2 * np.log2(counts / self.least) + 1e-9).astype(np.int64)
+    @classmethod
+    def sized(cls, entries: int) -> LogFrequencyFilter:
+        return cls(np.zeros(entries * ENTRY_BITS // 8 + 8, np.uint8))
 
     def enter(self, keys: np.ndarray, levels: np.ndarray, kind: np.uint64 = _COUNT) -> None:
-        """Enter each key with the levels 1 to its own. All keys must be of the one part held."""
-        flat = self.bits.reshape(-1)
+        """Enter each key with the levels 1 to its own."""
         for level in range(1, int(levels.max(initial=0)) + 1):
             for at in self._places(keys[levels >= level], level, kind):
-                np.bitwise_or.at(flat, at >> 3, np.uint8(1) << (at & 7).astype(np.uint8))
+                np.bitwise_or.at(self.bits, at >> 3, np.uint8(1) << (at & 7).astype(np.uint8))
 
     def levels(self, keys: np.ndarray, kind: np.uint64 = _COUNT) -> np.ndarray:
         """Highest level of each key up to which every level is present; 0 for unknown keys."""
-        flat, found = self.bits.reshape(-1), np.zeros(len(keys), np.int64)
-        part = bucket_of(keys, len(self.bits)) * (8 * self.bits.shape[1])
+        found = np.zeros(len(keys), np.int64)
         left, level = np.arange(len(keys)), 1
         while len(left):
             present = np.arange(len(left))
             for at in self._places(keys[left], level, kind):
-                at = at[present] + part[left[present]]
-                present = present[(flat[at >> 3] >> (at & 7).astype(np.uint8)) & 1 > 0]
+                at = at[present]
+                present = present[(self.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 > 0]
             left = left[present]
             found[left] = level
             level += 1
@@ -303,115 +321,126 @@ class LogFrequencyFilter:
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """Estimated counts: the middle of the quantised range, 0 for unknown keys."""
         levels = self.levels(keys)
-        return np.where(levels > 0, self.least * 2.0 ** ((levels - 1) / 2 + 0.25), 0)
-
-    def weights(self, contexts: np.ndarray) -> np.ndarray:
-        """The probability that a context leaves to shorter n-grams."""
-        distinct, inverse = np.unique(contexts, return_inverse=True)
-        return 2.0 ** (-self.levels(distinct, _WEIGHT)[inverse] / 2)
+        return np.where(levels > 0, np.rint(LEAST_COUNT * 2.0 ** ((levels - 1) / 2 + 0.25)), 0)
 
     def _places(self, keys: np.ndarray, level: int, kind: np.uint64) -> Iterator[np.ndarray]:
-        """The bits of each key's entry within its part, one after another."""
+        """The bits of each key's entry, one after another."""
         hashes = mixed((keys ^ kind) + np.uint64(_LEVEL * level % (1 << 64)))
-        low, high, width = hashes & _HALF, hashes >> np.uint64(32), np.uint64(8 * self.bits.shape[1])
+        low, high, width = hashes & _HALF, hashes >> np.uint64(32), np.uint64(8 * len(self.bits))
         for _ in range(PROBES):
             yield ((low * width) >> np.uint64(32)).astype(np.int64)
             low = (low + high) & _HALF
 
 
-def token_probabilities(
-    tokens: np.ndarray, starts: np.ndarray, counts: np.ndarray, model: LogFrequencyFilter, outcomes: int
-) -> np.ndarray:
+def _keys(tokens: np.ndarray, starts: np.ndarray, frequencies, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct tokens and n-grams that may be in the model, bucket by bucket.
+
+    Also returns, for n = 1, 2 and 3, the number of the key that ends at each token, or -1.
+    """
+    ends, found = [], []
+    for n in (1, 2, 3):
+        at, grams = _grams(tokens, starts, n)
+        if n > 1:
+            repeated = frequencies.value.classes(grams) > 0
+            at, grams = at[repeated], grams[repeated]
+        ends.append(at + n - 1 + (n - 1) * len(tokens))
+        found.append(grams)
+    keys, inverse = np.unique(np.concatenate(found), return_inverse=True)
+    order = np.argsort(bucket_of(keys, buckets), kind="stable")
+    number = np.empty(len(keys), np.int64)
+    number[order] = np.arange(len(keys))
+    ending = np.full(3 * len(tokens), -1)
+    ending[np.concatenate(ends)] = number[inverse]
+    return keys[order], ending.reshape(3, -1)
+
+
+def _ask(batches: Iterator[pa.RecordBatch], frequencies, common, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Each unit's texts, and the keys that it has to look up."""
+    names = ["unit", "doc_id", "held_out", "text", "part", "bucket", "keys"]
+    for batch in batches:
+        for chunk in chunks(batch.column("text"), UNIT_BYTES):
+            part = batch.slice(chunk.first_row, len(chunk.offsets) - 1)
+            size, unit = part.num_rows, part.column("unit")[0]
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(unit, size), *(part.column(c) for c in names[1:4]), *(pa.nulls(size, t) for t in (pa.int32(), pa.int32(), pa.binary()))],
+                names,
+            )
+            keys, _ = _keys(*_tokens(chunk), frequencies, buckets)
+            keys = keys[_position(keys, common.value.keys) < 0]
+            first = 0
+            for packed in by_bucket(bucket_of(keys, buckets), keys=keys):
+                size = packed.num_rows
+                parts = pa.array(np.arange(first, first + size, dtype=np.int32))
+                empty = [pa.nulls(size, t) for t in (pa.int64(), pa.bool_(), pa.string())]
+                yield pa.RecordBatch.from_arrays([pa.repeat(unit, size), *empty, parts, *packed.columns], names)
+                first += size
+
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts and weights of the keys that the units ask for."""
+    for table in runs(batches, "bucket"):
+        for _, rows in _each(table, "bucket"):
+            asked = rows.filter(pc.is_valid(rows["keys"])).combine_chunks()
+            if not asked.num_rows:
+                continue
+            keys, lengths = values_of(asked["keys"], np.uint64), lengths_of(asked["keys"].chunk(0), np.uint64)
+            model = rows.filter(pc.is_valid(rows["bits"]))
+            counts, weights = np.zeros(len(keys), np.uint32), np.zeros(len(keys), np.uint8)
+            if model.num_rows:
+                part = LogFrequencyFilter(values_of(model["bits"], np.uint8))
+                single = keys < _GRAM
+                counts[single] = _counts_of(keys[single], values_of(model["token"], np.uint64), values_of(model["total"], np.int64))
+                counts[~single] = part.counts(keys[~single])
+                held = np.flatnonzero(counts)
+                weights[held] = part.levels(keys[held], _WEIGHT)
+            bounds = np.r_[0, np.cumsum(lengths)]
+            yield pa.RecordBatch.from_arrays(
+                [*(asked[c].chunk(0) for c in ("unit", "part")), binary_rows(counts, bounds), binary_rows(weights, bounds)],
+                ["unit", "part", "count", "weight"],
+            )
+
+
+def token_probabilities(starts: np.ndarray, counts: np.ndarray, weights: np.ndarray, outcomes: int) -> np.ndarray:
     """log10 probability of each token after the two before it in its text.
 
-    For tokens that aren't common, the factor of their own count is left out: no common
-    n-gram ends in them, so it multiplies whatever weight their contexts leave.
+    Row n - 1 of ``counts`` and ``weights`` is about the n-gram that ends at each token: how
+    often it occurs, and the probability that it leaves to shorter n-grams as a context.
     """
-    single = np.where(counts > 0, (counts + 1) / outcomes, 1.0)
-    probability, before = single, np.zeros(len(tokens))
+    probability = (counts[0] + 1) / outcomes
+    follows = np.ones(len(probability), bool)
+    follows[starts[:-1]] = False
     for n in (2, 3):
-        # Contexts: the n - 1 tokens before each token, if they are all common.
-        at, context = _common_grams(tokens, starts, counts, n - 1)
-        inside = at + n - 1 < len(tokens)
-        at, context = at[inside], context[inside]
-        first = np.zeros(len(tokens) + 1, bool)
-        first[starts[:-1]] = True
-        same = ~first[at + n - 1]
-        at, context = at[same] + n - 1, context[same]
-        total = counts[at - 1] if n == 2 else before[at - 1]
-        followed = total > 0
-        at, context, total = at[followed], context[followed], total[followed]
-        grams = _ending_at(tokens, at, n)
-        found = np.where(counts[at] > 0, model.counts(grams), 0)
+        at = np.flatnonzero(follows)
+        at = at[counts[n - 2][at - 1] > 0]
         higher = probability.copy()
-        higher[at] = np.maximum(found - 1, 0) / (total + 1) + model.weights(context) * probability[at]
+        higher[at] = (
+            np.maximum(counts[n - 1][at] - 1, 0) / (counts[n - 2][at - 1] + 1) + weights[n - 2][at - 1] * probability[at]
+        )
         probability = np.minimum(higher, 1.0)
-        before = np.zeros(len(tokens))
-        before[at] = found
     return np.log10(probability)
 
 
-def _ending_at(tokens: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
-    """Hashes of the n-grams that end at the given positions."""
-    return ngram_hashes(tokens, n)[ends - n + 1]
-
-
-def _score(
-    batches: Iterator[pa.RecordBatch], vocabulary, model, outcomes: int, buckets: int
-) -> Iterator[pa.RecordBatch]:
-    """What common tokens add to each text's scores, and the other tokens, to be looked up."""
-    names = ["row", "doc_id", "held_out", "n_tokens", "n_known", "n_other", "base", "model", "bucket", "rows", "token"]
-    types = [pa.int64(), pa.int64(), pa.bool_(), *[pa.int64()] * 3, *[pa.float64()] * 2]
-    for batch in batches:
-        ids, others = batch.column("row").to_numpy(), []
-        for chunk in chunks(batch.column("text")):
+def _score(batches: Iterator[pa.RecordBatch], frequencies, common, outcomes: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Score each unit's texts with the answers to what it asked, which come in the order of its keys."""
+    names = ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"]
+    for table in runs(batches, "unit"):
+        for _, rows in _each(table, "unit"):
+            texts, answers = rows.filter(pc.is_null(rows["part"])).combine_chunks(), rows.filter(pc.is_valid(rows["part"]))
+            (chunk,) = chunks(texts["text"], 1 << 60)
             tokens, starts = _tokens(chunk)
-            counts = _counts_of(tokens, vocabulary.value)
-            rare = counts == 0
-            base = np.where(rare, 0.0, np.log10((counts + 1) / outcomes))
-            scores = token_probabilities(tokens, starts, counts, model.value, outcomes) if model.value else base
-            size = len(starts) - 1
-            sums = [np.add.reduceat(x, starts[:-1]) for x in (~rare * 1, rare * 1, base, scores)]
-            part = batch.slice(chunk.first_row, size)
-            yield pa.RecordBatch.from_arrays(
-                [*(part.column(c) for c in names[:3]), pa.array(np.diff(starts)), *map(pa.array, sums),
-                 pa.nulls(size, pa.int32()), pa.nulls(size, pa.binary()), pa.nulls(size, pa.binary())],
-                names,
-            )
-            owner = np.repeat(np.arange(size), np.diff(starts))[rare]
-            others.append((ids[owner + chunk.first_row], tokens[rare]))
-        if others:
-            rows, tokens = (np.concatenate(x) for x in zip(*others, strict=True))
-            for packed in by_bucket(bucket_of(tokens, buckets), rows=rows, token=tokens):
-                empty = [pa.nulls(packed.num_rows, t) for t in types]
-                yield pa.RecordBatch.from_arrays([*empty, *packed.columns], names)
-
-
-def _look_up(batches: Iterator[pa.RecordBatch], targets: int) -> Iterator[pa.RecordBatch]:
-    """Find the exact training count of each token, and add up what each row's tokens give."""
-    found = []
-    for table in runs(batches, "bucket"):
-        for _, rows in _each_bucket(table):
-            known = rows.filter(pc.is_valid(rows["count"]))
-            asked = rows.filter(pc.is_valid(rows["rows"]))
-            vocabulary = values_of(known["token"], np.uint64), values_of(known["count"], np.int64)
-            counts = _counts_of(values_of(asked["token"], np.uint64), vocabulary)
-            found.append((values_of(asked["rows"], np.int64), counts > 0, np.log10(counts + 1)))
-    if found:
-        row, known, log = _row_sums(*(np.concatenate(x) for x in zip(*found, strict=True)))
-        to = (mixed(row.view(np.uint64)) % np.uint64(targets)).astype(np.int64)
-        yield from by_bucket(to, row=row, known=known, log=log)
-
-
-def _row_sums(row: np.ndarray, known: np.ndarray, log: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    distinct, inverse = np.unique(row, return_inverse=True)
-    sums = [np.bincount(inverse, weights=x, minlength=len(distinct)) for x in (known, log)]
-    return distinct, sums[0].astype(np.int64), sums[1]
-
-
-def _sum_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    fields = {"row": np.int64, "known": np.int64, "log": np.float64}
-    found = [[values_of(batch.column(c), t) for c, t in fields.items()] for batch in batches]
-    if found:
-        sums = _row_sums(*(np.concatenate(x) for x in zip(*found, strict=True)))
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in sums], list(fields))
+            keys, ending = _keys(tokens, starts, frequencies, buckets)
+            at = _position(keys, common.value.keys)
+            # The last element is for n-grams without a key.
+            counts, levels = np.zeros(len(keys) + 1, np.int64), np.zeros(len(keys) + 1, np.int64)
+            for own, values, answered, dtype in (
+                (counts, common.value.counts, "count", np.uint32),
+                (levels, common.value.weights, "weight", np.uint8),
+            ):
+                own[:-1][at >= 0] = values[at[at >= 0]]
+                own[:-1][at < 0] = values_of(answers[answered], dtype)
+            found = counts[ending]
+            scores = token_probabilities(starts, found, 2.0 ** (-levels[ending] / 2), outcomes)
+            base = np.log10((found[0] + 1) / outcomes)
+            sums = [np.add.reduceat(x, starts[:-1]) for x in ((found[0] > 0) * 1, base, scores)]
+            columns = [*(texts[c].chunk(0) for c in names[:2]), pa.array(np.diff(starts)), *map(pa.array, sums)]
+            yield pa.RecordBatch.from_arrays(columns, names)

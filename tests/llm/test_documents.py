@@ -232,6 +232,18 @@ def test_language_model(docs, monkeypatch, common):
     assert len(rows) == len(ROWS) and sum(r.score - r.base_score for r in rows if r.held_out) > 0
 
 
+def test_language_model_knows_passages_that_are_not_common(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "COMMON", 50)
+    rng = random.Random(5)
+    passage = [f"w{i}" for i in range(40)]
+    shuffled = rng.sample(passage, len(passage))
+    texts = [" ".join(passage)] * 3 + [" ".join(rng.choice("abcdefgh") for _ in range(200)) for _ in range(60)]
+    rows = [(i, text, False) for i, text in enumerate(texts)] + [(100, " ".join(passage), True), (101, " ".join(shuffled), True)]
+    scored = {r.doc_id: r for r in language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()}
+    assert scored[100].base_score == pytest.approx(scored[101].base_score)
+    assert scored[100].score > scored[101].score + 40  # more than a factor of ten for each word
+
+
 def test_quality_classifier(spark):
     rng = random.Random(2)
     text = lambda mark: " ".join(rng.choice(["some", "plain", "made", "up", "words"]) + mark for _ in range(60))
