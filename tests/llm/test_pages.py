@@ -34,6 +34,15 @@ def test_copies_of_a_page_are_not_boilerplate():
     assert page_text.without_repeated_blocks([copied] * 5) == ["\n".join(copied)] * 5
 
 
+def test_headings_and_common_sentences_are_not_boilerplate():
+    notice = "All rights reserved by the owners of this site"
+    own = [[f"Title {i}", "Introduction", f"Made-up text {i} about topic {i * 7}"] for i in range(40)]
+    for blocks in own[:4]:  # a sentence that some articles share
+        blocks.append("The results are given in the table below")
+    texts = page_text.without_repeated_blocks([[*blocks, notice] for blocks in own])
+    assert texts == ["\n".join(blocks) for blocks in own]
+
+
 def test_archive_round_trip(pages, spark, scratch):
     folder = f"{scratch}/archive"
     warc_archive.write_archive(pages, folder)
