@@ -43,6 +43,15 @@ def test_headings_and_common_sentences_are_not_boilerplate():
     assert texts == ["\n".join(blocks) for blocks in own]
 
 
+def test_repeats_are_counted_over_all_parts_of_a_host(spark, monkeypatch):
+    notice = "All rights reserved by the owners of this site"
+    rows = [(i, f"http://c.example/{i}", f"<div>{notice}</div><div>Made-up text {i} of {i * 7}</div>") for i in range(12)]
+    pages = spark.createDataFrame([*rows, rows[0]], "page_id long, url string, html string")
+    monkeypatch.setattr(page_text, "HOST_PAGES", 2)
+    texts = sorted((r.page_id, r.text) for r in page_text.extract_text(pages).collect())
+    assert texts == sorted((i, f"Made-up text {i} of {i * 7}") for i in [*range(12), 0])
+
+
 def test_archive_round_trip(pages, spark, scratch):
     folder = f"{scratch}/archive"
     warc_archive.write_archive(pages, folder)
