@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkrisk.config import run_dir
+from sparkrisk.llm.jaccard_join import with_clusters
 from sparkrisk.llm.words import chunks, words
 from sparkrisk.sources.tables import read_table
 
@@ -33,26 +34,32 @@ CAPACITY, GROUP_ROWS = 2048, 4096
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Places of all ``documents`` in sequences of 2,048 tokens."""
-    return pack(read_table(spark, tables_dir, "documents"))
+    """Places of all ``documents`` in sequences of 2,048 tokens, near copies in different ones.
+
+    Near copies are linked by a similarity of 0.8 or more on five-word shingles.
+    """
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source")
+    return pack(with_clusters(docs, words=5, percent=80), cluster="cluster")
 
 
-def pack(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def pack(docs: DataFrame, capacity: int = CAPACITY, cluster: str | None = None) -> DataFrame:
     """Assign every row of ``docs`` (``doc_id``, ``text``, ``source``) to bins of ``capacity`` tokens.
 
     A text has one token for each word and one for its end; null and empty texts have the
     latter only. A text longer than a bin is cut into full pieces, which fill bins of their
-    own, and a rest. Rows with equal texts form a duplicate cluster. Null sources and null
-    texts conflict with nothing. Other columns are ignored.
+    own, and a rest. Rows with equal values in the bigint column named by ``cluster`` form a
+    duplicate cluster; without it, or where it is null, rows with equal texts do. Null sources
+    and null texts conflict with nothing. Other columns are ignored.
 
     Returns, per piece: ``doc_id``, ``piece`` (from 0), ``first_token`` and ``n_tokens`` of the
     text, ``bin_id``, ``bin_offset`` (where it starts in the bin) and ``source``.
     """
     folder = run_dir(docs.sparkSession, "packing")
+    same_text = F.xxhash64("text")
     docs.select(
         F.col("doc_id").cast("long"),
         F.col("source").cast("string"),
-        F.when(F.length("text") > 0, F.xxhash64("text")).alias("cluster"),
+        F.when(F.length("text") > 0, F.coalesce(cluster, same_text) if cluster else same_text).alias("cluster"),
         F.col("text").cast("string").alias("text"),
     ).mapInArrow(_sizes, "doc_id long, source string, cluster long, size long").withColumn(
         "row", F.monotonically_increasing_id()

@@ -200,6 +200,21 @@ def test_packing(docs):
         assert len(set(sources)) == len(sources) and len(set(own)) == len(own)
 
 
+def test_near_copies_are_packed_apart(spark, scratch):
+    rng = random.Random(8)
+    texts = []
+    for _ in range(6):
+        words = [f"w{rng.randrange(5000)}" for _ in range(100)]
+        texts += [" ".join([*words[:-1], f"end{i}"]) for i in range(5)]  # copies but for the last word
+    rows = [(i, text, f"s{i}") for i, text in enumerate(texts)]
+    rows += [(0, "another text of the same id", "t"), (90, None, None), (91, " ", None)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{scratch}/documents.parquet")
+    pieces = packing.packed_documents(spark, scratch).collect()
+    assert sorted(p.doc_id for p in pieces) == sorted(r[0] for r in rows)
+    held = Counter((p.bin_id, p.doc_id // 5) for p in pieces if p.source and p.source != "t")
+    assert set(held.values()) == {1}
+
+
 def test_best_fit_takes_the_tightest_compatible_bin():
     bins, _ = packing.best_fit([7, 6, 3, 3], ["a", "b", "a", "c"], [1, 2, 3, 4], 10)
     assert bins == [0, 1, 1, 0]
