@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkrisk.llm.words import mixed
+
 #: Values of one field in a row stay far below Arrow's 2 GB limit for a column.
 ROW_VALUES = 1 << 22
 
@@ -213,3 +215,55 @@ def summed_table(partials: DataFrame, size: int) -> np.ndarray:
     if not rows:
         return np.zeros(size, np.uint32)
     return np.concatenate([np.frombuffer(r.counts, np.uint32) for r in sorted(rows, key=lambda r: r.slice)])
+
+
+#: A hash filter has this many bits for each hash, and at most so many bytes in all.
+FILTER_BITS, FILTER_BYTES = 64, 1 << 27
+
+
+class HashFilter:
+    """A Bloom filter of 64-bit hashes, with a part of its own for each bucket."""
+
+    def __init__(self, bits: np.ndarray) -> None:
+        self.bits = bits  # a row of bytes per bucket
+
+    def has(self, hashes: np.ndarray) -> np.ndarray:
+        """True for every hash that the filter was built from, and for very few others."""
+        buckets, width = self.bits.shape
+        own, found = bucket_of(hashes, buckets), np.ones(len(hashes), bool)
+        for place in _probes(hashes.astype(np.uint32), width):
+            found &= (self.bits[own, place >> 3] >> (place & 7).astype(np.uint8)) & 1 > 0
+        return found
+
+
+def _probes(low: np.ndarray, width: int) -> list[np.ndarray]:
+    """The two bits of each hash, by its lower half, in a part of ``width`` bytes."""
+    spread = mixed(low.astype(np.uint64))
+    return [((spread >> np.uint64(shift)) % np.uint64(8 * width)).astype(np.int64) for shift in (0, 32)]
+
+
+def hash_filter(packed: DataFrame, buckets: int) -> HashFilter:
+    """A filter of the hashes in ``packed``: ``bucket`` and ``hashes``, their lower 32 bits.
+
+    Its size follows their number up to ``FILTER_BYTES``, so it may be sent to every task.
+    Beyond that it lets more other hashes pass.
+    """
+    size = packed.selectExpr("sum(octet_length(hashes)) as size").first().size or 0
+    width = max(8, min(FILTER_BITS * size // 4 // 8, FILTER_BYTES) // buckets)
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in runs(batches, "bucket"):
+            own = np.repeat(table["bucket"].to_numpy(), np.concatenate([lengths_of(c, np.uint32) for c in table["hashes"].chunks]))
+            hashes = values_of(table["hashes"], np.uint32)
+            for bucket in np.unique(own):
+                marked = np.zeros(8 * width, bool)
+                for place in _probes(hashes[own == bucket], width):
+                    marked[place] = True
+                bits = np.packbits(marked, bitorder="little").tobytes()
+                yield pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), pa.array([bits])], ["bucket", "bits"])
+
+    bits = np.zeros((buckets, width), np.uint8)
+    ordered = packed.select("bucket", "hashes").repartition("bucket").sortWithinPartitions("bucket")
+    for row in ordered.mapInArrow(parts, "bucket int, bits binary").collect():
+        bits[row.bucket] = np.frombuffer(row.bits, np.uint8)
+    return HashFilter(bits)

@@ -150,6 +150,17 @@ def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     return mixed(out)
 
 
+def texts_at(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The texts of ``sizes`` bytes from ``starts`` on, as a string column."""
+    ends = np.r_[0, np.cumsum(sizes)]
+    if ends[-1] >= 1 << 31:
+        raise ValueError("too much text for one batch")
+    own = data[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]
+    return pa.Array.from_buffers(
+        pa.string(), len(sizes), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(own)]
+    )
+
+
 def shingle_sets(chunk: Chunk, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-word shingles of each text, sorted by hash within a text.
 
