@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkrisk.operators import metrics, scorecards
+from sparkrisk.operators import calibration, intervals, metrics, scorecards
 from sparkrisk.sources.tables import read_table
 
 
@@ -41,6 +41,16 @@ def approval_cutoffs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scorecards.approval_cutoffs(_outputs(spark, tables_dir))
 
 
+def calibrated_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each model's scores as probabilities that match the observed share of high-risk applicants."""
+    return calibration.calibrate(_outputs(spark, tables_dir))
+
+
+def metric_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """95 % confidence intervals of each model's metrics."""
+    return intervals.metric_intervals(_outputs(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 SHARE_CORRECT_SQL = """SELECT model, count(*) AS rows,

@@ -17,12 +17,12 @@ from sparkrisk.schema import CLEAN_TRANSACTION_SCHEMA, TRANSACTION_COLUMNS, TRAN
 from sparkrisk.streaming.common import file_stream, first_deliveries, read_batches, run_to_end, write_batch
 
 
-def _whole_row() -> Column:
+def whole_row() -> Column:
     """Digest of all columns; equal rows, NaN amounts and nulls included, have equal ones."""
     return F.md5(F.to_json(F.struct(*TRANSACTION_COLUMNS)))
 
 
-def _event_day() -> Column:
+def event_day() -> Column:
     """The day named first in the event time's text, null if there is none."""
     day = F.regexp_extract("TransactionStartTime", r"^\s*(\d{4}-\d{2}-\d{2})", 1)
     return F.when(day != "", day)
@@ -43,7 +43,7 @@ def start_ingest_stream(
     raw = file_stream(spark, source, TRANSACTION_SCHEMA, max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_deliveries(batch, out_dir, batch_id, _whole_row(), _event_day())
+        fresh = first_deliveries(batch, out_dir, batch_id, whole_row(), event_day())
         checked = cleaning.check_transactions(fresh)
         write_batch(cleaning.valid_rows(checked), f"{out_dir}/cleaned", batch_id)
         write_batch(cleaning.quarantined_rows(checked), f"{out_dir}/quarantine", batch_id)

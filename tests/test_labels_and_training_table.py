@@ -5,8 +5,9 @@ import random
 from pyspark.sql import functions as F
 
 from sparkrisk.operators import classifiers as clf, rfm
+from sparkrisk.plans import customers, monitoring
 from sparkrisk.plans.features import build_feature_table, build_training_table, rfm_risk_labels
-from sparkrisk.schema import TRAINING_TABLE_COLUMNS
+from sparkrisk.schema import TRAINING_TABLE_COLUMNS, TRANSACTION_SCHEMA
 from sparkrisk.sources.tables import read_table
 
 
@@ -62,3 +63,18 @@ def test_undated_customers_do_not_shift_the_labels(spark):
     flags = lambda df: {r.CustomerId: r.is_high_risk for r in df.where("Recency is not null").collect()}
     assert flags(alone) == flags(mixed)
     assert mixed.where("Recency is null and is_high_risk = 0 and Cluster is null").count() == 60
+
+
+def test_tables_without_customers_have_no_labels(spark, scratch):
+    spark.createDataFrame([], TRANSACTION_SCHEMA).write.parquet(f"{scratch}/none/transactions.parquet")
+    for job in (customers.rfm_clusters, customers.high_risk_label, rfm_risk_labels, build_training_table, monitoring.label_stability):
+        found = job(spark, f"{scratch}/none")
+        assert "CustomerId" in found.columns and found.count() == 0
+
+
+def test_label_stability_without_early_customers(spark, small_tables_dir, scratch):
+    late = read_table(spark, small_tables_dir, "transactions").where("TransactionStartTime > '2023-04-02'")
+    late.write.parquet(f"{scratch}/late/transactions.parquet")
+    rows = monitoring.label_stability(spark, f"{scratch}/late").collect()
+    assert rows and all(r.is_high_risk_before is None and r.changed is None and r.changed_share is None for r in rows)
+    assert {r.is_high_risk_after for r in rows} == {0, 1}
