@@ -12,6 +12,7 @@ pass counts the survivors exactly, by their text.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 from hashlib import blake2b
@@ -31,6 +32,8 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 BLANKS = b" \t"
 #: Text summarised at a time. Larger pieces repeat themselves more and so send less.
 PIECE_BYTES = 1 << 22
+#: A task sends its exact counts whenever it holds more than so many.
+HELD_SEQUENCES = 1 << 20
 
 
 def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -244,8 +247,42 @@ def _merge(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.Rec
         yield ended()
 
 
+class Counts:
+    """Sequences counted in a task, each with its text, so that a task sends each one once."""
+
+    def __init__(self) -> None:
+        self.keys, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # ordered by key
+        self.counts = np.zeros(0, np.int64)  # in order of arrival, as are the texts
+        self.texts: list[pa.RecordBatch] = []
+
+    def unknown(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Add up ``counts`` of distinct sequences and return which of them are new. ``describe`` must follow."""
+        at = np.searchsorted(self.keys, keys)
+        old = np.zeros(len(keys), bool)
+        inside = at < len(self.keys)
+        old[inside] = self.keys[at[inside]] == keys[inside]
+        self.counts[self.places[at[old]]] += counts[old]
+        self.keys = np.concatenate([self.keys, keys[~old]])
+        self.places = np.concatenate([self.places, len(self.counts) + np.arange((~old).sum())])
+        self.counts = np.concatenate([self.counts, counts[~old]])
+        order = np.argsort(self.keys, kind="stable")
+        self.keys, self.places = self.keys[order], self.places[order]
+        return ~old
+
+    def describe(self, lang: pa.Array, phrase: pa.Array, n: int) -> None:
+        size = pa.array(np.full(len(phrase), n, np.int32))
+        self.texts.append(pa.RecordBatch.from_arrays([lang, phrase, size], ["lang", "phrase", "words"]))
+
+    def rows(self) -> Iterator[pa.RecordBatch]:
+        sent = 0
+        for part in self.texts:
+            yield part.append_column("count", pa.array(self.counts[sent : sent + len(part)]))
+            sent += len(part)
+
+
 def _count(batches: Iterator[pa.RecordBatch], filters: list, longest: int) -> Iterator[pa.RecordBatch]:
-    """Count the surviving sequences of each piece by their text, and all words."""
+    """Count the surviving sequences by their text, and all words of each language."""
+    counted, totals = Counts(), Counter()
     for batch in batches:
         for chunk, found, hashes, place, lang, names in _pieces(batch):
             plain = chunk.data.copy()
@@ -257,18 +294,19 @@ def _count(batches: Iterator[pa.RecordBatch], filters: list, longest: int) -> It
             inside = np.ones(starts[-1], bool)
             inside[starts[1:] - 1] = False
             spaced[inside] = plain[np.repeat(found.starts - starts[:-1], sizes - 1) + np.flatnonzero(inside)]
-            total = np.bincount(lang, minlength=len(names))
-            yield _counted(pa.array(names, pa.string()), pa.nulls(len(names), pa.string()), 0, total)
+            totals.update(dict(zip(names, np.bincount(lang, minlength=len(names)).tolist(), strict=True)))
             for n in range(1, longest + 1):
                 grams, whole = _sequences(hashes, place, lang, names, n)
                 own = np.flatnonzero(whole)
                 own = own[filters[n > 2].value.has(grams[own])]
-                _, first, counts = np.unique(grams[own], return_index=True, return_counts=True)
-                own = own[first]
+                keys, first, counts = np.unique(grams[own], return_index=True, return_counts=True)
+                own = own[first][counted.unknown(keys, counts)]
                 phrase = texts_at(spaced, starts[own], starts[own + n] - starts[own] - 1)
-                yield _counted(pa.array(names, pa.string()).take(pa.array(lang[own])), phrase, n, counts)
-
-
-def _counted(lang: pa.Array, phrase: pa.Array, n: int, counts: np.ndarray) -> pa.RecordBatch:
-    size = pa.array(np.full(len(counts), n, np.int32))
-    return pa.RecordBatch.from_arrays([lang, phrase, size, pa.array(counts.astype(np.int64))], ["lang", "phrase", "words", "count"])
+                counted.describe(pa.array(names, pa.string()).take(pa.array(lang[own])), phrase, n)
+            if len(counted.keys) > HELD_SEQUENCES:
+                yield from counted.rows()
+                counted = Counts()
+    yield from counted.rows()
+    none = pa.nulls(len(totals), pa.string())
+    columns = [pa.array(list(totals), pa.string()), none, pa.array([0] * len(totals), pa.int32()), pa.array(list(totals.values()), pa.int64())]
+    yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "count"])
