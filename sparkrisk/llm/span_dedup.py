@@ -28,12 +28,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkrisk.config import run_dir
-from sparkrisk.llm.packed import binary_rows, bucket_count, bucket_of, by_bucket, frequency_table, reported_hashes, runs, values_of
+from sparkrisk.llm.packed import (
+    FrequencyTable,
+    binary_rows,
+    bucket_count,
+    bucket_of,
+    by_bucket,
+    frequency_table,
+    reported_hashes,
+    runs,
+    values_of,
+)
 from sparkrisk.llm.words import CHUNK_BYTES, Chunk, chunks, mixed, prefix_hashes, span_hashes
 from sparkrisk.sources.tables import read_table
 
 #: Bytes of the grams that represent windows.
 GRAM = 17
+#: Text worked on at a time. Arrays of several times this size are held at once.
+PIECE_BYTES = 1 << 22
 
 _LOWEST = -(1 << 63)
 
@@ -130,9 +142,20 @@ def representatives(chunk: Chunk, length: int) -> tuple[np.ndarray, np.ndarray,
 
 def _sample(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [representatives(chunk, length)[3] for chunk in chunks(batch.column("text"))]
-        if found:
-            yield reported_hashes(np.concatenate(found), buckets)
+        for some in _several(chunks(batch.column("text"))):
+            yield reported_hashes(np.concatenate([representatives(chunk, length)[3] for chunk in some]), buckets)
+
+
+def _several(parts: Iterator[Chunk]) -> Iterator[list[Chunk]]:
+    """Chunks to be worked on together: about ``PIECE_BYTES`` of text, however much a batch holds."""
+    held: list[Chunk] = []
+    for chunk in parts:
+        held.append(chunk)
+        if sum(len(x.data) for x in held) >= PIECE_BYTES:
+            yield held
+            held = []
+    if held:
+        yield held
 
 
 def _strings(
@@ -140,34 +163,39 @@ def _strings(
 ) -> Iterator[pa.RecordBatch]:
     """Runs of windows with a marked gram, as one string each.
 
-    If several documents of a batch have the same string, only the smallest document's
+    If several documents of a piece have the same string, only the smallest document's
     goes out; the others' are covered. So a passage found in very many documents costs a
     few strings for each task.
     """
     for batch in batches:
         docs, copies = batch.column("doc").to_numpy(), batch.column("copy").to_numpy()
-        found = []
-        for chunk in chunks(batch.column("text")):
-            rows, starts, windows, grams = representatives(chunk, length)
-            keep = np.flatnonzero(frequencies.value.classes(grams))
-            rows, starts, windows, bucket = rows[keep], starts[keep], windows[keep], bucket_of(grams[keep], buckets)
-            sizes = windows + length - 1
-            whole = span_hashes(prefix_hashes(chunk.data, lower=False), starts, starts + sizes)
-            found.append((rows + chunk.first_row, starts - chunk.offsets[rows], windows, bucket, whole,
-                          gathered(chunk.data, starts, sizes)))
-        if not found:
-            continue
-        rows, starts, windows, bucket, whole, data = (np.concatenate(x) for x in zip(*found, strict=True))
-        doc = docs[rows]
-        order = np.lexsort((doc, whole))
-        first = np.flatnonzero(np.r_[True, whole[order][1:] != whole[order][:-1]][: len(order)])
-        smallest = np.repeat(doc[order[first]], np.diff(np.r_[first, len(order)]))
-        covered = np.zeros(len(doc), bool)
-        covered[order] = doc[order] > smallest
-        sizes = np.where(covered, 0, windows + length - 1)
-        data = data[np.repeat(~covered, windows + length - 1)]
-        yield from _by_bucket_with_bytes(bucket, data, sizes, doc=doc, copy=copies[rows], start=starts,
-                                         windows=windows.astype(np.uint32), covered=covered.astype(np.uint8))
+        for some in _several(chunks(batch.column("text"))):
+            yield from _strings_of(some, docs, copies, length, buckets, frequencies.value)
+
+
+def _strings_of(
+    some: list[Chunk], docs: np.ndarray, copies: np.ndarray, length: int, buckets: int, frequencies: FrequencyTable
+) -> Iterator[pa.RecordBatch]:
+    found = []
+    for chunk in some:
+        rows, starts, windows, grams = representatives(chunk, length)
+        keep = np.flatnonzero(frequencies.classes(grams))
+        rows, starts, windows, bucket = rows[keep], starts[keep], windows[keep], bucket_of(grams[keep], buckets)
+        sizes = windows + length - 1
+        whole = span_hashes(prefix_hashes(chunk.data, lower=False), starts, starts + sizes)
+        found.append((rows + chunk.first_row, starts - chunk.offsets[rows], windows, bucket, whole,
+                      gathered(chunk.data, starts, sizes)))
+    rows, starts, windows, bucket, whole, data = (np.concatenate(x) for x in zip(*found, strict=True))
+    doc = docs[rows]
+    order = np.lexsort((doc, whole))
+    first = np.flatnonzero(np.r_[True, whole[order][1:] != whole[order][:-1]][: len(order)])
+    smallest = np.repeat(doc[order[first]], np.diff(np.r_[first, len(order)]))
+    covered = np.zeros(len(doc), bool)
+    covered[order] = doc[order] > smallest
+    sizes = np.where(covered, 0, windows + length - 1)
+    data = data[np.repeat(~covered, windows + length - 1)]
+    yield from _by_bucket_with_bytes(bucket, data, sizes, doc=doc, copy=copies[rows], start=starts,
+                                     windows=windows.astype(np.uint32), covered=covered.astype(np.uint8))
 
 
 def gathered(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
