@@ -122,9 +122,13 @@ def roc_auc(
     values outside still give exact results, only less evenly spread.
     """
     y = F.col(label) == positive
-    per_score = df.filter(F.col(score).isNotNull()).groupBy(group, score).agg(
-        F.count_if(y).alias("__pos"), F.count_if(~y).alias("__neg")
-    ).withColumn(
+    counts = df.groupBy(group, score).agg(F.count_if(y).alias("__pos"), F.count_if(~y).alias("__neg"))
+    return _area_under_curve(counts, group, score)
+
+
+def _area_under_curve(counts: DataFrame, group: str, score: str) -> DataFrame:
+    """``roc_auc`` from the positives (``__pos``) and negatives (``__neg``) of each distinct score."""
+    per_score = counts.filter(F.col(score).isNotNull()).withColumn(
         "__bucket",
         F.least(F.greatest(F.floor(F.col(score) * AUC_BUCKETS), F.lit(0)), F.lit(AUC_BUCKETS - 1)),
     )
@@ -140,7 +144,9 @@ def roc_auc(
         F.sum("__pos").alias("__p"),
         F.sum("__neg").alias("__n"),
     )
-    flags = df.groupBy(group).agg(F.count_if(F.col(score).isNull()).alias("__missing"))
+    # Adding up both counts keeps the columns that the other branches read, so that Spark reuses their exchange.
+    missing = F.when(F.col(score).isNull(), F.col("__pos") + F.col("__neg")).otherwise(0)
+    flags = counts.groupBy(group).agg(F.sum(missing).alias("__missing"))
     return flags.join(area, group, "left").select(
         group,
         F.when(
@@ -153,13 +159,31 @@ def roc_auc(
 def evaluation_summary(
     df: DataFrame, group: str = "model", label: str = "label", prediction: str = "prediction", score: str = "probability"
 ) -> DataFrame:
-    """One row per group: rows, accuracy, precision, recall, f1 (class 1) and roc_auc."""
-    acc = accuracy(df, group, label, prediction)
-    prf = precision_recall_f1(df, group, label, prediction).select(group, "precision", "recall", "f1")
-    auc = roc_auc(df, group, label, score)
-    return acc.join(prf, group).join(auc, group).select(
-        group, "rows", "accuracy", "precision", "recall", "f1", "roc_auc"
+    """One row per group: rows, accuracy, precision, recall, f1 (class 1) and roc_auc.
+
+    Rows are read once, into counts by score, label and prediction. All metrics come from those.
+    """
+    p, y, n = F.col(prediction) == 1, F.col(label) == 1, F.col("__n")
+    cells = df.groupBy(group, score, label, prediction).agg(F.count("*").alias("__n"))
+    total = lambda which: F.coalesce(F.sum(F.when(which, n)), F.lit(0))
+    per_score = cells.groupBy(group, score).agg(
+        F.sum(n).alias("rows"),
+        total(F.col(label) == F.col(prediction)).alias("__right"),
+        total(p & y).alias("tp"),
+        total(p & ~y).alias("fp"),
+        total(~p & y).alias("fn"),
+        total(y).alias("__pos"),
+        total(~y).alias("__neg"),
+    )
+    tp, fp, fn = (F.sum(c) for c in ("tp", "fp", "fn"))
+    counted = per_score.groupBy(group).agg(
+        F.sum("rows").alias("rows"),
+        (F.sum("__right") / F.sum("rows")).alias("accuracy"),
+        _ratio(tp, tp + fp).alias("precision"),
+        _ratio(tp, tp + fn).alias("recall"),
+        _ratio(2 * tp, 2 * tp + fp + fn).alias("f1"),
     )
+    return counted.join(_area_under_curve(per_score, group, score), group)
 
 
 def compare_models(

@@ -83,6 +83,22 @@ def test_transactions_are_scored_from_raw_rows(spark, small_tables_dir, store_ro
     assert spark.read.parquet(f"{scratch}/quarantine").count() == rejected.count() == table.count() - complete.count()
 
 
+def test_later_transactions_are_scored_with_the_saved_state(spark, small_tables_dir, store_root, scratch, monkeypatch):
+    scoring.score_transactions_end_to_end(spark, small_tables_dir, store_root, f"{scratch}/first")
+    later = read_table(spark, small_tables_dir, "transactions").where("TransactionStartTime > '2023-06'")
+    later.withColumn("Amount", F.col("Amount") * 3).write.parquet(f"{scratch}/later/transactions.parquet")
+    monkeypatch.setattr(scoring, "feature_pipeline", None)  # nothing may be fitted from here on
+    rows = scoring.score_transactions_end_to_end(spark, f"{scratch}/later", store_root, f"{scratch}/second")
+    store = modeling.ModelStore(spark, store_root)
+    assert store.versions(scoring.FEATURE_STATE) == [1]
+    table = store.load(scoring.FEATURE_STATE).transform(features.ingest_transactions(spark, f"{scratch}/later", f"{scratch}/third"))
+    _, _, model = modeling.serving_model(store)
+    complete = table.dropna(subset=RECORD_COLUMNS)
+    got = sorted(r.risk_probability for r in rows.where("status = 'accepted'").collect())
+    want = sorted(r.probability for r in modeling.clf.with_predictions(model, complete).select("probability").collect())
+    assert got == pytest.approx(want) and len(got) > 50
+
+
 def test_backtest_learns_from_earlier_months_only(spark, small_tables_dir, scratch):
     rows = monitoring.out_of_time_backtest(spark, small_tables_dir, trees=3, out_dir=scratch).collect()
     table = read_table(spark, small_tables_dir, "training_rows")
