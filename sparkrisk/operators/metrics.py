@@ -161,7 +161,7 @@ def evaluation_summary(
 ) -> DataFrame:
     """One row per group: rows, accuracy, precision, recall, f1 (class 1) and roc_auc.
 
-    Rows are read once, into counts by score, label and prediction. All metrics come from those.
+    Rows are first counted by score, label and prediction; all metrics come from these counts.
     """
     p, y, n = F.col(prediction) == 1, F.col(label) == 1, F.col("__n")
     cells = df.groupBy(group, score, label, prediction).agg(F.count("*").alias("__n"))
