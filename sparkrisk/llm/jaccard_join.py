@@ -71,15 +71,6 @@ def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     return keyed.join(wanted, ["id", "text_id"], "left_semi").dropDuplicates(["id", "text_id"]).select("row.*")
 
 
-def with_clusters(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with a column ``cluster``, equal for the rows of each component of
-    ``jaccard_components`` and null for rows without any words."""
-    cluster = F.when(F.col("first_id").isNotNull(), F.xxhash64("first_id")).alias("cluster")
-    linked = _linked_rows(docs, words, percent).select("id", "text_id", cluster).distinct()
-    keyed = docs.select(F.struct("*").alias("row"), *_row_key())
-    return keyed.join(linked, ["id", "text_id"], "left").select("row.*", "cluster")
-
-
 def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Link the rows of ``docs`` (``doc_id``, ``text``) whose shingle sets are similar.
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkrisk.config import run_dir
-from sparkrisk.llm.jaccard_join import with_clusters
+from sparkrisk.llm.minmax_dedup import near_duplicates
 from sparkrisk.llm.words import chunks, words
 from sparkrisk.sources.tables import read_table
 
@@ -39,7 +39,10 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     Near copies are linked by a similarity of 0.8 or more on five-word shingles.
     """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source")
-    return pack(with_clusters(docs, words=5, percent=80), cluster="cluster")
+    docs = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))  # a doc_id may occur with several texts
+    copies = near_duplicates(docs.select(F.col("row_key").alias("doc_id"), "text"), words=5, percent=80)
+    clusters = copies.where("n_shingles > 0").select(F.col("doc_id").alias("row_key"), F.col("component_id").alias("cluster"))
+    return pack(docs.join(clusters.distinct(), "row_key", "left"), cluster="cluster")
 
 
 def pack(docs: DataFrame, capacity: int = CAPACITY, cluster: str | None = None) -> DataFrame:
