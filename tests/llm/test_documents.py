@@ -247,6 +247,39 @@ def test_language_model(docs, monkeypatch, common):
     assert len(rows) == len(ROWS) and sum(r.score - r.base_score for r in rows if r.held_out) > 0
 
 
+@pytest.mark.parametrize("common", [30, 1 << 20])
+def test_language_model_scores_are_those_of_its_counts(docs, monkeypatch, common):
+    monkeypatch.setattr(language_model, "COMMON", common)
+    marked = docs.selectExpr("doc_id", "text", "doc_id % 7 = 0 as held_out")
+    scores = {r.doc_id: r.score for r in language_model.score_texts(marked, entry_bits=512).collect()}
+    tokens = {doc_id: [*SPACED.findall(lowered(text)), None] for doc_id, text, *_ in ROWS}
+    counts = Counter(tuple(own[i : i + n]) for d, own in tokens.items() if d % 7 for n in (1, 2, 3) for i in range(len(own) - n + 1))
+    outcomes = sum(c for gram, c in counts.items() if len(gram) == 1) + sum(len(gram) == 1 for gram in counts) + 1
+
+    def bounds(gram):  # the least and most that a count may be once it is rounded to half doublings
+        count = counts[gram]
+        if len(gram) == 1 or count < 2:
+            return (count, count) if len(gram) == 1 else (0, 0)
+        half = max(h for h in range(40) if math.ceil(2 * 2 ** (h / 2) - 1e-6) <= count)
+        return math.ceil(2 * 2 ** (half / 2) - 1e-6), math.ceil(2 * 2 ** ((half + 1) / 2) - 1e-6) - 1
+
+    def probability(gram):
+        if len(gram) == 1:
+            return (counts[gram] + 1) / outcomes
+        context = bounds(gram[:-1])[1]
+        if not context:
+            return probability(gram[1:])
+        count, share = min(bounds(gram)[0], context, bounds(gram[1:])[1]), language_model.SHORTER_SHARE[len(gram)]
+        return (1 - share) * count / context + share * probability(gram[1:])
+
+    for doc_id, own in tokens.items():
+        expected = sum(math.log10(probability(tuple(own[max(i - 2, 0) : i + 1]))) for i in range(len(own)))
+        assert scores[doc_id] == pytest.approx(expected)
+    known = [gram for gram in counts if len(gram) == 1]
+    for context in [gram for gram in counts if len(gram) == 2 and None not in gram][::40]:
+        assert sum(probability(context + token) for token in known) <= 1
+
+
 def test_language_model_knows_passages_that_are_not_common(spark, monkeypatch):
     monkeypatch.setattr(language_model, "COMMON", 50)
     rng = random.Random(5)
