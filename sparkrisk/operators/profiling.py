@@ -172,9 +172,9 @@ def order_statistics(
     """Exact k-th smallest values (0-based ranks) of ``long`` (column_name, value).
 
     Each target keeps an interval [lo, hi] thought to hold its value,
-    optionally seeded from a quantile sketch (``seeds``). A pass counts, per
-    target, the values below lo and histograms those inside into ``buckets``
-    equal-width buckets - one grouped aggregate with map-side combine whose
+    optionally seeded from a quantile sketch (``seeds``). A pass reads the values
+    once. Per target, it counts those below lo and histograms those inside into
+    ``buckets`` buckets - one grouped aggregate with map-side combine whose
     collected result has at most targets x (buckets + 2) rows - and narrows the
     interval to the bucket holding the rank (falling back to the whole range if
     a seed missed). A target is settled once its bucket holds one distinct
@@ -188,14 +188,13 @@ def order_statistics(
         .agg(F.count("value").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"))
         .collect()
     } if seeds is None else None
-    state, result, full = {}, {}, {}
+    state, result = {}, {}
     for c, ranks in wanted.items():
         for k in ranks:
             if counts is not None:
                 st = counts.get(c)
                 if st is None or not 0 <= k < st["n"]:
                     continue
-                full[c] = (st["lo"], st["hi"])
                 state[(c, k)] = (st["lo"], st["hi"])
             elif (c, k) in seeds:
                 state[(c, k)] = seeds[(c, k)]
@@ -205,29 +204,22 @@ def order_statistics(
             [(i, c, float(state[(c, k)][0]), float(state[(c, k)][1])) for i, (c, k) in enumerate(ids)],
             "__t int, column_name string, __lo double, __hi double",
         )
-        # Values below each interval are counted in place; only those inside meet their target.
-        sides = {
-            r["column_name"]: r
-            for r in long.groupBy("column_name")
-            .agg(
-                F.min("value").alias("lo"),
-                F.max("value").alias("hi"),
-                *[
-                    F.count_if((F.col("column_name") == c) & (F.col("value") < F.lit(float(state[(c, k)][0])))).alias(f"below{i}")
-                    for i, (c, k) in enumerate(ids)
-                ],
-            )
-            .collect()
-        }
         width = (F.col("__hi") - F.col("__lo")) / F.lit(buckets)
-        bucket = F.when(F.col("__hi") == F.col("__lo"), F.lit(0)).otherwise(
-            F.least(F.floor((F.col("value") - F.col("__lo")) / width), F.lit(buckets - 1))
+        # One grouping counts both: bucket -1 holds the values below an interval, bucket
+        # ``buckets`` those above, and the others the values inside. Both ends of an interval have
+        # a bucket of their own, so each round narrows it, even where an end is infinite.
+        bucket = (
+            F.when(F.col("value") < F.col("__lo"), F.lit(-1))
+            .when(F.col("value") > F.col("__hi"), F.lit(buckets))
+            .when(F.col("value") == F.col("__lo"), F.lit(0))
+            .when(F.col("value") == F.col("__hi"), F.lit(buckets - 1))
+            .otherwise(F.least(F.floor((F.col("value") - F.col("__lo")) / width) + 1, F.lit(buckets - 2)))
         )
         # The target list is bounded (columns x ranks), so it is broadcast.
-        inside = (long["column_name"] == targets["column_name"]) & F.col("value").between(F.col("__lo"), F.col("__hi"))
         hist = (
-            long.join(F.broadcast(targets), inside)
-            .groupBy("__t", bucket.alias("__b"))
+            long.where("value is not null")
+            .join(F.broadcast(targets), "column_name")
+            .groupBy("__t", bucket.cast("int").alias("__b"))
             .agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"))
             .collect()
         )
@@ -237,20 +229,19 @@ def order_statistics(
         fetch = []
         for i, (c, k) in enumerate(ids):
             lo, hi = state.pop((c, k))
-            within = sorted(per_target.get(i, []), key=lambda r: r["__b"])
-            side = sides.get(c)
-            below = side[f"below{i}"] if side else 0
+            found = sorted(per_target.get(i, []), key=lambda r: r["__b"])
+            within = [r for r in found if 0 <= r["__b"] < buckets]
+            below = sum(r["n"] for r in found if r["__b"] < 0)
             seen = below
             if k < below or k >= below + sum(r["n"] for r in within):
-                low, high = (side["lo"], side["hi"]) if side else (lo, hi)
-                full[c] = (low, high)
+                low, high = (found[0]["lo"], found[-1]["hi"]) if found else (lo, hi)
                 state[(c, k)] = (low, high)
                 continue
             for r in within:
                 if seen + r["n"] > k:
-                    if r["lo"] == r["hi"]:
+                    if r["__b"] in (0, buckets - 1) or r["lo"] == r["hi"]:
                         result[(c, k)] = r["lo"]
-                    elif r["n"] <= collect_limit or (r["lo"], r["hi"]) == (lo, hi):
+                    elif r["n"] <= collect_limit:
                         fetch.append((c, k, r["lo"], r["hi"], seen))
                     else:
                         state[(c, k)] = (r["lo"], r["hi"])

@@ -185,6 +185,14 @@ def test_compare_models_uses_shared_rows_and_unique_ranks(spark):
     assert sorted(r["rank"] for r in out.values()) == [1, 2] and out["a"]["rank"] == 1
 
 
+def test_order_statistics_with_infinite_values(spark):
+    values = [float("-inf")] * 3 + [float(i % 90) for i in range(400)] + [1e300, float("inf"), float("inf")]
+    long = spark.createDataFrame([("v", v) for v in values], "column_name string, value double")
+    ranks = [0, 2, 3, 150, 402, 403, 405]
+    got = profiling.order_statistics(long, {"v": ranks}, buckets=8, collect_limit=5)
+    assert got == {("v", k): sorted(values)[k] for k in ranks}
+
+
 def test_order_statistics_match_sorting_with_ties_skew_and_bad_seeds(spark):
     rng = random.Random(5)
     # A third of the values are one repeated amount; the rest are spread over a wide range.
