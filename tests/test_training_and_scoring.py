@@ -144,3 +144,15 @@ def test_batch_and_stream_scores_agree(spark, tables_dir, scratch):
     statuses = {r.status for r in batch.collect()}
     assert statuses == {"accepted", "rejected"}
     assert batch.filter("status = 'accepted' AND (prediction IS NULL OR risk_probability IS NULL)").count() == 0
+
+
+def test_tuning_reuses_a_converged_fit(spark, monkeypatch):
+    rows = spark.range(300).selectExpr("cast(id % 7 as double) as x", "cast(id % 7 > 3 as double) as label", "cast(id % 3 as int) as fold")
+    data = clf.assembler(["x"]).transform(rows)
+    estimator = clf.PenalizedLogisticRegression(labelCol="label")
+    limits, fit = [], clf.PenalizedLogisticRegression._fit
+    monkeypatch.setattr(clf.PenalizedLogisticRegression, "_fit", lambda self, df: limits.append(self.getMaxIter()) or fit(self, df))
+    means, best, _ = clf.tune(estimator, clf.logistic_grid(estimator, [1.0], [1, 500, 900]), data, "fold", 3)
+    # One fit a fold at each limit up to the first that suffices, and the refit of the best.
+    assert sorted(limits) == sorted([1, 1, 1, 500, 500, 500, [1, 500][best]])
+    assert means[1] == means[2]
