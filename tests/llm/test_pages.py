@@ -29,6 +29,21 @@ def test_main_text(pages):
     assert [rows[10 + i].text for i in range(5)] == [f"Text {i} of {i * 7} page {i}" for i in range(5)]
 
 
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ('<div class="cookie-notice">We use cookies</div>', ""),
+        ('<article><p>Body <span class="share">of work</span> text</p><p><a class="share">Share this</a></p></article>', "Body of work text"),
+        ('<div class="page with-sidebar"><p>Body</p><div class="sidebar">Links</div></div>', "Body"),
+        ('<div id="widget"><main><p>Body</p></main></div>', "Body"),
+        ('<main><p>Body <b hidden>not shown</b></p></main>', "Body"),
+    ],
+)
+def test_names_of_elements(html, text):
+    article, blocks = page_text.page_blocks(html)
+    assert (article if article is not None else "\n".join(blocks)) == text
+
+
 def test_copies_of_a_page_are_not_boilerplate():
     copied = ["A long paragraph that several pages have in common", "And another one of them"]
     assert page_text.without_repeated_blocks([copied] * 5) == ["\n".join(copied)] * 5
