@@ -2,9 +2,8 @@
 
 Each file's first line is its header and decides which field is which column.
 Fields are comma-separated; a field in double quotes may hold commas, and a
-doubled quote inside it stands for one quote. The work is a projection per
-line plus a join of every line with its own file's header; files are small
-(bounded lines each), so no key is hot.
+doubled quote inside it stands for one quote. Spark's CSV parser splits every
+line into text fields, which are then named by a join with the file's own header.
 """
 
 from __future__ import annotations
@@ -15,52 +14,51 @@ from pyspark.sql import functions as F
 from sparkrisk.functions.numeric import NUMBER_PATTERN
 from sparkrisk.schema import TRANSACTION_SCHEMA
 
-# One CSV field: quoted (doubled quotes inside) or unquoted up to the next comma.
-# Possessive repeats keep the matcher's stack flat, however long a cell is.
-_FIELD = r'("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
-_FIELDS = f",{_FIELD}"
-
 MISSING_CELLS = ["", "NA"]
+#: Fields of a line of the transaction exports.
+WIDTH = len(TRANSACTION_SCHEMA.fields)
+#: A line with more commas than this, in cells or between them, counts as malformed.
+MOST_COMMAS = 1 << 20
 
 
-def _unquote(field: Column) -> Column:
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(quoted, inner).otherwise(field)
-
-
-def raw_fields(line: Column) -> Column:
-    """Array of the fields of a CSV line as written (quotes kept)."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELDS), 1)
-
+def _split_lines(lines: DataFrame, width: int) -> DataFrame:
+    """Lines that aren't blank, with their text and an array of their ``width`` fields.
 
-def split_fields(line: Column) -> Column:
-    """Array of unquoted fields of a CSV line."""
-    return F.transform(raw_fields(line), _unquote)
+    The array is null for a line with more or fewer fields; an empty field is null in it.
+    """
+    text = F.regexp_replace("line", "\r$", "")
+    fields = [f"_{i}" for i in range(width)]
+    schema = ", ".join(f"{name} string" for name in [*fields, "_malformed"])
+    options = {"escape": '"', "columnNameOfCorruptRecord": "_malformed", "maxColumns": str(MOST_COMMAS + 2)}
+    # The parser stops the job at a line of more than maxColumns fields.
+    parsable = F.length("__text") - F.length(F.replace("__text", F.lit(","), F.lit(""))) <= MOST_COMMAS
+    return (
+        lines.withColumn("__text", text)
+        .where(F.trim("__text") != "")
+        .withColumn("__parsed", F.from_csv(F.when(parsable, F.col("__text")), schema, options))
+        .withColumn(
+            "__fields",
+            F.when(F.col("__parsed._malformed").isNull() & parsable, F.array(*[f"__parsed.{name}" for name in fields])),
+        )
+        .drop("__parsed")
+    )
 
 
-def _with_headers(lines: DataFrame) -> DataFrame:
+def _with_headers(lines: DataFrame, width: int) -> DataFrame:
     """Data lines with their fields and their file's header."""
-    cleaned = lines.withColumn("__text", F.regexp_replace("line", "\r$", "")).filter(
-        F.trim(F.col("__text")) != ""
-    )
-    headers = cleaned.filter(F.col("line_number") == 1).select(
+    split = _split_lines(lines, width)
+    headers = split.filter(F.col("line_number") == 1).select(
         F.col("file_name").alias("__file"),
         F.col("__text").alias("__header_text"),
-        split_fields(F.col("__text")).alias("__header"),
-    )
-    data = cleaned.filter(F.col("line_number") != 1).join(
-        headers, F.col("file_name") == F.col("__file"), "left"
+        F.col("__fields").alias("__header"),
     )
-    # Fields stay quoted in the array and are unquoted one cell at a time, which
-    # keeps the projection free of lambda functions and inside generated code.
-    return data.withColumn("__fields", raw_fields(F.col("__text")))
+    return split.filter(F.col("line_number") != 1).join(headers, F.col("file_name") == F.col("__file"), "left")
 
 
 def _cell(name: str) -> Column:
     """The cell of a named column, null when missing."""
     pos = F.array_position(F.col("__header"), name)
-    cell = _unquote(F.try_element_at(F.col("__fields"), F.when(pos > 0, pos.cast("int"))))
+    cell = F.try_element_at(F.col("__fields"), F.when(pos > 0, pos.cast("int")))
     return F.when(~cell.isin(*MISSING_CELLS), cell)
 
 
@@ -68,11 +66,11 @@ def parse_csv_exports(lines: DataFrame) -> DataFrame:
     """Typed transaction rows per data line, plus ``reason`` (null when the line parsed).
 
     Trailing carriage returns are dropped and blank lines skipped. A later line
-    equal to the header, a line with a field count other than the header's, or
+    equal to the header, a line with more or fewer fields than the table has columns, or
     a non-empty, non-NA numeric cell that does not parse gets a reason instead.
     Empty and NA cells are null in every column; text stays as in the cell.
     """
-    data = _with_headers(lines)
+    data = _with_headers(lines, WIDTH)
     cells = {}
     for f in TRANSACTION_SCHEMA.fields:
         cells[f.name] = _cell(f.name)
@@ -90,10 +88,7 @@ def parse_csv_exports(lines: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("__header").isNull(), F.lit("no header"))
         .when(F.col("__text") == F.col("__header_text"), F.lit("repeated header"))
-        .when(
-            F.size("__fields") != F.size("__header"),
-            F.concat(F.lit("field count "), F.size("__fields").cast("string")),
-        )
+        .when(F.col("__fields").isNull(), F.lit(f"field count other than {WIDTH}"))
         .when(F.size(bad) > 0, F.concat(F.lit("unparsed number in "), F.array_join(bad, ",")))
     )
     return data.select(
@@ -105,25 +100,26 @@ def parse_csv_exports(lines: DataFrame) -> DataFrame:
     )
 
 
-def _well_formed(lines: DataFrame) -> DataFrame:
-    """Data lines that have as many fields as their header and don't repeat it."""
-    return _with_headers(lines).where(
-        (F.size("__fields") == F.size("__header")) & (F.col("__text") != F.col("__header_text"))
+def _well_formed(lines: DataFrame, width: int) -> DataFrame:
+    """Data lines that have ``width`` fields and don't repeat their header."""
+    return _with_headers(lines, width).where(
+        F.col("__fields").isNotNull() & F.col("__header").isNotNull() & (F.col("__text") != F.col("__header_text"))
     )
 
 
-def infer_column_types(lines: DataFrame) -> DataFrame:
+def infer_column_types(lines: DataFrame, width: int = WIDTH) -> DataFrame:
     """The narrowest type that fits every cell of a column in all files, and its missing cells.
 
     'bigint' for whole numbers within 64 bits, 'double' for decimal numbers, else 'string',
-    also for columns without any value. No cell is sampled or skipped.
+    also for columns without any value. No cell is sampled or skipped. ``width`` is the
+    number of columns.
     """
-    headers = lines.where("line_number = 1").select(
-        F.posexplode(split_fields(F.regexp_replace("line", "\r$", ""))).alias("at", "column_name")
-    )
+    headers = _split_lines(lines.where("line_number = 1"), width).select(F.posexplode("__fields").alias("at", "column_name"))
     columns = headers.groupBy("column_name").agg((F.min("at") + 1).cast("int").alias("position"))
     fields = F.arrays_zip(F.col("__header").alias("name"), F.col("__fields").alias("field"))
-    cells = _well_formed(lines).select(F.explode(fields).alias("c")).select("c.name", _unquote(F.col("c.field")).alias("cell"))
+    cells = _well_formed(lines, width).select(F.explode(fields).alias("c")).select(
+        "c.name", F.coalesce("c.field", F.lit("")).alias("cell")
+    )
     present = ~F.col("cell").isin(*MISSING_CELLS)
     whole = F.col("cell").rlike(r"^[+-]?[0-9]+$") & F.col("cell").try_cast("long").isNotNull()
     number = F.col("cell").rlike(NUMBER_PATTERN) & ~F.col("cell").rlike(r"\s")
@@ -145,5 +141,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
 
 def typed_lines(lines: DataFrame, types: list[tuple[str, str]]) -> DataFrame:
-    """The well-formed data lines as a table of the given (column, type) pairs."""
-    return _well_formed(lines).select("file_name", "line_number", *[_cell(c).try_cast(t).alias(c) for c, t in types])
+    """The well-formed data lines as a table of the given (column, type) pairs, one for each column."""
+    return _well_formed(lines, len(types)).select(
+        "file_name", "line_number", *[_cell(c).try_cast(t).alias(c) for c, t in types]
+    )

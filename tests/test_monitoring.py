@@ -54,7 +54,7 @@ def test_column_types_fit_every_cell(spark):
     # Export lines made up for the test; the third data line is short and the last repeats the header.
     lines = ["whole,big,real,text,none", '1,9223372036854775808,1e3,"a,b",NA', "-2,1,.5,NA,", "x,y", "NA,2,3,7,NA", "whole,big,real,text,none"]
     df = spark.createDataFrame([("f", i + 1, t) for i, t in enumerate(lines)], "file_name string, line_number long, line string")
-    got = [tuple(r) for r in infer_column_types(df).orderBy("position").collect()]
+    got = [tuple(r) for r in infer_column_types(df, width=5).orderBy("position").collect()]
     assert got == [
         ("whole", 1, "bigint", 1), ("big", 2, "double", 0), ("real", 3, "double", 0), ("text", 4, "string", 1), ("none", 5, "string", 3)
     ]

@@ -39,6 +39,11 @@ def test_empty_first_cell(spark):
     assert row.reason is None and row[TRANSACTION_COLUMNS[0]] is None and row[TRANSACTION_COLUMNS[1]] == "second"
 
 
+def test_line_of_very_many_fields(spark):
+    much, row = _parsed(spark, "," * 50_000, _line(Amount="2"))
+    assert much.reason.startswith("field count") and row.reason is None and row.Amount == 2
+
+
 @pytest.mark.parametrize("amount,value", [("10d", None), ("0x1p3", None), ("1.5e1", 15.0), ("-2.50", -2.5)])
 def test_number_text(spark, amount, value):
     (row,) = _parsed(spark, _line(Amount=amount))

@@ -6,7 +6,7 @@ from conftest import assert_same_rows
 from sparkrisk.operators import aggregates, rfm
 from sparkrisk.plans.features import ingest
 from sparkrisk.sources.tables import read_transactions
-from sparkrisk.streaming import changes, customers, ingest as ingest_stream
+from sparkrisk.streaming import customers, ingest as ingest_stream
 
 
 def _deliver(spark, tables_dir, landing, parts):
@@ -53,8 +53,7 @@ def test_rfm_merge_is_batch_independent_and_idempotent(spark, small_tables_dir,
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
 
 
-def test_interrupted_and_compacted_state_equals_batch(spark, small_tables_dir, scratch, monkeypatch):
-    monkeypatch.setattr(changes, "COMPACT_EVERY", 2)
+def test_interrupted_state_equals_batch(spark, small_tables_dir, scratch):
     tx = read_transactions(spark, small_tables_dir)
     parts = tx.withColumn("__p", F.pmod(F.xxhash64("TransactionId"), F.lit(5)))
     state = f"{scratch}/state"
