@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,6 +42,25 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/sparkrisk/{job}/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def shuffles_deleted(spark: SparkSession) -> Iterator[None]:
+    """Within this block, Spark deletes a query's shuffle files when the query ends.
+
+    For jobs that write or collect one large step after another: without it, the files of
+    all steps stay on the executors' disks until the driver happens to collect garbage.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def materialize(df):
     """Write ``df`` to the shared checkpoint folder and continue from the written copy.
 
