@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 
 from sparkrisk.config import run_dir, shuffles_deleted
 from sparkrisk.llm.packed import (
-    ROW_VALUES,
     binary_rows,
     bucket_count,
     bucket_of,
@@ -50,8 +49,10 @@ LEAST_COUNT = 2
 ENTRY_BITS, PROBES = 16, 8
 #: Share of a token's probability that comes from shorter n-grams, by the length of the n-gram.
 SHORTER_SHARE = {2: 0.85, 3: 0.6}
-#: Text whose n-grams are looked up together.
+#: Text whose n-grams are reported or looked up together.
 UNIT_BYTES = 1 << 22
+#: N-grams that a task counts at a time.
+COUNTED_GRAMS = 1 << 21
 
 _END = np.uint64(0x5851F42D4C957F2D)
 _LEVEL, _HALF = 0x9FB21C651E98DF25, np.uint64(0xFFFFFFFF)
@@ -198,9 +199,9 @@ def _grams(tokens: np.ndarray, starts: np.ndarray, n: int) -> tuple[np.ndarray,
 
 def _report_grams(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [_grams(*_tokens(chunk), n)[1] for chunk in chunks(batch.column("text")) for n in (2, 3)]
-        if found:
-            yield reported_hashes(np.concatenate(found), buckets)
+        for chunk in chunks(batch.column("text"), UNIT_BYTES):
+            tokens, starts = _tokens(chunk)
+            yield reported_hashes(np.concatenate([_grams(tokens, starts, n)[1] for n in (2, 3)]), buckets)
 
 
 def _learn(
@@ -217,7 +218,7 @@ def _learn(
                     _, grams = _grams(tokens, starts, n)
                     held.append(grams[frequencies.value.classes(grams) > 0])
                     size += len(held[-1])
-                if size >= ROW_VALUES:
+                if size >= COUNTED_GRAMS:
                     yield from counted(held)
                     held, size = [], 0
         if held:
