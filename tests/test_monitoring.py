@@ -10,6 +10,7 @@ from sparkrisk.operators.scorecards import population_stability
 from sparkrisk.plans import features, modeling, monitoring, scoring
 from sparkrisk.schema import RECORD_COLUMNS
 from sparkrisk.sources.csv_exports import infer_column_types, typed_lines
+from sparkrisk.sources.feature_records import validated_records
 from sparkrisk.sources.tables import read_table
 
 
@@ -50,6 +51,14 @@ def test_population_stability_by_hand(spark):
     assert (got["y"].baseline_rows, got["y"].later_rows, got["y"].psi) == (0, 0, None)
 
 
+def test_filters_on_records_do_not_parse_bodies_again(spark):
+    made_up = spark.createDataFrame([(1, None, "{}"), (2, None, None)], "request_id long, received_at timestamp, body string")
+    valid = validated_records(made_up).where("valid").select("request_id", *RECORD_COLUMNS)
+    plan = valid._jdf.queryExecution().optimizedPlan().toString()
+    assert 1 <= plan.count("from_json") <= 2  # its size is checked, its one element taken
+    assert [r.reasons for r in validated_records(made_up).collect()] == [[c for c in RECORD_COLUMNS], ["invalid_json"]]
+
+
 def test_column_types_fit_every_cell(spark):
     # Export lines made up for the test; the third data line is short and the last repeats the header.
     lines = ["whole,big,real,text,none", '1,9223372036854775808,1e3,"a,b",NA', "-2,1,.5,NA,", "x,y", "NA,2,3,7,NA", "whole,big,real,text,none"]
