@@ -17,6 +17,7 @@ very large inputs.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -99,17 +100,20 @@ def missing_counts(df: DataFrame) -> DataFrame:
 
 
 def distinct_counts(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Exact distinct non-missing values per column (text compared exactly, numbers by value)."""
+    """Exact distinct non-missing values per column (text compared exactly, numbers by value).
+
+    Columns are read and counted one by one. Counting them together would copy each row once a
+    column, and hold all copies of a partition in one task's memory.
+    """
     fields = [f for f in df.schema.fields if cols is None or f.name in cols]
-    present = [
-        F.when(not_missing(_quoted(f.name), f.dataType), _quoted(f.name)) for f in fields
-    ]
-    agg = df.agg(*[F.count_distinct(p).alias(f"__d{i}") for i, p in enumerate(present)])
-    entries = [
-        F.struct(F.lit(f.name).alias("column_name"), F.col(f"__d{i}").alias("distinct_values"))
-        for i, f in enumerate(fields)
+    counts = [
+        df.select(_quoted(f.name).alias("value"))
+        .where(not_missing(F.col("value"), f.dataType))
+        .distinct()
+        .agg(F.lit(f.name).alias("column_name"), F.count(F.lit(1)).alias("distinct_values"))
+        for f in fields
     ]
-    return agg.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    return reduce(DataFrame.unionAll, counts)
 
 
 def approx_distinct_counts(

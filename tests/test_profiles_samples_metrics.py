@@ -1,5 +1,7 @@
 """Profiles, exact stratified sampling and evaluation metrics on small built tables."""
 
+import contextlib
+import io
 import math
 import random
 
@@ -225,3 +227,12 @@ def test_value_counts_of_unique_values(spark):
     df = spark.range(3000).selectExpr("lpad(id, 5, '0') as v")
     ranks = profiling.value_counts(df, ["v"]).collect()
     assert all(r["rank"] == int(r.value) + 1 for r in ranks) and len(ranks) == 3000
+
+
+def test_distinct_counts_do_not_copy_rows_for_each_column(spark):
+    df = spark.createDataFrame([(1, "a", 0.0), (1, "A", -0.0), (2, None, float("nan"))], "i long, t string, d double")
+    counts = profiling.distinct_counts(df)
+    assert {r.column_name: r.distinct_values for r in counts.collect()} == {"i": 2, "t": 2, "d": 1}
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        counts.explain()
+    assert "HashAggregate" in plan.getvalue() and "Expand" not in plan.getvalue()
