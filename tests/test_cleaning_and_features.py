@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkrisk.functions import event_time, id_number, prefixed_id_number
 from sparkrisk.operators import aggregates, cleaning, encoders, rfm
+from sparkrisk.schema import TRANSACTION_SCHEMA
 
 
 def test_id_number_lenient_and_strict(spark):
@@ -45,6 +46,15 @@ def test_event_time_forms_ignore_zone_suffix(spark):
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def test_checks_parse_each_text_once(spark, capsys):
+    """Eight ids and the event time are matched once each, whatever reads the result."""
+    raw = spark.createDataFrame([], TRANSACTION_SCHEMA)
+    spark.conf.set("spark.sql.debug.maxToStringFields", 1000)
+    cleaning.check_transactions(raw).explain(mode="simple")
+    spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert capsys.readouterr().out.count("RLIKE") == 9
+
+
 def test_date_parts_of_reference_fixture(spark):
     df = spark.createDataFrame([("2024-01-01 10:00:00",)], "TransactionStartTime string")
     out = cleaning.date_features(df)
