@@ -43,7 +43,7 @@ def start_ingest_stream(
     raw = file_stream(spark, source, TRANSACTION_SCHEMA, max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_deliveries(batch, out_dir, batch_id, whole_row(), event_day())
+        fresh = first_deliveries(batch, out_dir, batch_id, whole_row(), event_day(), whole_rows=True)
         checked = cleaning.check_transactions(fresh)
         write_batch(cleaning.valid_rows(checked), f"{out_dir}/cleaned", batch_id)
         write_batch(cleaning.quarantined_rows(checked), f"{out_dir}/quarantine", batch_id)

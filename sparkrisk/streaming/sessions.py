@@ -35,7 +35,7 @@ def start_session_stream(
     raw = file_stream(spark, source, TRANSACTION_SCHEMA, max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_deliveries(batch, out_dir, batch_id, whole_row(), event_day())
+        fresh = first_deliveries(batch, out_dir, batch_id, whole_row(), event_day(), whole_rows=True)
         rows = cleaning.valid_rows(cleaning.check_transactions(fresh))
         parts = session_parts(rows, "CustomerId", "TransactionStartTime", "Amount", pause_seconds)
         earlier = current_sessions(spark, out_dir, before=batch_id)

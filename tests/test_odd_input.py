@@ -102,6 +102,14 @@ def test_copies_are_dropped_however_late(spark, scratch):
     assert accept(rows, 8) == [7, 8]
 
 
+def test_copies_of_whole_rows_are_found_by_hashing(spark, scratch):
+    rows = spark.createDataFrame([(1, None), (1, None), (1, "x"), (2, "x")], "id int, day string")
+    key = F.to_json(F.struct("id", "day"))
+    accept = lambda batch: first_deliveries(rows, scratch, batch, key, F.col("day"), whole_rows=True)
+    assert sorted((r.id, r.day or "") for r in accept(0).collect()) == [(1, ""), (1, "x"), (2, "x")]
+    assert accept(1).count() == 0
+
+
 def test_stream_drops_copies_many_batches_later(spark, small_tables_dir, scratch):
     raw = read_transactions(spark, small_tables_dir).limit(300)
     raw.write.parquet(f"{scratch}/landing/a")
