@@ -105,16 +105,15 @@ def score_texts(docs: DataFrame, entry_bits: int = ENTRY_BITS) -> DataFrame:
             partial(_ask, frequencies=frequencies, common=common, buckets=buckets),
             "unit long, doc_id long, held_out boolean, text string, part int, bucket int, tokens binary, grams binary",
         ).write.option("compression", "zstd").parquet(f"{folder}/asked")
-
-    asked = spark.read.parquet(f"{folder}/asked")
-    answers = (
-        asked.where("bucket is not null")
-        .select("bucket", "unit", "part", "tokens", "grams")
-        .unionByName(model.select("bucket", "token", "total", "bits"), allowMissingColumns=True)
-        .repartition("bucket")
-        .sortWithinPartitions("bucket")
-        .mapInArrow(_answer, "unit long, part int, totals binary, levels binary")
-    )
+        asked = spark.read.parquet(f"{folder}/asked")
+        # Written, so that the questions' shuffle files are gone before the texts are shuffled.
+        asked.where("bucket is not null").select("bucket", "unit", "part", "tokens", "grams").unionByName(
+            model.select("bucket", "token", "total", "bits"), allowMissingColumns=True
+        ).repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+            _answer, "unit long, part int, totals binary, levels binary"
+        ).write.option("compression", "zstd").parquet(f"{folder}/answers")
+
+    answers = spark.read.parquet(f"{folder}/answers")
     return (
         asked.where("bucket is null")
         .select("unit", "part", "doc_id", "held_out", "text")
