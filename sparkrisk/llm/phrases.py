@@ -119,7 +119,8 @@ def frequent_sequences(docs: DataFrame, min_count: int, longest: int) -> DataFra
             path = f"{folder}/survivors_{lengths[0]}"
             ordered.mapInArrow(partial(_merge, threshold=min_count), "bucket int, hashes binary").write.parquet(path)
             filters.append(spark.sparkContext.broadcast(hash_filter(spark.read.parquet(path), buckets)))
-    texts.mapInArrow(
+    # A task sends each sequence once, so no more tasks than can run at a time.
+    texts.coalesce(spark.sparkContext.defaultParallelism).mapInArrow(
         partial(_count, filters=filters, longest=longest), "lang string, phrase string, words int, count long"
     ).groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count")).where(
         F.col("phrase").isNull() | (F.col("count") >= min_count)
