infer_csv_schema: look up columns once for each export file

Symptom: Inferring column types took most of its time in finding each cell's column again on every line, and moved all lines between machines twice.
Evidence: The plan parsed each line twice in each of two passes and searched the header up to four times for each column. On the larger test input: 2352 JVM seconds a GB of input, 634 in garbage collection, 52 MB shuffled.
Fix: Each file's header is read and written once. Column places are looked up in the header, not on every line, and each line is parsed once a pass. Headers are joined without a shuffle while they are few; beyond Spark's own limit it exchanges both sides.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 647 -> 213 s, shuffle 0.54 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.16 GB, longest task 24 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 2458 -> 412 s, shuffle 3.30 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 0.94 GB, longest task 107 -> 13 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 619 -> 203 s, shuffle 0.54 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.16 GB, longest task 25 -> 5 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from sparkrisk.config import run_dir
 from sparkrisk.operators import aggregates, cleaning, encoders, features, rfm as rfm_ops
 from sparkrisk.schema import TRAINING_TABLE_COLUMNS, TRANSACTION_SCHEMA
-from sparkrisk.sources.csv_exports import infer_column_types, parse_csv_exports, typed_lines
+from sparkrisk.sources.csv_exports import file_headers, infer_column_types, parse_csv_exports, typed_lines
 from sparkrisk.sources.csv_files import read_csv, write_csv, write_lines_as_files
 from sparkrisk.sources.tables import read_table, read_transactions
 
@@ -94,10 +94,14 @@ def infer_csv_schema(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Infer each column's type from all cells of the export files, and write the typed rows."""
     out = _out(spark, "infer_csv_schema", out_dir)
     lines = read_table(spark, tables_dir, "csv_exports")
-    infer_column_types(lines).write.mode("overwrite").parquet(f"{out}/columns")
+    # Uncompressed, so that Spark knows their size and sends them to every task only while they are few.
+    plain = {"compression": "none", "parquet.enable.dictionary": "false"}
+    file_headers(lines).write.mode("overwrite").options(**plain).parquet(f"{out}/headers")
+    headers = spark.read.parquet(f"{out}/headers")
+    infer_column_types(lines, headers=headers).write.mode("overwrite").parquet(f"{out}/columns")
     columns = spark.read.parquet(f"{out}/columns")
     types = [(r.column_name, r.data_type) for r in columns.orderBy("position").collect()]  # one per column
-    typed_lines(lines, types).write.mode("overwrite").parquet(f"{out}/rows")
+    typed_lines(lines, types, headers).write.mode("overwrite").parquet(f"{out}/rows")
     return columns
 
 

@@ -44,22 +44,25 @@ def _split_lines(lines: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _with_headers(lines: DataFrame, width: int) -> DataFrame:
-    """Data lines with their fields and their file's header."""
-    split = _split_lines(lines, width)
-    headers = split.filter(F.col("line_number") == 1).select(
-        F.col("file_name").alias("__file"),
-        F.col("__text").alias("__header_text"),
-        F.col("__fields").alias("__header"),
+def file_headers(lines: DataFrame, width: int = WIDTH) -> DataFrame:
+    """Each file's header line: its text and its column names."""
+    return _split_lines(lines.where(F.col("line_number") == 1), width).select(
+        F.col("file_name").alias("header_file"),
+        F.col("__text").alias("header_text"),
+        F.col("__fields").alias("header"),
     )
-    return split.filter(F.col("line_number") != 1).join(headers, F.col("file_name") == F.col("__file"), "left")
 
 
-def _cell(name: str) -> Column:
-    """The cell of a named column, null when missing."""
-    pos = F.array_position(F.col("__header"), name)
-    cell = F.try_element_at(F.col("__fields"), F.when(pos > 0, pos.cast("int")))
-    return F.when(~cell.isin(*MISSING_CELLS), cell)
+def _with_headers(lines: DataFrame, headers: DataFrame, width: int, names: list[str]) -> DataFrame:
+    """Data lines with their fields, their file's header and, in ``__cells``, the cells of the named columns.
+
+    A missing cell is null. The names are looked up once for each header, not for each line.
+    """
+    places = F.array(*[(F.array_position("header", name) - 1).cast("int") for name in names])
+    data = _split_lines(lines.where(F.col("line_number") != 1), width)
+    joined = data.join(headers.withColumn("__places", places), F.col("file_name") == F.col("header_file"), "left")
+    found = F.transform("__places", lambda place: F.get("__fields", place))
+    return joined.withColumn("__cells", F.transform(found, lambda cell: F.when(~cell.isin(*MISSING_CELLS), cell)))
 
 
 def parse_csv_exports(lines: DataFrame) -> DataFrame:
@@ -70,10 +73,9 @@ def parse_csv_exports(lines: DataFrame) -> DataFrame:
     a non-empty, non-NA numeric cell that does not parse gets a reason instead.
     Empty and NA cells are null in every column; text stays as in the cell.
     """
-    data = _with_headers(lines, WIDTH)
-    cells = {}
-    for f in TRANSACTION_SCHEMA.fields:
-        cells[f.name] = _cell(f.name)
+    names = TRANSACTION_SCHEMA.fieldNames()
+    data = _with_headers(lines, file_headers(lines), WIDTH, names)
+    cells = {name: F.get("__cells", F.lit(i)) for i, name in enumerate(names)}
     typed = {}
     bad_numbers = []
     for f in TRANSACTION_SCHEMA.fields:
@@ -86,8 +88,8 @@ def parse_csv_exports(lines: DataFrame) -> DataFrame:
             bad_numbers.append(F.when(cells[f.name].isNotNull() & value.isNull(), F.lit(f.name)))
     bad = F.array_compact(F.array(*bad_numbers))
     reason = (
-        F.when(F.col("__header").isNull(), F.lit("no header"))
-        .when(F.col("__text") == F.col("__header_text"), F.lit("repeated header"))
+        F.when(F.col("header").isNull(), F.lit("no header"))
+        .when(F.col("__text") == F.col("header_text"), F.lit("repeated header"))
         .when(F.col("__fields").isNull(), F.lit(f"field count other than {WIDTH}"))
         .when(F.size(bad) > 0, F.concat(F.lit("unparsed number in "), F.array_join(bad, ",")))
     )
@@ -100,24 +102,25 @@ def parse_csv_exports(lines: DataFrame) -> DataFrame:
     )
 
 
-def _well_formed(lines: DataFrame, width: int) -> DataFrame:
-    """Data lines that have ``width`` fields and don't repeat their header."""
-    return _with_headers(lines, width).where(
-        F.col("__fields").isNotNull() & F.col("__header").isNotNull() & (F.col("__text") != F.col("__header_text"))
-    )
+def _well_formed(lines: DataFrame, headers: DataFrame, width: int, names: list[str]) -> DataFrame:
+    """Data lines that have as many fields as their header and don't repeat it."""
+    # A test for null fields would be made on the lines as they are read, and parse each of them twice.
+    complete = F.array_size("__fields") == F.array_size("header")
+    return _with_headers(lines, headers, width, names).where(complete & (F.col("__text") != F.col("header_text")))
 
 
-def infer_column_types(lines: DataFrame, width: int = WIDTH) -> DataFrame:
+def infer_column_types(lines: DataFrame, width: int = WIDTH, headers: DataFrame | None = None) -> DataFrame:
     """The narrowest type that fits every cell of a column in all files, and its missing cells.
 
     'bigint' for whole numbers within 64 bits, 'double' for decimal numbers, else 'string',
     also for columns without any value. No cell is sampled or skipped. ``width`` is the
-    number of columns.
+    number of columns, ``headers`` their ``file_headers`` if already known.
     """
-    headers = _split_lines(lines.where("line_number = 1"), width).select(F.posexplode("__fields").alias("at", "column_name"))
-    columns = headers.groupBy("column_name").agg((F.min("at") + 1).cast("int").alias("position"))
-    fields = F.arrays_zip(F.col("__header").alias("name"), F.col("__fields").alias("field"))
-    cells = _well_formed(lines, width).select(F.explode(fields).alias("c")).select(
+    headers = headers or file_headers(lines, width)
+    names = headers.select(F.posexplode("header").alias("at", "column_name"))
+    columns = names.groupBy("column_name").agg((F.min("at") + 1).cast("int").alias("position"))
+    fields = F.arrays_zip(F.col("header").alias("name"), F.col("__fields").alias("field"))
+    cells = _well_formed(lines, headers, width, []).select(F.explode(fields).alias("c")).select(
         "c.name", F.coalesce("c.field", F.lit("")).alias("cell")
     )
     present = ~F.col("cell").isin(*MISSING_CELLS)
@@ -140,8 +143,9 @@ def infer_column_types(lines: DataFrame, width: int = WIDTH) -> DataFrame:
     )
 
 
-def typed_lines(lines: DataFrame, types: list[tuple[str, str]]) -> DataFrame:
+def typed_lines(lines: DataFrame, types: list[tuple[str, str]], headers: DataFrame | None = None) -> DataFrame:
     """The well-formed data lines as a table of the given (column, type) pairs, one for each column."""
-    return _well_formed(lines, len(types)).select(
-        "file_name", "line_number", *[_cell(c).try_cast(t).alias(c) for c, t in types]
-    )
+    headers = headers or file_headers(lines, len(types))
+    typed = [F.get("__cells", F.lit(i)).try_cast(t).alias(name) for i, (name, t) in enumerate(types)]
+    data = _well_formed(lines, headers, len(types), [name for name, _ in types])
+    return data.select("file_name", "line_number", *typed)

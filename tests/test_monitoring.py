@@ -9,7 +9,7 @@ from sparkrisk.operators.running import totals_before
 from sparkrisk.operators.scorecards import population_stability
 from sparkrisk.plans import features, modeling, monitoring, scoring
 from sparkrisk.schema import RECORD_COLUMNS
-from sparkrisk.sources.csv_exports import infer_column_types, typed_lines
+from sparkrisk.sources.csv_exports import file_headers, infer_column_types, typed_lines
 from sparkrisk.sources.feature_records import validated_records
 from sparkrisk.sources.tables import read_table
 
@@ -71,6 +71,30 @@ def test_column_types_fit_every_cell(spark):
     assert [r.whole for r in typed] == [1, -2, None] and typed[0].text == "a,b" and typed[1].real == 0.5
 
 
+def test_each_export_line_is_parsed_once(spark):
+    df = spark.createDataFrame([("f", 1, "a,b"), ("f", 2, "1,2")], "file_name string, line_number long, line string")
+    headers = spark.createDataFrame(file_headers(df, 2).collect(), "header_file string, header_text string, header array<string>")
+    for table in infer_column_types(df, 2, headers), typed_lines(df, [("a", "bigint"), ("b", "bigint")], headers):
+        plan = table._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_csv") == 1 and plan.count("array_position(") <= 2
+
+
+def test_typed_lines_follow_their_own_header(spark):
+    # Export lines made up for the test: headers in another order, twice, short, without a name, and none at all.
+    lines = [
+        ("f", 1, "a,b"), ("f", 2, '"NA",""'), ("f", 3, "1,x"), ("f", 3, "1,x"), ("f", 4, "a,b"), ("f", 5, None),
+        ("g", 1, "b,a"), ("g", 1, "b,a"), ("g", 2, "y,2"), ("h", 1, "a"), ("h", 2, "3,z"), ("i", 1, "a,"), ("i", 2, "4,w"),
+        ("j", 2, "5,v"), (None, 1, "a,b"), (None, 2, "6,u"), ("f", None, "7,t"),
+    ]
+    df = spark.createDataFrame(lines, "file_name string, line_number long, line string")
+    typed = typed_lines(df, [("a", "bigint"), ("b", "string")]).collect()
+    assert sorted((r.file_name, r.line_number, r.a or 0, r.b or "") for r in typed) == [
+        ("f", 2, 0, ""), ("f", 3, 1, "x"), ("f", 3, 1, "x"), ("g", 2, 2, "y"), ("g", 2, 2, "y"), ("i", 2, 4, "")
+    ]
+    got = {r.column_name: tuple(r)[1:] for r in infer_column_types(df, 2).collect()}
+    assert got == {"a": (1, "bigint", 1), "b": (1, "string", 1), None: (2, "string", 0)}
+
+
 def test_explanations_add_up_to_the_score(spark, small_tables_dir, store_root, scratch):
     rows = scoring.explain_risk_scores(spark, small_tables_dir, store_root, scratch).collect()
     accepted = scoring.score_requests_batch(spark, small_tables_dir, store_root, f"{scratch}/batch").where("status = 'accepted'")
