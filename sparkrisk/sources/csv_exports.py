infer_csv_schema: test each cell and line end with fewer patterns

Symptom: Reading export lines and judging their cells still ran text patterns that could not match.
Evidence: Each line was rewritten to drop a trailing carriage return, even without one, and each text cell was tried against two number patterns. On the larger test input: 794 JVM seconds a GB.
Fix: Only lines with a carriage return are rewritten, commas are only counted in lines long enough to hold too many, and a cell must look like a number before it is tried as a whole one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 647 -> 213 s, shuffle 0.54 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.16 GB, longest task 24 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 2458 -> 412 s, shuffle 3.30 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 0.94 GB, longest task 107 -> 13 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 619 -> 203 s, shuffle 0.54 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.16 GB, longest task 25 -> 5 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -26,12 +26,13 @@ def _split_lines(lines: DataFrame, width: int) -> DataFrame:
 
     The array is null for a line with more or fewer fields; an empty field is null in it.
     """
-    text = F.regexp_replace("line", "\r$", "")
+    text = F.when(F.contains("line", F.lit("\r")), F.regexp_replace("line", "\r$", "")).otherwise(F.col("line"))
     fields = [f"_{i}" for i in range(width)]
     schema = ", ".join(f"{name} string" for name in [*fields, "_malformed"])
     options = {"escape": '"', "columnNameOfCorruptRecord": "_malformed", "maxColumns": str(MOST_COMMAS + 2)}
     # The parser stops the job at a line of more than maxColumns fields.
-    parsable = F.length("__text") - F.length(F.replace("__text", F.lit(","), F.lit(""))) <= MOST_COMMAS
+    commas = F.length("__text") - F.length(F.replace("__text", F.lit(","), F.lit("")))
+    parsable = (F.octet_length("__text") <= MOST_COMMAS) | (commas <= MOST_COMMAS)
     return (
         lines.withColumn("__text", text)
         .where(F.trim("__text") != "")
@@ -124,8 +125,9 @@ def infer_column_types(lines: DataFrame, width: int = WIDTH, headers: DataFrame
         "c.name", F.coalesce("c.field", F.lit("")).alias("cell")
     )
     present = ~F.col("cell").isin(*MISSING_CELLS)
-    whole = F.col("cell").rlike(r"^[+-]?[0-9]+$") & F.col("cell").try_cast("long").isNotNull()
-    number = F.col("cell").rlike(NUMBER_PATTERN) & ~F.col("cell").rlike(r"\s")
+    numeric = F.col("cell").rlike(NUMBER_PATTERN)
+    whole = numeric & F.col("cell").rlike(r"^[+-]?[0-9]+$") & F.col("cell").try_cast("long").isNotNull()
+    number = numeric & ~F.col("cell").rlike(r"\s")
     counts = cells.groupBy("name").agg(
         F.count_if(present).alias("present"),
         F.count_if(~present).alias("missing"),

@@ -79,6 +79,18 @@ def test_each_export_line_is_parsed_once(spark):
         assert plan.count("from_csv") == 1 and plan.count("array_position(") <= 2
 
 
+def test_line_ends_and_number_texts_keep_their_meaning(spark):
+    # Export lines made up for the test.
+    lines = ["a,b,c\r", "1,+2,3\r\r", "4,5, 6", "7,8e1,9", "\r", "7,9,.", "x\ry,1,2"]
+    df = spark.createDataFrame([("f", i + 1, t) for i, t in enumerate(lines)], "file_name string, line_number long, line string")
+    types = {r.column_name: r.data_type for r in infer_column_types(df, 3).collect()}
+    assert types == {"a": "string", "b": "double", "c": "string"}
+    typed = typed_lines(df, [(name, "string") for name in "abc"]).orderBy("line_number").collect()
+    assert [tuple(r)[1:] for r in typed] == [
+        (2, "1", "+2", "3"), (3, "4", "5", " 6"), (4, "7", "8e1", "9"), (6, "7", "9", "."), (7, "x\ry", "1", "2")
+    ]
+
+
 def test_typed_lines_follow_their_own_header(spark):
     # Export lines made up for the test: headers in another order, twice, short, without a name, and none at all.
     lines = [
