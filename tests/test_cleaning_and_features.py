@@ -107,6 +107,22 @@ def test_customer_aggregates_missing_amounts_and_null_key(spark):
     assert attached["total_transaction_amount"] is None and attached["transaction_count"] is None
 
 
+def test_customers_are_aggregated_once_to_find_and_join_hot_ones(spark):
+    # One customer holds more rows than a task should; others have no id or no amount, and rows repeat.
+    ids = "CASE WHEN id % 5 < 3 THEN 'hot' WHEN id % 5 = 3 THEN concat('c', id % 100) END"
+    df = spark.range(25000).selectExpr(f"{ids} AS CustomerId", "CAST(if(id % 100 = 8, NULL, id % 7) AS double) AS Amount")
+    attached = aggregates.attach_customer_aggregates(df)
+    assert "Aggregate" not in attached._jdf.queryExecution().optimizedPlan().toString()
+    got = attached.groupBy("CustomerId", *attached.columns[2:]).agg(F.count("*").alias("n"), F.count("Amount").alias("amounts"))
+    rows = {r.CustomerId: r for r in got.collect()}
+    want = {r.CustomerId: r for r in aggregates.customer_aggregates(df, rows="n").collect()}
+    assert len(rows) == len(want) + 1 == got.count() and (rows["hot"].n, rows[None].n) == (15000, 5000)
+    assert rows[None].total_transaction_amount is None and rows[None].transaction_count is None
+    for customer, r in want.items():
+        assert (rows[customer].n, rows[customer].transaction_count) == (r.n, r.transaction_count) == (r.n, rows[customer].amounts)
+        assert rows[customer].std_transaction_amount == pytest.approx(r.std_transaction_amount)
+
+
 def test_rfm_reference_fixture(spark):
     df = spark.createDataFrame(
         [(1, "2024-01-01", 1, 100), (1, "2024-01-02", 2, 200), (2, "2024-01-03", 3, 300)],
