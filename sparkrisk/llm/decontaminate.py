op3_decontamination: compare documents with the benchmark where they are read

Symptom: Looking for benchmark passages shuffled more than it read, though few documents hold any.
Evidence: After the fingerprint match, every document's text was shuffled to meet the list of matching ones. On the larger test input: 575 MB shuffled for 0.51 GB, 450 JVM seconds a GB.
Fix: A matching fingerprint now tells where its window starts, so its words are compared in the same pass over the text. Only counts and hits leave the task. A benchmark of more than 100,000 fingerprints or windows isn't sent to every task; it is joined by exchange as before.
Effect: at 0.6 GB of input CPU 565 -> 467 s, shuffle 0.02 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 0.62 GB, longest task 34 -> 28 s, peak JVM execution memory of a task 68 -> 34 MB; at 6 GB of input CPU 3902 -> 3516 s, shuffle 6.99 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 12.21 -> 6.21 GB, longest task 80 -> 78 s, peak JVM execution memory of a task 72 -> 38 MB; with hot keys, at 0.6 GB of input CPU 341 -> 308 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.19 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 68 -> 34 MB.

@@ -20,8 +20,8 @@ from sparkrisk.sources.tables import read_table
 
 #: Words of an item window, and of the hashed grams.
 WINDOW, GRAM = 10, 5
-#: Fingerprints and windows of the items are sent to every task up to this many, about 10 MB;
-#: beyond it Spark joins by exchanging both sides.
+#: Fingerprints and windows of the items are sent to every task up to this many, about 10 MB, and
+#: documents are compared where they are read; beyond it Spark joins by exchanging both sides.
 BROADCAST_ROWS = 100_000
 
 
@@ -78,17 +78,62 @@ def _find(docs: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
         own = words.where(F.col("length") == length)
         own.select("item_id", F.explode(_windows(length)).alias("window")).distinct().write.mode("append").parquet(windows)
         _fingerprints(own, [length]).select(F.explode("prints").alias("print")).distinct().write.mode("append").parquet(prints)
-    windows, prints = _if_small(spark.read.parquet(windows)), _if_small(spark.read.parquet(prints).distinct())
-
+    windows, prints = spark.read.parquet(windows), spark.read.parquet(prints).distinct()
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"), *_row_key())
-    _fingerprints(texts.withColumn("words", _words("text")).withColumn("id", F.monotonically_increasing_id()), lengths).select(
-        "id", "doc_id", "row", "copy", F.size("words").cast("long").alias("n_words"), F.explode_outer("prints").alias("print")
+    texts = _fingerprints(texts.withColumn("words", _words("text")), lengths)
+    small = windows.count() <= BROADCAST_ROWS and prints.count() <= BROADCAST_ROWS
+    compare = _compare_in_place if small else _compare_by_exchange
+    rows, found = compare(texts, windows, prints, lengths, folder)
+    covered = F.flatten(F.transform(F.collect_set(F.struct("at", "length")), lambda x: F.sequence(x.at, x.at + x.length - 1)))
+    hits = found.groupBy("row", "copy").agg(
+        F.size(F.array_distinct(covered)).cast("long").alias("n_hit"),
+        F.array_sort(F.collect_set("item_id")).alias("items"),
+    )
+    hits.write.parquet(f"{folder}/hits")
+    return rows, spark.read.parquet(f"{folder}/hits")
+
+
+def _compare_in_place(
+    texts: DataFrame, windows: DataFrame, prints: DataFrame, lengths: list[int], folder: str
+) -> tuple[DataFrame, DataFrame]:
+    """All rows, and the places of item windows in them, found without moving any text."""
+    items = windows.groupBy("window").agg(F.collect_set("item_id").alias("item_ids"))
+    counted = texts.select(
+        "doc_id", "row", "copy", "words", F.size("words").cast("long").alias("n_words"), F.posexplode_outer("prints").alias("index", "print")
+    )
+    matched = counted.join(F.broadcast(prints.withColumn("found", F.lit(True))), "print", "left")
+    matched = matched.withColumn("place", F.when(F.col("found"), _place("index", lengths)))
+    window = F.array_join(F.slice("words", F.col("place.at") + 1, F.col("place.length")), " ")
+    matched.withColumn("window", window).join(F.broadcast(items), "window", "left").select(
+        "doc_id", "row", "copy", "n_words", "place.*", "item_ids", (F.coalesce("index", F.lit(0)) == 0).alias("first")
+    ).where("first or item_ids is not null").write.parquet(f"{folder}/rows")
+    rows = texts.sparkSession.read.parquet(f"{folder}/rows")
+    return rows.where("first"), rows.select("row", "copy", "at", "length", F.explode("item_ids").alias("item_id"))
+
+
+def _place(index: str, lengths: list[int]) -> Column:
+    """Where the window of a row's fingerprint number ``index`` starts, and its length."""
+    places, before = [F.lit(None).cast("struct<at: int, length: int>")], F.lit(0)
+    for length in lengths:
+        after = before + F.greatest(F.size("words") - length + 1, F.lit(0))
+        here = F.struct((F.col(index) - before).alias("at"), F.lit(length).alias("length"))
+        places.append(F.when((F.col(index) >= before) & (F.col(index) < after), here))
+        before = after
+    return F.coalesce(*places)
+
+
+def _compare_by_exchange(
+    texts: DataFrame, windows: DataFrame, prints: DataFrame, lengths: list[int], folder: str
+) -> tuple[DataFrame, DataFrame]:
+    """The same for items of any number: only texts with a matching fingerprint are compared."""
+    texts.withColumn("id", F.monotonically_increasing_id()).select(
+        "id", "doc_id", "row", "copy", F.size("words").cast("long").alias("n_words"), F.explode_outer(F.array_distinct("prints")).alias("print")
     ).join(prints.withColumn("found", F.lit(True)), "print", "left").groupBy("id", "doc_id", "row", "copy", "n_words").agg(
         F.max("found").alias("found")
     ).write.parquet(f"{folder}/rows")
-    rows = spark.read.parquet(f"{folder}/rows")
+    rows = texts.sparkSession.read.parquet(f"{folder}/rows")
 
-    marked = texts.join(rows.where("found").select("row", "copy").distinct(), ["row", "copy"], "left_semi")
+    marked = texts.select("row", "copy", "text").join(rows.where("found").select("row", "copy").distinct(), ["row", "copy"], "left_semi")
     marked = marked.select("row", "copy", _words("text").alias("words"))
     places = [
         marked.select("row", "copy", F.posexplode(_windows(length)).alias("at", "window")).withColumn("length", F.lit(length))
@@ -97,13 +142,7 @@ def _find(docs: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
     found = places[0]
     for more in places[1:]:
         found = found.unionByName(more)
-    covered = F.flatten(F.transform(F.collect_set(F.struct("at", "length")), lambda x: F.sequence(x.at, x.at + x.length - 1)))
-    hits = found.join(windows, "window").groupBy("row", "copy").agg(
-        F.size(F.array_distinct(covered)).cast("long").alias("n_hit"),
-        F.array_sort(F.collect_set("item_id")).alias("items"),
-    )
-    hits.write.parquet(f"{folder}/hits")
-    return rows, spark.read.parquet(f"{folder}/hits")
+    return rows, found.join(windows, "window")
 
 
 def _row_key() -> list[Column]:
@@ -131,15 +170,10 @@ def _windows(length: int) -> Column:
 
 
 def _fingerprints(worded: DataFrame, lengths: list[int]) -> DataFrame:
-    """Add ``prints``: for windows of each length, the distinct smallest gram hashes."""
+    """Add ``prints``: the smallest gram hash of each window, for one window length after the other."""
     for gram in sorted({min(GRAM, length) for length in lengths}):
         worded = worded.withColumn(f"grams_{gram}", _each("words", gram, F.xxhash64))
     kept = [
         _each(f"grams_{min(GRAM, length)}", length - min(GRAM, length) + 1, F.array_min) for length in lengths
     ] or [F.array().cast("array<bigint>")]
-    return worded.withColumn("prints", F.array_distinct(F.concat(*kept)))
-
-
-def _if_small(table: DataFrame) -> DataFrame:
-    """Mark a table for broadcasting if it has at most ``BROADCAST_ROWS`` rows."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+    return worded.withColumn("prints", F.concat(*kept))

@@ -159,6 +159,25 @@ def test_contamination(docs, spark):
     assert decontaminate.contamination(docs, items.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_texts_are_exchanged_only_for_many_items(spark, monkeypatch):
+    # Texts made up for the test: repeated rows, a missing id or text, and items of several lengths that share a window.
+    passage = " ".join(f"w{i}" for i in range(14))
+    texts = [(1, f"{passage} x {passage}"), (1, f"{passage} x {passage}"), (2, "a W3 w4 b"), (None, passage), (3, None), (4, ""), (5, "w3")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    items = spark.createDataFrame([(7, passage), (8, passage[:40]), (9, "w3 w4"), (9, "w3 w4"), (6, None)], "item_id long, text string")
+
+    def found():
+        return sorted(map(str, decontaminate.contamination(docs, items).collect()))
+
+    with monkeypatch.context() as few:
+        few.setattr(decontaminate, "_compare_by_exchange", None)
+        in_place = found()
+    monkeypatch.setattr(decontaminate, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(decontaminate, "_compare_in_place", None)
+    assert in_place == found() and len(in_place) == len(texts)
+    assert in_place.count("Row(doc_id=1, n_words=29, n_hit=28, items=['7', '8', '9'])") == 2
+
+
 def test_quality_counts_and_verdict(docs):
     rows = {r["row"].doc_id: r for r in quality_rules.judge_quality(docs).collect()}
     for doc_id, text, *_ in ROWS:
